@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlens.plans import analysis
+from cartlens.plans import analysis, cleanse, quality
 
 JOBS = {
     name: getattr(module, name)
@@ -15,6 +15,15 @@ JOBS = {
             "approx_price_quantiles", "price_exposure_ratio", "exposure_kl_divergence",
             "equal_opportunity", "daily_event_volume", "hourly_event_volume",
         ]),
+        (quality, [
+            "data_quality_report", "dq_severity_summary", "exact_duplicate_groups",
+            "product_attribute_conflicts", "orphan_events", "rule_violations",
+        ]),
+        (cleanse, [
+            "hash_events", "deduplicate_events", "quarantine_events", "time_since_previous",
+            "debounce_events", "backfill_category", "apply_product_master", "check_against_lists",
+            "split_category_path",
+        ]),
     ]
     for name in names
 }
