@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.config import AS_OF
 from cartlens.functions.timecols import ts_literal
-from cartlens.operators import exposure, fairness, funnel, profile
+from cartlens.operators import exposure, fairness, funnel, profile, rollup
 from cartlens.operators.cohorts import tier_price_weights
 from cartlens.operators.temporal import event_volume
 from cartlens.sources.tables import read_events, read_table, read_user_location
@@ -98,3 +98,7 @@ def daily_event_volume(spark: SparkSession, root: str) -> DataFrame:
 def hourly_event_volume(spark: SparkSession, root: str) -> DataFrame:
     ev = read_events(spark, root).where(F.col("event_time") <= ts_literal(AS_OF))
     return event_volume(ev, grain="hour")
+
+
+def category_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return rollup.category_revenue(read_events(spark, root))
