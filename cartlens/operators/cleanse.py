@@ -51,9 +51,9 @@ def with_free_flag(events: DataFrame, catalogue: DataFrame, name: str = "_is_fre
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
 
-def quarantine(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF,
-               tolerance_seconds: int = FUTURE_TOLERANCE_SECONDS) -> DataFrame:
-    """Every row once with ``status`` and sorted ``reasons`` (empty when accepted)."""
+def tag_quarantine(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF,
+                   tolerance_seconds: int = FUTURE_TOLERANCE_SECONDS) -> DataFrame:
+    """Every row once, all its columns kept, with ``status`` and sorted ``reasons``."""
     flagged = with_free_flag(events, catalogue)
     p = F.col("price")
     checks = {
@@ -67,10 +67,15 @@ def quarantine(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF,
     }
     reasons = F.array_compact(F.array(*[
         F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in QUARANTINE_REASONS]))
-    out = flagged.withColumn("reasons", reasons)
-    return out.select(*EVENT_COLUMNS,
-                      F.when(F.size("reasons") > 0, "rejected").otherwise("accepted").alias("status"),
-                      "reasons")
+    out = flagged.withColumn("reasons", reasons).drop("_is_free")
+    return out.withColumn("status", F.when(F.size("reasons") > 0, "rejected").otherwise("accepted"))
+
+
+def quarantine(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF,
+               tolerance_seconds: int = FUTURE_TOLERANCE_SECONDS) -> DataFrame:
+    """Every row once with ``status`` and sorted ``reasons`` (empty when accepted)."""
+    tagged = tag_quarantine(events, catalogue, as_of, tolerance_seconds)
+    return tagged.select(*EVENT_COLUMNS, "status", "reasons")
 
 
 def category_code_map(events: DataFrame) -> DataFrame:

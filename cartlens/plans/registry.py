@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from cartlens.plans import analysis, cleanse, quality
+from cartlens.plans import analysis, cleanse, governance, jobs, landing, migrate, quality, sampling, warehouse
 
-JOBS = {
-    name: getattr(module, name)
-    for module, names in [
-        (analysis, [
-            "dataset_summary", "column_profile", "approx_column_profile", "event_type_counts",
-            "overall_funnel", "user_funnel", "session_funnel", "tier_funnel",
-            "tier_conversion_disparity", "disparate_impact_tiers", "disparate_impact_split",
-            "price_exposure_by_tier", "trim_prices_by_quantile", "price_density_histogram",
-            "approx_price_quantiles", "price_exposure_ratio", "exposure_kl_divergence",
-            "equal_opportunity", "daily_event_volume", "hourly_event_volume",
-        ]),
-        (quality, [
-            "data_quality_report", "dq_severity_summary", "exact_duplicate_groups",
-            "product_attribute_conflicts", "orphan_events", "rule_violations",
-        ]),
-        (cleanse, [
-            "hash_events", "deduplicate_events", "quarantine_events", "time_since_previous",
-            "debounce_events", "backfill_category", "apply_product_master", "check_against_lists",
-            "split_category_path",
-        ]),
-    ]
-    for name in names
+_MODULES = {
+    analysis: [
+        "dataset_summary", "column_profile", "approx_column_profile", "event_type_counts",
+        "overall_funnel", "user_funnel", "session_funnel", "tier_funnel",
+        "tier_conversion_disparity", "disparate_impact_tiers", "disparate_impact_split",
+        "price_exposure_by_tier", "trim_prices_by_quantile", "price_density_histogram",
+        "approx_price_quantiles", "price_exposure_ratio", "exposure_kl_divergence",
+        "equal_opportunity", "daily_event_volume", "hourly_event_volume", "category_revenue_rollup",
+    ],
+    quality: [
+        "data_quality_report", "dq_severity_summary", "exact_duplicate_groups",
+        "product_attribute_conflicts", "orphan_events", "rule_violations",
+    ],
+    cleanse: [
+        "hash_events", "deduplicate_events", "quarantine_events", "time_since_previous",
+        "debounce_events", "backfill_category", "apply_product_master", "check_against_lists",
+        "split_category_path",
+    ],
+    warehouse: [
+        "build_fact_event", "build_dim_category", "build_dim_brand", "build_product", "address_history",
+        "build_user", "build_dim_zip", "build_dim_session", "price_history", "flatten_census_feed",
+        "flatten_complaint_feed", "flatten_zip_county_feed", "event_with_demographics", "price_as_of_event",
+        "attribute_model_version", "weekly_disparate_impact", "fairness_gate",
+    ],
+    governance: [
+        "blocked_features", "strip_geo_features", "consent_as_of", "filter_consented_events", "audit_summary",
+        "erase_users", "check_target_constraints", "check_keys", "check_foreign_keys", "conform_fact_columns",
+    ],
+    sampling: [
+        "sample_events", "assign_sticky_zip", "perturb_for_rule_tests", "plant_fairness_bias", "append_replays",
+        "price_percent_rank", "weighted_product_draw",
+    ],
+    landing: ["land_event_log", "land_user_overlay", "export_events_text"],
+    jobs: ["eda_metrics_document", "acquire_events_with_overlay", "run_rule_catalog", "lineage_edges"],
+    migrate: ["migrate_warehouse"],
 }
+
+JOBS = {name: getattr(module, name) for module, names in _MODULES.items() for name in names}
