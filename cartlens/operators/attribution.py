@@ -73,3 +73,22 @@ def event_with_demographics(facts: DataFrame, addresses: DataFrame, census: Data
     return j.select("event_hash", "event_time", "event_type_code", "user_id", "product_id", "price_at_event",
                     "zip5", "median_hh_income", share.cast("decimal(6,2)").alias("pct_minority"),
                     F.coalesce(F.col("_matched"), F.lit(False)).alias("has_demographics"))
+
+
+def recommendation_features(recs: DataFrame, snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each distinct recommendation with its model version string and a name-to-value feature map.
+
+    A feature name given twice keeps the value of the larger snapshot_id; NULL values
+    stay NULL in the map; a recommendation without snapshots has an empty map.
+    """
+    distinct_recs = recs.dropDuplicates(["rec_id"])
+    per_name = (snapshots.where(F.col("rec_id").isNotNull() & F.col("feature_name").isNotNull())
+                .groupBy("rec_id", "feature_name")
+                .agg(F.max_by("feature_value", "snapshot_id").alias("feature_value")))
+    maps = per_name.groupBy("rec_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("feature_name", "feature_value")))).alias("features"))
+    names = bounded_broadcast(versions.select("model_version_id", "version_string"))
+    j = distinct_recs.join(maps, "rec_id", "left").join(names, "model_version_id", "left")
+    features = F.coalesce(F.col("features"), F.create_map().cast("map<string,string>"))
+    return j.select("rec_id", "user_id", "product_id", "model_version_id", "version_string", "rec_timestamp",
+                    "rank", "score", features.alias("features"), F.size(features).cast("int").alias("n_features"))

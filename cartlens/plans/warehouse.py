@@ -142,3 +142,9 @@ def fairness_gate(spark: SparkSession, root: str, out_dir: str | None = None) ->
     (written.where("version_blocked").select("model_version_id").distinct()
      .write.mode("overwrite").parquet(f"{out}/blocked_versions"))
     return written.drop("evaluated_at")
+
+
+def recommendation_features(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.recommendation_features(read_table(spark, root, "recommendations"),
+                                               read_table(spark, root, "feature_snapshots"),
+                                               read_table(spark, root, "model_versions"))
