@@ -92,20 +92,18 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
     than the keys are prefixed with ``prefix``.
     """
     end_day = left.agg(F.max(utc_unix_day(left_ts))).scalar()
+    rkeys = [f"_iv_k{i}" for i in range(len(keys))]
     rcols = [c for c in right.columns if c not in keys]
-    r = right.select(*keys, *[F.col(c).alias(prefix + c) for c in rcols])
+    r = right.select(*[F.col(k).alias(rk) for k, rk in zip(keys, rkeys)],
+                     *[F.col(c).alias(prefix + c) for c in rcols])
     rf, rt = F.col(prefix + valid_from), F.col(prefix + valid_to)
     last_day = F.when(rt.isNotNull(), utc_unix_day(rt)).otherwise(F.greatest(end_day, utc_unix_day(rf)))
     r = r.withColumn("_iv_day", F.explode(F.sequence(utc_unix_day(rf), last_day)))
-    lkeys = [f"_iv_l_{k}" for k in keys]
     l = left.withColumn("_iv_day_l", utc_unix_day(left_ts))
-    for k, lk in zip(keys, lkeys):
-        l = l.withColumn(lk, F.col(k))
     cond = [l["_iv_day_l"] == r["_iv_day"]]
-    cond += [l[lk] == r[k] for k, lk in zip(keys, lkeys)]
+    cond += [l[k] == r[rk] for k, rk in zip(keys, rkeys)]
     cond += [r[prefix + valid_from] <= l[left_ts], r[prefix + valid_to].isNull() | (l[left_ts] < r[prefix + valid_to])]
-    joined = l.join(r, cond, how)
-    return joined.drop("_iv_day", "_iv_day_l", *lkeys, *[r[k] for k in keys])
+    return l.join(r, cond, how).drop("_iv_day", "_iv_day_l", *rkeys)
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], name: str = "_rn") -> DataFrame:
