@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType, DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType,
+    DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from cartlens.config import AS_OF, FUTURE_TOLERANCE_SECONDS
@@ -229,51 +229,32 @@ def daily_volume_result(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- session totals
 SESSION_SCHEMA = StructType([
     StructField("session_uuid", StringType()), StructField("user_id", LongType()),
-    StructField("first_time", TimestampType()), StructField("started_at", TimestampType()),
-    StructField("last_event_at", TimestampType()), StructField("n_events", LongType()),
-    StructField("users", ArrayType(LongType())), StructField("start_date", DateType()),
+    StructField("started_at", TimestampType()), StructField("last_event_at", TimestampType()),
+    StructField("n_events", LongType()), StructField("n_users", LongType()),
 ])
-SESSION_LOOKBACK_DAYS = 7
 
 
 def stream_session_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
-    """Merge per-batch session totals into the stored session table.
+    """Keep session totals in the streaming state store and upsert changed sessions.
 
-    Each micro-batch aggregates its rows per session, reads the stored totals of those
-    sessions (only sessions started within a week before the batch), merges both and
-    writes the merged rows as the sessions' new version.
+    The running aggregate per session (owner, first and last time, event count, user set)
+    lives in the state store, keyed by session; every micro-batch writes the sessions it
+    changed as their new version, and readers take each session's latest version.
     """
     sink = BatchSink(f"{out}/sessions")
+    totals = session_rows(event_stream(spark, landing, max_files_per_trigger), as_of).groupBy("session_uuid").agg(
+        F.min(F.struct("event_time", "user_id")).alias("_first"), F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("last_event_at"), F.count(F.lit(1)).alias("n_events"),
+        F.collect_set("user_id").alias("_users"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = session_rows(batch, as_of)
-        part = rows.groupBy("session_uuid").agg(
-            F.min(F.struct("event_time", "user_id")).alias("_first"), F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("last_event_at"), F.count(F.lit(1)).alias("n_events"),
-            F.collect_set("user_id").alias("users")).persist()
-        lo = part.agg(F.min("started_at")).first()[0]
-        if lo is not None:
-            stored = sink.read(spark, SESSION_SCHEMA, exclude=batch_id)
-            stored = stored.where(F.col("start_date") >= F.date_sub(F.lit(lo.date()), SESSION_LOOKBACK_DAYS))
-            latest = (stored.join(part.select("session_uuid"), "session_uuid", "left_semi")
-                      .groupBy("session_uuid").agg(F.max(F.struct("batch_id", *SESSION_SCHEMA.fieldNames())).alias("l"))
-                      .select("session_uuid", F.struct(F.col("l.first_time").alias("event_time"),
-                                                       F.col("l.user_id").alias("user_id")).alias("_first"),
-                              F.col("l.started_at").alias("started_at"), F.col("l.last_event_at").alias("last_event_at"),
-                              F.col("l.n_events").alias("n_events"), F.col("l.users").alias("users")))
-            merged = part.unionByName(latest).groupBy("session_uuid").agg(
-                F.min("_first").alias("_first"), F.min("started_at").alias("started_at"),
-                F.max("last_event_at").alias("last_event_at"), F.sum("n_events").alias("n_events"),
-                F.array_distinct(F.flatten(F.collect_list("users"))).alias("users"))
-            sink.write(merged.select("session_uuid", F.col("_first.user_id").alias("user_id"),
-                                     F.col("_first.event_time").alias("first_time"), "started_at", "last_event_at",
-                                     F.col("n_events").cast("long"), "users",
-                                     utc_date("started_at").alias("start_date")), batch_id)
+        sink.write(batch.select("session_uuid", F.col("_first.user_id").alias("user_id"), "started_at",
+                                "last_event_at", "n_events", F.size("_users").cast("long").alias("n_users")),
+                   batch_id)
         sink.commit(spark, batch_id)
-        part.unpersist()
 
-    _run(event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
+    _run(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 def session_totals_result(spark: SparkSession, out: str) -> DataFrame:
@@ -281,4 +262,4 @@ def session_totals_result(spark: SparkSession, out: str) -> DataFrame:
     latest = s.groupBy("session_uuid").agg(F.max(F.struct("batch_id", *SESSION_SCHEMA.fieldNames())).alias("l"))
     return latest.select("session_uuid", F.col("l.user_id").alias("user_id"), F.col("l.started_at").alias("started_at"),
                          F.col("l.last_event_at").alias("last_event_at"), F.col("l.n_events").cast("int").alias("n_events"),
-                         F.size("l.users").cast("int").alias("n_users"))
+                         F.col("l.n_users").cast("int").alias("n_users"))
