@@ -26,21 +26,36 @@ def _mean(field) -> F.Column:
     return F.avg(c.cast("double"))
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """column_name, n_unique: exact distinct non-NULL values of every column.
+
+    One aggregation per column reads only that column and shuffles only its distinct
+    values; a single aggregate with several exact distinct counts would instead expand
+    every row once per column before the shuffle.
+    """
+    parts = [df.where(F.col(c).isNotNull()).select(c).distinct().agg(F.count(F.lit(1)).alias("n_unique"))
+             .select(F.lit(c).alias("column_name"), F.col("n_unique").cast("bigint")) for c in df.columns]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
                    rsd: float = 0.01) -> DataFrame:
     """One row per column: dtype, NULL count and share, distinct count, numeric min/max/mean.
 
-    All statistics come from a single aggregation over the table. With ``approximate``
-    the distinct counts use HyperLogLog++ (relative error ``rsd``) instead of an exact
-    distinct aggregation.
+    NULL counts and numeric statistics come from one aggregation over the table; exact
+    distinct counts from :func:`distinct_counts`. With ``approximate`` the distinct counts
+    are HyperLogLog++ estimates (relative error ``rsd``) taken in the same single pass.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"n_null_{i}"))
-        aggs.append((F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c))
-                    .alias(f"n_unique_{i}"))
+        if approximate:
+            aggs.append(F.approx_count_distinct(c, rsd).alias(f"n_unique_{i}"))
         if isinstance(f.dataType, NUMERIC_TYPES):
             aggs.append(F.min(c).cast("double").alias(f"min_{i}"))
             aggs.append(F.max(c).cast("double").alias(f"max_{i}"))
@@ -53,12 +68,15 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("dtype"),
             F.col(f"n_null_{i}").cast("bigint").alias("n_null"),
-            F.col(f"n_unique_{i}").cast("bigint").alias("n_unique"),
+            (F.col(f"n_unique_{i}") if approximate else F.lit(None)).cast("bigint").alias("n_unique"),
             (F.col(f"min_{i}") if numeric else F.lit(None).cast("double")).alias("min"),
             (F.col(f"max_{i}") if numeric else F.lit(None).cast("double")).alias("max"),
             (F.bround(F.col(f"mean_{i}"), 2) if numeric else F.lit(None).cast("double")).alias("mean"),
         ))
     long = wide.select("n_rows", F.inline(F.array(*rows)))
+    if not approximate:
+        # One row per column on each side.
+        long = long.drop("n_unique").join(F.broadcast(distinct_counts(df)), "column_name", "inner")
     pct = F.when(F.col("n_rows") > 0,
                  F.bround(F.col("n_null") * F.lit(100.0) / F.col("n_rows"), 2)).otherwise(F.lit(0.0))
     return long.select(
