@@ -81,15 +81,16 @@ def check_written(tables: dict[str, DataFrame], as_of=AS_OF) -> DataFrame:
         miss = child.join(parent, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_failed"))
         parts.append(miss.select(F.lit(f"fk:{cc}->{pt}.{pc}").alias("constraint"), F.lit(ct).alias("table_name"),
                                  F.col("n_failed").cast("bigint")))
+    per_table: dict[str, list[tuple[str, Column]]] = {}
     for table, name, ok in target_checks(as_of):
-        agg = tables[table].agg(F.count_if(~F.coalesce(ok, F.lit(True))).alias("n_failed"))
-        parts.append(agg.select(F.lit("check:" + name).alias("constraint"), F.lit(table).alias("table_name"),
-                                F.col("n_failed").cast("bigint")))
+        per_table.setdefault(table, []).append(("check:" + name, ~F.coalesce(ok, F.lit(True))))
     for table, cols in NOT_NULL.items():
-        agg = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        per_table.setdefault(table, []).extend(("not_null:" + c, F.col(c).isNull()) for c in cols)
+    for table, preds in per_table.items():
+        agg = tables[table].agg(*[F.count_if(p).alias(f"c{i}") for i, (_, p) in enumerate(preds)])
         parts.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit("not_null:" + c).alias("constraint"), F.lit(table).alias("table_name"),
-                     F.col(c).cast("bigint").alias("n_failed")) for c in cols]))))
+            F.struct(F.lit(name).alias("constraint"), F.lit(table).alias("table_name"),
+                     F.col(f"c{i}").cast("bigint").alias("n_failed")) for i, (name, _) in enumerate(preds)]))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from cartlens.sources import feeds
 from cartlens.sources.tables import read_events, read_table, read_user_location
 from cartlens.workspace import new_run_dir
 
+TARGET_TABLES = ("dim_zip", "ref_census_acs", "dim_brand", "dim_category", "dim_event_type", "dim_model_version",
+                 "user", "user_pii", "user_address", "product", "product_price_history", "dim_session", "fact_event")
+
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     w = df.write.mode("overwrite")
@@ -25,80 +29,99 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def _together(tasks: dict) -> dict:
+    """Run independent table builds as concurrent Spark jobs; returns their results by name."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None,
                       as_of: datetime = AS_OF) -> DataFrame:
     """Write every warehouse table, check its constraints and reconcile the event rows.
 
     Rows that cannot enter a table without breaking a constraint (addresses or census rows
     whose ZIP is not in the ZIP dimension, malformed e-mails, SKUs shared by products) are
-    left out of that table and counted in ``migration_left_out``. Returns one row per
-    outcome: accepted (fact rows), duplicate (other accepted copies) and rejected.
+    left out of that table and counted in ``migration_left_out``. Independent tables are
+    built as concurrent jobs. Returns one row per outcome: accepted (fact rows), duplicate
+    (other accepted copies) and rejected.
     """
     out = out_dir or new_run_dir(spark, "migrate_warehouse")
+
     def t(name: str) -> str:
         return f"{out}/{name}"
+
     events = read_events(spark, root)
     catalogue = read_table(spark, root, "product_catalogue")
-    left_out = []
-
     dim_zip_df, no_city = warehouse.build_dim_zip(read_table(spark, root, "zip_reference"))
-    dim_zip = _write(dim_zip_df, t("dim_zip"))
-    zips = dim_zip.select("zip5")
-    census_all = feeds.flatten_census(read_table(spark, root, "feed_payloads"))
-    census = _write(census_all.join(zips, "zip5", "left_semi"), t("ref_census_acs"))
-    left_out += [("dim_zip", no_city.count()), ("ref_census_acs", census_all.count() - census.count())]
-
-    brands = _write(warehouse.build_dim_brand(events), t("dim_brand"))
-    categories = _write(warehouse.build_dim_category(events), t("dim_category"))
-    _write(warehouse.build_dim_event_type(spark), t("dim_event_type"))
-    _write(read_table(spark, root, "model_versions"), t("dim_model_version"))
-
-    addresses_all = warehouse.address_history(read_table(spark, root, "address_observations"))
-    accounts = read_table(spark, root, "user_accounts")
-    user_df, pii_df = warehouse.build_user(events, read_user_location(spark, root), accounts, addresses_all)
-    users = _write(user_df.drop("current_address_id"), t("_user_stage"))
-    addresses = _write(addresses_all.join(zips, "zip5", "left_semi")
-                       .join(users.select("user_id"), "user_id", "left_semi"), t("user_address"))
-    left_out.append(("user_address", addresses_all.count() - addresses.count()))
-    current = addresses.where("is_current").select("user_id", F.col("address_id").alias("current_address_id"))
-    user = _write(users.join(current, "user_id", "left"), t("user"))
-    email = F.lower(F.trim(F.col("email")))
-    pii = _write(pii_df.withColumn("email", F.when(email.rlike(EMAIL_PATTERN), email)), t("user_pii"))
-    left_out.append(("user_pii.email", pii_df.where(F.col("email").isNotNull()).count()
-                     - pii.where(F.col("email").isNotNull()).count()))
 
+    first = _together({
+        "dim_zip": lambda: _write(dim_zip_df, t("dim_zip")),
+        "dim_brand": lambda: _write(warehouse.build_dim_brand(events), t("dim_brand")),
+        "dim_category": lambda: _write(warehouse.build_dim_category(events), t("dim_category")),
+        "dim_event_type": lambda: _write(warehouse.build_dim_event_type(spark), t("dim_event_type")),
+        "dim_model_version": lambda: _write(read_table(spark, root, "model_versions"), t("dim_model_version")),
+        "addresses_all": lambda: _write(warehouse.address_history(read_table(spark, root, "address_observations")),
+                                        t("_address_stage")),
+        "product_price_history": lambda: _write(warehouse.price_history(events, catalogue, as_of),
+                                                t("product_price_history")),
+        "dim_session": lambda: _write(warehouse.build_dim_session(events, as_of), t("dim_session")),
+        "tagged": lambda: _write(quarantine(events, catalogue, as_of), t("events_by_status"), partition_by="status"),
+        "census_all": lambda: _write(feeds.flatten_census(read_table(spark, root, "feed_payloads")),
+                                     t("_census_stage")),
+    })
+    zips = first["dim_zip"].select("zip5")
+    tagged = first["tagged"]
+    accepted = tagged.where(F.col("status") == "accepted").select(*EVENT_COLUMNS).withColumn("event_hash", event_hash())
+    user_df, pii_df = warehouse.build_user(events, read_user_location(spark, root),
+                                           read_table(spark, root, "user_accounts"), first["addresses_all"])
     product = warehouse.build_product(events)
-    skus = (catalogue.groupBy("product_id").agg(F.max(F.struct("listed_at", "sku"))["sku"].alias("sku")))
+    skus = catalogue.groupBy("product_id").agg(F.max(F.struct("listed_at", "sku"))["sku"].alias("sku"))
     shared = skus.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sku")
-    skus = skus.join(shared, "sku", "left_anti")
-    keyed = (product.join(brands.withColumnRenamed("brand_name", "brand"), "brand", "left")
-             .join(categories.select(F.col("full_path").alias("category_code"), "category_id"), "category_code", "left")
-             .join(skus, "product_id", "left"))
-    _write(keyed.select("product_id", "sku", "brand_id", "category_id", "is_unbranded",
-                        F.col("first_seen").alias("created_at")), t("product"))
-    _write(warehouse.price_history(events, catalogue, as_of), t("product_price_history"))
-    _write(warehouse.build_dim_session(events, as_of), t("dim_session"))
-
-    tagged = _write(quarantine(events, catalogue, as_of), t("events_by_status"), partition_by="status")
-    accepted = tagged.where(F.col("status") == "accepted").select(*EVENT_COLUMNS).withColumn("event_hash", event_hash())
-    facts = warehouse.number_facts(warehouse.fact_survivors(accepted))
-    fact = _write(warehouse.with_event_date(facts), t("fact_event"), partition_by="event_date")
-    rejected = tagged.where(F.col("status") == "rejected")
-    _write(rejected.drop("status"), t("event_quarantine"))
-
-    tables = {name: spark.read.parquet(t(name)) for name in (
-        "dim_zip", "ref_census_acs", "dim_brand", "dim_category", "dim_event_type", "dim_model_version",
-        "user", "user_pii", "user_address", "product", "product_price_history", "dim_session", "fact_event")}
-    target_checks.check_written(tables, as_of).write.mode("overwrite").parquet(t("constraint_report"))
-    spark.createDataFrame(left_out, "table_name string, n_left_out bigint").write.mode("overwrite") \
-        .parquet(t("migration_left_out"))
+    keyed = (product.join(first["dim_brand"].withColumnRenamed("brand_name", "brand"), "brand", "left")
+             .join(first["dim_category"].select(F.col("full_path").alias("category_code"), "category_id"),
+                   "category_code", "left")
+             .join(skus.join(shared, "sku", "left_anti"), "product_id", "left"))
+    email = F.lower(F.trim(F.col("email")))
 
+    second = _together({
+        "ref_census_acs": lambda: _write(first["census_all"].join(zips, "zip5", "left_semi"), t("ref_census_acs")),
+        "users": lambda: _write(user_df.drop("current_address_id"), t("_user_stage")),
+        "user_pii": lambda: _write(pii_df.withColumn("email", F.when(email.rlike(EMAIL_PATTERN), email)),
+                                   t("user_pii")),
+        "product": lambda: _write(keyed.select("product_id", "sku", "brand_id", "category_id", "is_unbranded",
+                                               F.col("first_seen").alias("created_at")), t("product")),
+        "fact_event": lambda: _write(warehouse.with_event_date(warehouse.number_facts(warehouse.fact_survivors(accepted))),
+                                     t("fact_event"), partition_by="event_date"),
+        "event_quarantine": lambda: _write(tagged.where(F.col("status") == "rejected").drop("status"),
+                                           t("event_quarantine")),
+    })
+    users = second["users"]
+    addresses = _write(first["addresses_all"].join(zips, "zip5", "left_semi")
+                       .join(users.select("user_id"), "user_id", "left_semi"), t("user_address"))
+    current = addresses.where("is_current").select("user_id", F.col("address_id").alias("current_address_id"))
+    _write(users.join(current, "user_id", "left"), t("user"))
+
+    tables = {name: spark.read.parquet(t(name)) for name in TARGET_TABLES}
+    left_out = [
+        ("dim_zip", no_city.count()),
+        ("ref_census_acs", first["census_all"].count() - second["ref_census_acs"].count()),
+        ("user_address", first["addresses_all"].count() - addresses.count()),
+        ("user_pii.email", pii_df.where(F.col("email").isNotNull()).count()
+         - second["user_pii"].where(F.col("email").isNotNull()).count()),
+    ]
     stamp = datetime.now(timezone.utc)
-    edges = lineage.lineage_edges(lineage.migration_map(spark))
-    edges.withColumn("captured_at", F.lit(stamp)).write.mode("append").parquet(t("data_lineage"))
-
-    n_fact = fact.count()
-    n_accepted = tagged.where(F.col("status") == "accepted").count()
-    n_rejected = rejected.count()
+    edges = lineage.lineage_edges(lineage.migration_map(spark)).withColumn("captured_at", F.lit(stamp))
+    _together({
+        "constraint_report": lambda: target_checks.check_written(tables, as_of).write.mode("overwrite")
+        .parquet(t("constraint_report")),
+        "migration_left_out": lambda: spark.createDataFrame(left_out, "table_name string, n_left_out bigint")
+        .write.mode("overwrite").parquet(t("migration_left_out")),
+        "data_lineage": lambda: edges.write.mode("append").parquet(t("data_lineage")),
+    })
+
+    n_fact = tables["fact_event"].count()
+    by_status = {r["status"]: r["n"] for r in tagged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_accepted, n_rejected = by_status.get("accepted", 0), by_status.get("rejected", 0)
     rows = [("accepted", n_fact), ("duplicate", n_accepted - n_fact), ("rejected", n_rejected)]
     return spark.createDataFrame(rows, "outcome string, n_rows bigint")
