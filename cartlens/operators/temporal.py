@@ -36,16 +36,27 @@ def time_since_previous(df: DataFrame, keys=GAP_KEYS, ts: str = "event_time",
                         name: str = "gap_seconds") -> DataFrame:
     """Seconds since the previous row of the same key, rows in time order.
 
-    NULL for the first row of a key and whenever the key or the time is NULL. NULL times
-    sort first, so they never act as a previous row of a timed row.
+    NULL for the first row of a key and whenever the key or the time is NULL; tied times
+    give one row the gap to the previous time and the others 0. The window runs inside
+    (key, UTC day) buckets, so one hot key is spread over many tasks; the first row of a
+    bucket takes the latest time of the key's previous day, from per-day summaries.
     """
-    win = Window.partitionBy(*keys).orderBy(F.col(ts).asc_nulls_first())
-    prev = F.lag(F.unix_micros(F.col(ts))).over(win)
+    day = "_gap_day"
+    d = df.withColumn(day, utc_unix_day(ts))
+    in_day = Window.partitionBy(*keys, day).orderBy(F.col(ts).asc_nulls_first())
+    d = (d.withColumn("_gap_prev", F.lag(F.unix_micros(F.col(ts))).over(in_day))
+         .withColumn("_gap_first", F.row_number().over(in_day) == 1))
+    days = (d.where(F.col(ts).isNotNull()).groupBy(*keys, day)
+            .agg(F.max(F.unix_micros(F.col(ts))).alias("_gap_day_last")))
+    across = Window.partitionBy(*keys).orderBy(day)
+    days = days.select(*keys, day, F.lag("_gap_day_last").over(across).alias("_gap_prev_day"))
+    d = d.join(days, [*keys, day], "left")
+    prev = F.when(F.col("_gap_first"), F.col("_gap_prev_day")).otherwise(F.col("_gap_prev"))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     gap = (F.unix_micros(F.col(ts)) - prev) / F.lit(1_000_000.0)
-    return df.withColumn(name, F.when(~null_key, gap))
+    return d.withColumn(name, F.when(~null_key, gap)).drop(day, "_gap_prev", "_gap_first", "_gap_prev_day")
 
 
 def debounce(df: DataFrame, keys=GAP_KEYS, ts: str = "event_time", seconds: float = 2.0) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped to every executor instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,7 +53,8 @@ def dense_sequence(df: DataFrame, order_by: list[str], name: str, start: int = 1
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # At least as many ranges as the input has partitions, so range sizes follow the data.
+    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = (
         df.repartitionByRange(n_parts, *order_by)
         .sortWithinPartitions(*order_by)
