@@ -22,10 +22,24 @@ def per_user_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), *type_counts()))
 
 
-def attach_overlay(per_user: DataFrame, location: DataFrame) -> DataFrame:
-    """Inner join of user-level rows to every overlay row of the user (fan-out kept)."""
-    overlay = location.where(F.col("user_id").isNotNull()).select("user_id", "pct_minority")
-    return per_user.join(overlay, "user_id", "inner")
+def attach_overlay(per_user: DataFrame, location: DataFrame, on_duplicate: str = "fanout") -> DataFrame:
+    """Inner join of user-level rows to the user's overlay rows.
+
+    ``fanout`` (default) keeps every overlay row of a user, so a user with k rows counts k
+    times; ``dedupe`` keeps one row per user (the smallest share, then ZIP); ``error``
+    raises when any user has more than one overlay row.
+    """
+    overlay = location.where(F.col("user_id").isNotNull())
+    if on_duplicate == "dedupe":
+        overlay = overlay.groupBy("user_id").agg(
+            F.min(F.struct("pct_minority", "zip"))["pct_minority"].alias("pct_minority"))
+    elif on_duplicate == "error":
+        repeated = overlay.groupBy("user_id").count().where("count > 1").limit(1).count()
+        if repeated:
+            raise ValueError("the overlay holds more than one row for some users")
+    elif on_duplicate != "fanout":
+        raise ValueError(f"on_duplicate must be fanout, dedupe or error, not {on_duplicate!r}")
+    return per_user.join(overlay.select("user_id", "pct_minority"), "user_id", "inner")
 
 
 def with_tiers(df: DataFrame, share: str = "pct_minority") -> DataFrame:

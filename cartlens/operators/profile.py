@@ -42,12 +42,15 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
-                   rsd: float = 0.01) -> DataFrame:
+                   rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
     """One row per column: dtype, NULL count and share, distinct count, numeric min/max/mean.
 
     NULL counts and numeric statistics come from one aggregation over the table; exact
     distinct counts from :func:`distinct_counts`. With ``approximate`` the distinct counts
-    are HyperLogLog++ estimates (relative error ``rsd``) taken in the same single pass.
+    are HyperLogLog++ estimates (relative error ``rsd``) taken in the same single pass;
+    columns estimated below ``exact_below`` values are then counted exactly, which is
+    cheap for them (their distinct values collapse before the shuffle) and removes the
+    estimator's error where one value is a large share of the count.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -74,7 +77,14 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
             (F.bround(F.col(f"mean_{i}"), 2) if numeric else F.lit(None).cast("double")).alias("mean"),
         ))
     long = wide.select("n_rows", F.inline(F.array(*rows)))
-    if not approximate:
+    if approximate:
+        estimates = {r["column_name"]: r["n_unique"] for r in long.select("column_name", "n_unique").collect()}
+        small = [c for c, n in estimates.items() if n is not None and n < exact_below]
+        if small:
+            exact = distinct_counts(df.select(*small)).withColumnRenamed("n_unique", "_exact")
+            long = (long.join(F.broadcast(exact), "column_name", "left")
+                    .withColumn("n_unique", F.coalesce(F.col("_exact"), F.col("n_unique"))).drop("_exact"))
+    else:
         # One row per column on each side.
         long = long.drop("n_unique").join(F.broadcast(distinct_counts(df)), "column_name", "inner")
     pct = F.when(F.col("n_rows") > 0,
@@ -91,3 +101,20 @@ def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
     # The window runs over one row per distinct value, not over the table.
     order = Window.orderBy(F.col(count_name).desc(), F.col(col).asc())
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def distinct_keys(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL values of one column."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
+def select_events(df: DataFrame, types=None, where=None, columns=None, required=None) -> DataFrame:
+    """Projection and filters: event types (exact), an extra predicate, required non-NULL columns."""
+    out = df
+    if types is not None:
+        out = out.where(F.col("event_type").isin(*types))
+    if where is not None:
+        out = out.where(where)
+    if required:
+        out = out.dropna(subset=list(required))
+    return out.select(*columns) if columns else out

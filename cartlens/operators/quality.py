@@ -170,9 +170,16 @@ def severity_summary(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rules"), F.count_if(F.col("n_violations") > 0).alias("n_nonzero"))
 
 
-def orphan_events(events: DataFrame, location: DataFrame) -> DataFrame:
-    """Event rows whose user is NULL or absent from the overlay."""
+def orphan_events(events: DataFrame, location: DataFrame, flag: bool = False) -> DataFrame:
+    """Event rows whose user is NULL or absent from the overlay.
+
+    With ``flag`` every row is kept and ``is_orphan`` tells which ones have no overlay user.
+    """
     users = bounded_broadcast(location.where(F.col("user_id").isNotNull()).select("user_id").distinct())
+    if flag:
+        known = users.withColumn("_known", F.lit(True))
+        return (events.join(known, "user_id", "left")
+                .select(*EVENT_COLUMNS, F.col("_known").isNull().alias("is_orphan")))
     return events.join(users, "user_id", "left_anti").select(*EVENT_COLUMNS)
 
 
@@ -183,3 +190,24 @@ def rule_violations(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     hits = events.select(names.alias("_rules"), row_pk().alias("row_pk")).where(F.size("_rules") > 0)
     return (hits.select(F.explode("_rules").alias("rule_name"), "row_pk")
             .groupBy("rule_name", "row_pk").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def update_violations(current: DataFrame, previous: DataFrame | None, captured_at) -> DataFrame:
+    """New state of the violation table from this run's (rule_name, row_pk) pairs.
+
+    Pairs not open before are appended with ``captured_at``; open violations whose row no
+    longer offends get ``resolved_at``; resolved history is kept as it was.
+    """
+    stamp = F.lit(captured_at).cast("timestamp")
+    cur = current.select("rule_name", "row_pk").distinct()
+    if previous is None:
+        return cur.select("rule_name", "row_pk", stamp.alias("captured_at"),
+                          F.lit(None).cast("timestamp").alias("resolved_at"))
+    prev = previous.select("rule_name", "row_pk", "captured_at", "resolved_at")
+    open_prev = prev.where(F.col("resolved_at").isNull())
+    closed_prev = prev.where(F.col("resolved_at").isNotNull())
+    still = open_prev.join(cur, ["rule_name", "row_pk"], "left_semi")
+    resolved = open_prev.join(cur, ["rule_name", "row_pk"], "left_anti").withColumn("resolved_at", stamp)
+    new = cur.join(open_prev, ["rule_name", "row_pk"], "left_anti").select(
+        "rule_name", "row_pk", stamp.alias("captured_at"), F.lit(None).cast("timestamp").alias("resolved_at"))
+    return closed_prev.unionByName(still).unionByName(resolved).unionByName(new)

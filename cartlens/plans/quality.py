@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import quality
@@ -46,5 +48,19 @@ def orphan_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_events(read_events(spark, root), read_user_location(spark, root))
 
 
-def rule_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.rule_violations(read_events(spark, root))
+def rule_violations(spark: SparkSession, root: str, out_dir: str | None = None,
+                    previous_path: str | None = None) -> DataFrame:
+    """Offending rows per row rule, keyed by row hash; also writes the violation table.
+
+    The violation table at ``previous_path`` (if given) is carried forward: new offenders
+    are appended with this run's capture time and earlier open violations whose row no
+    longer offends are marked resolved. Returns this run's (rule_name, row_pk, n_rows).
+    """
+    out = out_dir or new_run_dir(spark, "rule_violations")
+    current = quality.rule_violations(read_events(spark, root))
+    current.write.mode("overwrite").parquet(f"{out}/rule_violations")
+    written = spark.read.parquet(f"{out}/rule_violations")
+    previous = spark.read.parquet(previous_path) if previous_path else None
+    quality.update_violations(written, previous, datetime.now(timezone.utc)).write.mode("overwrite") \
+        .parquet(f"{out}/dq_violation")
+    return written

@@ -92,3 +92,33 @@ def test_duplicate_count_grows_by_appended_copies(spark):
     added = grown.count() - 400
     dup = quality.duplicate_count(grown).collect()[0].n_violations
     assert dup == added and added > 0
+
+
+def test_violation_table_appends_new_and_resolves_gone(spark):
+    from datetime import datetime, timezone
+
+    first = spark.createDataFrame([("zero_price", "a", 1), ("null_brand", "b", 1)], "rule_name string, row_pk string, n_rows long")
+    t1, t2 = datetime(2024, 4, 1, tzinfo=timezone.utc), datetime(2024, 4, 2, tzinfo=timezone.utc)
+    v1 = quality.update_violations(first, None, t1)
+    second = spark.createDataFrame([("zero_price", "a", 1), ("bad_code", "c", 2)], "rule_name string, row_pk string, n_rows long")
+    v2 = {(r.rule_name, r.row_pk): (utc(r.captured_at), utc(r.resolved_at)) for r in
+          quality.update_violations(second, v1, t2).collect()}
+    assert v2 == {("zero_price", "a"): (t1, None), ("null_brand", "b"): (t1, t2), ("bad_code", "c"): (t2, None)}
+
+
+def test_orphan_flag_keeps_every_row(spark):
+    ev = events(spark, [event(user=1), event(user=2), event(user=None)])
+    flagged = quality.orphan_events(ev, overlay(spark, [(1, "00001", 0.5, 1)]), flag=True).collect()
+    assert sorted(r.is_orphan for r in flagged) == [False, True, True]
+
+
+def test_overlay_duplicates_can_be_collapsed_or_refused(spark):
+    import pytest
+    from cartlens.operators.cohorts import attach_overlay, per_user_counts
+
+    ev = per_user_counts(events(spark, [event(user=1)]))
+    loc = overlay(spark, [(1, "00001", 0.2, 1), (1, "00002", 0.9, 1)])
+    assert attach_overlay(ev, loc).count() == 2
+    assert [r.pct_minority for r in attach_overlay(ev, loc, "dedupe").collect()] == [0.2]
+    with pytest.raises(ValueError):
+        attach_overlay(ev, loc, "error")
