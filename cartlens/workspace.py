@@ -7,6 +7,7 @@ intermediate results with it and no machine-local folder is used.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +18,22 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; jobs refuse to run without one."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``; a local session
+    without one gets a fresh temporary folder, since its executors share the machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs write their tables under this shared folder"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-checkpoint-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs write their tables under this shared folder")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
