@@ -98,19 +98,30 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
     """Join each left row to the right row whose [valid_from, valid_to) holds ``left_ts``.
 
     A NULL ``valid_to`` means open-ended. Right intervals are expanded into the UTC days
-    they cover (open intervals up to the left side's latest day) and joined on keys plus
-    day, so the join keeps an equi-key and a hot key is split by day. Right columns other
-    than the keys are prefixed with ``prefix``.
+    they cover, clipped to the days on which their key has left rows (one small aggregate
+    per key), and joined on keys plus day: the join keeps an equi-key, a hot key is split
+    by day, and a long-open interval costs only the days its key is active. Right columns
+    other than the keys are prefixed with ``prefix``.
     """
-    end_day = left.agg(F.max(utc_unix_day(left_ts))).scalar()
     rkeys = [f"_iv_k{i}" for i in range(len(keys))]
     rcols = [c for c in right.columns if c not in keys]
     r = right.select(*[F.col(k).alias(rk) for k, rk in zip(keys, rkeys)],
                      *[F.col(c).alias(prefix + c) for c in rcols])
     rf, rt = F.col(prefix + valid_from), F.col(prefix + valid_to)
-    last_day = F.when(rt.isNotNull(), utc_unix_day(rt)).otherwise(F.greatest(end_day, utc_unix_day(rf)))
-    r = r.withColumn("_iv_day", F.explode(F.sequence(utc_unix_day(rf), last_day)))
-    l = left.withColumn("_iv_day_l", utc_unix_day(left_ts))
+    left_day = utc_unix_day(left_ts)
+    if keys:
+        spans = (left.where(F.col(left_ts).isNotNull()).groupBy(*[F.col(k).alias(rk) for k, rk in zip(keys, rkeys)])
+                 .agg(F.min(left_day).alias("_iv_lo"), F.max(left_day).alias("_iv_hi")))
+        r = r.join(spans, rkeys, "inner")
+        lo, hi = F.col("_iv_lo"), F.col("_iv_hi")
+    else:
+        bounds = left.agg(F.min(left_day).alias("lo"), F.max(left_day).alias("hi"))
+        lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    first = F.greatest(utc_unix_day(rf), lo)
+    last = F.least(F.coalesce(utc_unix_day(rt), hi), hi)
+    r = (r.where(first <= last).withColumn("_iv_day", F.explode(F.sequence(first, last)))
+         .drop("_iv_lo", "_iv_hi"))
+    l = left.withColumn("_iv_day_l", left_day)
     cond = [l["_iv_day_l"] == r["_iv_day"]]
     cond += [l[k] == r[rk] for k, rk in zip(keys, rkeys)]
     cond += [r[prefix + valid_from] <= l[left_ts], r[prefix + valid_to].isNull() | (l[left_ts] < r[prefix + valid_to])]
