@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.config import AS_OF, EMAIL_PATTERN
-from cartlens.functions.events import event_hash
 from cartlens.operators import lineage, target_checks, warehouse
 from cartlens.operators.cleanse import quarantine
-from cartlens.schemas import EVENT_COLUMNS
 from cartlens.sources import feeds
 from cartlens.sources.tables import read_events, read_table, read_user_location
 from cartlens.workspace import new_run_dir
@@ -66,13 +64,13 @@ def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
         "product_price_history": lambda: _write(warehouse.price_history(events, catalogue, as_of),
                                                 t("product_price_history")),
         "dim_session": lambda: _write(warehouse.build_dim_session(events, as_of), t("dim_session")),
-        "tagged": lambda: _write(quarantine(events, catalogue, as_of), t("events_by_status"), partition_by="status"),
+        "event_quarantine": lambda: _write(quarantine(events, catalogue, as_of).where(F.col("status") == "rejected")
+                                           .drop("status"), t("event_quarantine")),
         "census_all": lambda: _write(feeds.flatten_census(read_table(spark, root, "feed_payloads")),
                                      t("_census_stage")),
     })
     zips = first["dim_zip"].select("zip5")
-    tagged = first["tagged"]
-    accepted = tagged.where(F.col("status") == "accepted").select(*EVENT_COLUMNS).withColumn("event_hash", event_hash())
+    accepted = warehouse.accepted_hashed(events, catalogue, as_of)
     user_df, pii_df = warehouse.build_user(events, read_user_location(spark, root),
                                            read_table(spark, root, "user_accounts"), first["addresses_all"])
     product = warehouse.build_product(events)
@@ -93,8 +91,6 @@ def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
                                                F.col("first_seen").alias("created_at")), t("product")),
         "fact_event": lambda: _write(warehouse.with_event_date(warehouse.number_facts(warehouse.fact_survivors(accepted))),
                                      t("fact_event"), partition_by="event_date"),
-        "event_quarantine": lambda: _write(tagged.where(F.col("status") == "rejected").drop("status"),
-                                           t("event_quarantine")),
     })
     users = second["users"]
     addresses = _write(first["addresses_all"].join(zips, "zip5", "left_semi")
@@ -121,7 +117,7 @@ def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
     })
 
     n_fact = tables["fact_event"].count()
-    by_status = {r["status"]: r["n"] for r in tagged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_accepted, n_rejected = by_status.get("accepted", 0), by_status.get("rejected", 0)
+    n_rejected = first["event_quarantine"].count()
+    n_accepted = events.count() - n_rejected
     rows = [("accepted", n_fact), ("duplicate", n_accepted - n_fact), ("rejected", n_rejected)]
     return spark.createDataFrame(rows, "outcome string, n_rows bigint")

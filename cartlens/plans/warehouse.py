@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import attribution, fairness, warehouse
-from cartlens.functions.events import event_hash
 from cartlens.operators.cleanse import quarantine
-from cartlens.schemas import EVENT_COLUMNS
 from cartlens.sources import feeds
 from cartlens.sources.tables import read_events, read_table, read_user_location
 from cartlens.workspace import new_run_dir
@@ -32,17 +30,15 @@ def fact_rows(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_event(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the event fact partitioned by event date and the rejected rows with reasons.
 
-    The quarantine rules run once: tagged rows are written by status, and both the fact and
-    the quarantine table are derived from that written table.
+    The quarantine rules are a narrow pass (one broadcast lookup of free products), so the
+    fact and the quarantine table each evaluate them over the scan instead of writing and
+    re-reading every tagged row.
     """
     out = out_dir or new_run_dir(spark, "build_fact_event")
     events, cat = read_events(spark, root), _catalogue(spark, root)
-    quarantine(events, cat).write.mode("overwrite").partitionBy("status").parquet(f"{out}/events_by_status")
-    tagged = spark.read.parquet(f"{out}/events_by_status")
-    tagged.where(F.col("status") == "rejected").drop("status").write.mode("overwrite") \
-        .parquet(f"{out}/event_quarantine")
-    accepted = tagged.where(F.col("status") == "accepted").select(*EVENT_COLUMNS).withColumn("event_hash", event_hash())
-    facts = warehouse.number_facts(warehouse.fact_survivors(accepted))
+    (quarantine(events, cat).where(F.col("status") == "rejected").drop("status")
+     .write.mode("overwrite").parquet(f"{out}/event_quarantine"))
+    facts = warehouse.number_facts(warehouse.fact_survivors(warehouse.accepted_hashed(events, cat)))
     (warehouse.with_event_date(facts).write.mode("overwrite").partitionBy("event_date")
      .parquet(f"{out}/fact_event"))
     return spark.read.parquet(f"{out}/fact_event").select(*warehouse.FACT_COLUMNS)
