@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +60,19 @@ def dense_sequence(df: DataFrame, order_by: list[str], name: str, start: int = 1
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    # At least as many ranges as the input has partitions, so range sizes follow the data.
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    # One range per shuffle partition: the cluster sizes spark.sql.shuffle.partitions to its data.
+    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Range bounds are sampled from the input before it is shuffled; keeping the input
+    # for both passes avoids computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n_parts, *order_by)
+        source.repartitionByRange(n_parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_seq_part", F.spark_partition_id())
         .withColumn("_seq_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     sizes = {r["_seq_part"]: r["n"] for r in
              ranged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
