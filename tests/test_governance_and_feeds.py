@@ -81,3 +81,10 @@ def test_zip_county_rows_per_result(spark):
     got = feeds.flatten_zip_county(_payloads(spark, [("z.json", "zip_county", at(0), body),
                                                       ("e.json", "zip_county", at(0), "{}")])).collect()
     assert sorted((r.geoid, r.res_ratio, r.tot_ratio) for r in got) == [("1", 0.9, None), ("2", None, 0.1)]
+
+
+def test_optional_prefixes_widen_the_block_list(spark):
+    snaps = spark.createDataFrame([(i, 1, n, "v") for i, n in enumerate(["zip5", "zip3", "ZIP5"])], FEATURE_SNAPSHOTS)
+    recs = spark.createDataFrame([(1, 1, SESSION, 1, 4, at(0), 1, 0.1)], RECOMMENDATIONS)
+    names = {r.feature_name for r in governance.blocked_features(snaps, recs, prefixes=("zip",)).collect()}
+    assert names == {"zip5", "zip3"}
