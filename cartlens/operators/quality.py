@@ -1,9 +1,9 @@
 """Data-quality rules over the event log and the severity-ranked issue ledger.
 
-The fourteen rules fall into five independent branches, each one aggregate over the
-columns it needs: row predicates (one fused aggregate), full-row copies, rapid repeats
-(a keyed window), per-product attribute conflicts and the overlay join (over per-user
-pre-aggregates). Each branch yields its rules as rows; the union is the ledger.
+The fourteen rules fall into four independent branches, each one scan of the columns it
+needs: row predicates together with the overlay rules (over per-user pre-aggregates),
+full-row copies, rapid repeats (a keyed window) and per-product attribute conflicts. Each
+branch yields its rules as rows; the union is the ledger.
 """
 
 from __future__ import annotations
@@ -68,18 +68,6 @@ def _count(pred: Column) -> Column:
     return F.count_if(F.coalesce(pred, F.lit(False)))
 
 
-def row_rule_counts(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
-    p = row_rule_predicates(as_of)
-    agg = events.agg(
-        F.count(F.lit(1)).alias("n_all"), F.count("category_code").alias("n_codes"),
-        *[_count(pred).alias(name) for name, pred in p.items()])
-    N = F.col("n_all")
-    return agg.select(F.inline(_rows(
-        (1, F.col("null_code"), N), (2, F.col("null_brand"), N), (3, F.col("empty_session"), N),
-        (6, F.col("unknown_type"), N), (7, F.col("negative_price"), N), (8, F.col("zero_price"), N),
-        (9, F.col("future_time"), N), (10, F.col("bad_code"), F.col("n_codes")))))
-
-
 def exact_duplicate_groups(events: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equals NULL) holding two or more rows."""
     return (events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -120,28 +108,40 @@ def conflict_counts(events: DataFrame) -> DataFrame:
     return agg.select(F.inline(_rows((11, F.col("c"), F.col("P")), (12, F.col("b"), F.col("P")))))
 
 
-def overlay_counts(events: DataFrame, location: DataFrame) -> DataFrame:
-    """Rule 13 (high-cohort views among joined rows) and rule 14 (rows without overlay user)."""
+def overlay_and_row_counts(events: DataFrame, location: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+    """Row rules (1-3, 6-10) and the overlay rules (13, 14) from one scan of the events.
+
+    Events are reduced to one row per user (the NULL user included) carrying the row-rule
+    counts, and the overlay to one row per user with its number of rows and of rows above
+    the 0.5 share. One left join and one global aggregate then give every count: the row
+    rules are sums, the fairness rule weights views by the user's overlay rows above the cut
+    (the fan-out of the inner join), and missing users are those without overlay rows.
+    """
+    preds = row_rule_predicates(as_of)
     per_user = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("event_type") == "view").alias("n_views"))
-    loc = location.where(F.col("user_id").isNotNull()).select("user_id", "pct_minority")
-    joined = per_user.join(loc, "user_id", "inner").withColumn("hi", is_high_split())
-    fairness = joined.agg(F.coalesce(F.sum(F.when(F.col("hi"), F.col("n_views"))), F.lit(0)).alias("n"),
-                          F.coalesce(F.sum("n_rows"), F.lit(0)).alias("t"))
-    users = loc.select("user_id").distinct().withColumn("_known", F.lit(True))
-    flagged = per_user.join(users, "user_id", "left")
-    missing = flagged.agg(
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n_rows"))), F.lit(0)).alias("n"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("t"))
-    return (fairness.select(F.inline(_rows((13, F.col("n"), F.col("t")))))
-            .unionByName(missing.select(F.inline(_rows((14, F.col("n"), F.col("t")))))))
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("event_type") == "view").alias("n_views"),
+        F.count("category_code").alias("n_codes"),
+        *[_count(pred).alias(name) for name, pred in preds.items()])
+    overlay = (location.where(F.col("user_id").isNotNull()).groupBy("user_id")
+               .agg(F.count(F.lit(1)).alias("_k"), F.count_if(is_high_split()).alias("_k_hi")))
+    j = per_user.join(overlay, "user_id", "left")
+    totals = j.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["n_rows", "n_codes", *preds]],
+        F.coalesce(F.sum(F.col("n_views") * F.col("_k_hi")), F.lit(0)).alias("high_views"),
+        F.coalesce(F.sum(F.col("n_rows") * F.col("_k")), F.lit(0)).alias("joined_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("n_rows"))), F.lit(0)).alias("missing_user"))
+    N = F.col("n_rows")
+    return totals.select(F.inline(_rows(
+        (1, F.col("null_code"), N), (2, F.col("null_brand"), N), (3, F.col("empty_session"), N),
+        (6, F.col("unknown_type"), N), (7, F.col("negative_price"), N), (8, F.col("zero_price"), N),
+        (9, F.col("future_time"), N), (10, F.col("bad_code"), F.col("n_codes")),
+        (13, F.col("high_views"), F.col("joined_rows")), (14, F.col("missing_user"), N))))
 
 
 def rule_counts(events: DataFrame, location: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """rule_no, n_violations, n_total for the fourteen rules."""
-    return (row_rule_counts(events, as_of).unionByName(duplicate_count(events))
-            .unionByName(rapid_repeat_count(events)).unionByName(conflict_counts(events))
-            .unionByName(overlay_counts(events, location)))
+    return (overlay_and_row_counts(events, location, as_of).unionByName(duplicate_count(events))
+            .unionByName(rapid_repeat_count(events)).unionByName(conflict_counts(events)))
 
 
 def _lookup(index: int) -> Column:
