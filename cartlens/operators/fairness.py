@@ -101,9 +101,8 @@ def exposure_kl(events: DataFrame, location: DataFrame, bins: int = 20) -> DataF
     """KL divergence of >0.5-cohort view prices from the rest over shared bins, add-one smoothed."""
     w = (view_price_weights(events, location).where(F.col("price") > 0)
          .withColumn("hi", is_high_split()).groupBy("hi", "price").agg(F.sum("weight").alias("weight")))
-    bounds = w.agg(F.min("price").alias("lo"), F.max("price").alias("hi_p"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi_p").scalar()
+    bounds = w.agg(F.struct(F.min("price").alias("lo"), F.max("price").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(bins)
     p = F.col("price")
     guess = F.when(width > 0, F.floor((p - lo) / width).cast("int") + 1).otherwise(F.lit(1))

@@ -115,8 +115,8 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
         r = r.join(spans, rkeys, "inner")
         lo, hi = F.col("_iv_lo"), F.col("_iv_hi")
     else:
-        bounds = left.agg(F.min(left_day).alias("lo"), F.max(left_day).alias("hi"))
-        lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+        bounds = left.agg(F.struct(F.min(left_day).alias("lo"), F.max(left_day).alias("hi"))).scalar()
+        lo, hi = bounds["lo"], bounds["hi"]
     first = F.greatest(utc_unix_day(rf), lo)
     last = F.least(F.coalesce(utc_unix_day(rt), hi), hi)
     r = (r.where(first <= last).withColumn("_iv_day", F.explode(F.sequence(first, last)))
