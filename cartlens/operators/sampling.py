@@ -7,7 +7,7 @@ Spark's random generators, and exact copies still draw independently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -104,38 +104,47 @@ def current_listings(catalogue: DataFrame) -> DataFrame:
     return best.select("product_id", F.col("_l.base_price").alias("base_price"))
 
 
+def ranked_products(catalogue: DataFrame) -> DataFrame:
+    """Current listings numbered 1..n by (base_price, product_id), with n on every row."""
+    ranked = dense_sequence(current_listings(catalogue), ["base_price", "product_id"], "rank_no")
+    n = ranked.count()
+    return ranked.withColumn("n_products", F.lit(n).cast("bigint"))
+
+
 def price_percent_rank(catalogue: DataFrame) -> DataFrame:
     """(r - 1) / (n - 1) of each product's current price among all products; 0 when n = 1."""
-    cur = current_listings(catalogue)
-    ranked = dense_sequence(cur, ["base_price", "product_id"], "_r")
-    n = ranked.count()
-    denom = max(n - 1, 1)
-    rank = (F.col("_r") - 1) / F.lit(float(denom)) if n > 1 else F.lit(0.0)
+    ranked = ranked_products(catalogue)
+    rank = F.when(F.col("n_products") > 1, (F.col("rank_no") - 1) / (F.col("n_products") - 1)).otherwise(F.lit(0.0))
     return ranked.select("product_id", "base_price", rank.alias("price_rank"))
 
 
 def product_weights(ranked: DataFrame, tilt: float = 1.6, base: float = 0.15, step: float = 0.35,
                     tiers=(0, 1, 2)) -> DataFrame:
-    """Per tier and product: weight exp(tilt * price_rank * (base + step * tier)), and its CDF.
+    """Per tier and product: the draw interval [cdf_lo, cdf_hi) of weight exp(k * price_rank).
 
-    Products are few next to events; cumulative weights use one window per tier.
+    ``ranked`` comes from :func:`ranked_products`. Ranks are evenly spaced, so with
+    k = tilt * (base + step * tier) and x = k / (n - 1) the cumulative weight of the first r
+    products is a geometric series: cdf(r) = expm1(x * r) / expm1(x * n) (r / n when k = 0).
+    Every interval is a closed form of the product's own rank; no running sum is needed.
     """
-    rows = []
+    r, n = F.col("rank_no").cast("double"), F.col("n_products").cast("double")
+    parts = []
     for t in tiers:
-        rows.append(ranked.select(F.lit(t).alias("tier"), "product_id", "price_rank",
-                                  F.exp(F.lit(tilt) * F.col("price_rank") * F.lit(base + step * t)).alias("w")))
-    w = rows[0]
-    for r in rows[1:]:
-        w = w.unionByName(r)
-    order = Window.partitionBy("tier").orderBy("price_rank", "product_id")
-    total = Window.partitionBy("tier")
-    cum = (w.withColumn("_hi", F.sum("w").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_tot", F.sum("w").over(total))
-           .withColumn("_last", F.lead("w").over(order).isNull()))
-    return cum.select("tier", "product_id", "price_rank",
-                      ((F.col("_hi") - F.col("w")) / F.col("_tot")).alias("cdf_lo"),
-                      F.when(F.col("_last"), F.lit(1.0 + 1e-9))
-                      .otherwise(F.col("_hi") / F.col("_tot")).alias("cdf_hi"))
+        k = tilt * (base + step * t)
+        x = F.when(n > 1, F.lit(k) / (n - 1)).otherwise(F.lit(0.0))
+
+        def cdf(m):
+            return F.when(x == 0, m / n).otherwise(F.expm1(x * m) / F.expm1(x * n))
+
+        parts.append(ranked.select(
+            F.lit(t).alias("tier"), "product_id",
+            F.when(n > 1, (r - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("price_rank"),
+            cdf(r - 1).alias("cdf_lo"),
+            F.when(r == n, F.lit(1.0 + 1e-9)).otherwise(cdf(r)).alias("cdf_hi")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def weighted_draw(rows: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED, buckets: int = 1024,

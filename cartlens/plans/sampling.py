@@ -43,7 +43,7 @@ def weighted_product_draw(spark: SparkSession, root: str, seed: int = DEFAULT_SE
     """
     events = read_events(spark, root)
     tiers = sampling.tier_of_users(read_user_location(spark, root))
-    weights = sampling.product_weights(sampling.price_percent_rank(read_table(spark, root, "product_catalogue")))
+    weights = sampling.product_weights(sampling.ranked_products(read_table(spark, root, "product_catalogue")))
     numbered = sampling.with_copy_index(events)
     rows = (numbered.join(tiers, "user_id", "left")
             .withColumn("tier", F.coalesce(F.col("tier"), F.lit(0))))

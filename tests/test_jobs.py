@@ -53,7 +53,7 @@ def test_acquisition_samples_and_overlays_every_sampled_user(spark, sf001):
 
 def test_weighted_draw_follows_tier_weights(spark):
     cat = spark.createDataFrame([(p, f"s{p}", 1, "a.b", "x", float(p), at(0)) for p in range(1, 6)], PRODUCT_CATALOGUE)
-    ranked = sampling.price_percent_rank(cat)
+    ranked = sampling.ranked_products(cat)
     weights = sampling.product_weights(ranked)
     n = 6000
     rows = events(spark, [event(t=i, user=1) for i in range(n)]).withColumn("tier", F.lit(2))
