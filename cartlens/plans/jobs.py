@@ -50,9 +50,9 @@ def eda_metrics_document(spark: SparkSession, root: str, out_dir: str | None = N
     doc = doc.coalesce(1)
     doc.write.mode("overwrite").parquet(f"{out}/sections")
     written = spark.read.parquet(f"{out}/sections")
-    whole = written.agg(F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list(
-        F.concat(F.to_json(F.array("section")).substr(F.lit(2), F.length(F.to_json(F.array("section"))) - 2),
-                 F.lit(":"), F.col("payload")))), ","), F.lit("}")).alias("document"))
+    # Section names are plain identifiers, so they need no JSON escaping as keys.
+    members = F.sort_array(F.collect_list(F.concat(F.lit('"'), F.col("section"), F.lit('":'), F.col("payload"))))
+    whole = written.agg(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("document"))
     whole.write.mode("overwrite").text(f"{out}/eda_metrics.json")
     return written.unionByName(whole.select(F.lit("document").alias("section"), F.col("document").alias("payload")))
 
