@@ -17,7 +17,6 @@ from cartlens.config import AS_OF
 from cartlens.functions.cohorts import is_high_split
 from cartlens.functions.events import is_known_type, is_valid_code, row_pk
 from cartlens.functions.timecols import ts_literal
-from cartlens.operators.cohorts import per_user_counts
 from cartlens.operators.temporal import time_since_previous
 from cartlens.schemas import EVENT_COLUMNS
 from cartlens.workspace import bounded_broadcast
