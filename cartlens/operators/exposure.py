@@ -93,21 +93,40 @@ def density_histogram(weights: DataFrame, bins: int = 60, tiers: tuple[str, ...]
     )
 
 
-def weighted_quantiles(weights: DataFrame, probs=(0.5, 0.99), names=("p50", "p99")) -> DataFrame:
+def weighted_quantiles(weights: DataFrame, probs=(0.5, 0.99), names=("p50", "p99"),
+                       buckets: int = 4096) -> DataFrame:
     """Per tier: n_prices and, per prob, the smallest price whose cumulative count reaches it.
 
-    Each returned value is an actual price; the window runs over distinct prices of a tier.
+    Each returned value is an actual price. The search has two levels: prices are counted in
+    ``buckets`` equal-width value buckets per tier, the bucket holding each target rank is
+    found from those counts, and only that bucket's distinct prices are ordered to find the
+    exact price. No step orders all distinct prices of a tier in one task.
     """
-    priced = _priced(weights).groupBy("tier", "price").agg(F.sum("weight").alias("weight"))
-    win = Window.partitionBy("tier").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("tier")
-    cum = (priced.withColumn("cum", F.sum("weight").over(win))
-           .withColumn("n_prices", F.sum("weight").over(total)))
-    aggs = [F.first("n_prices").cast("bigint").alias("n_prices")]
-    for prob, name in zip(probs, names):
-        target = F.greatest(F.ceil(F.col("n_prices") * F.lit(prob)), F.lit(1))
-        aggs.append(F.min(F.when(F.col("cum") >= target, F.col("price"))).alias(name))
-    return cum.groupBy("tier").agg(*aggs)
+    priced = (_priced(weights).groupBy("tier", "price").agg(F.sum("weight").alias("weight")))
+    ranges = priced.groupBy("tier").agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"),
+                                        F.sum("weight").alias("n_prices"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    bucketed = (priced.join(F.broadcast(ranges), "tier")  # one row per tier
+                .withColumn("_b", F.when(width > 0, F.least(F.floor((F.col("price") - F.col("_lo")) / width),
+                                                            F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")))
+    targets = ranges.select("tier", "n_prices", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"), F.greatest(F.ceil(F.col("n_prices") * F.lit(prob)), F.lit(1)).alias("target"))
+        for prob, name in zip(probs, names)])).alias("t")).select("tier", "n_prices", "t.q", "t.target")
+    counts = bucketed.groupBy("tier", "_b").agg(F.sum("weight").alias("_n"))
+    # At most `buckets` rows per tier.
+    upto = Window.partitionBy("tier").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_cum", F.sum("_n").over(upto)).withColumn("_before", F.col("_cum") - F.col("_n"))
+    chosen = (targets.join(counts, "tier")
+              .where((F.col("_before") < F.col("target")) & (F.col("_cum") >= F.col("target")))
+              .select("tier", "q", "_b", (F.col("target") - F.col("_before")).alias("_rest")))
+    inside = bucketed.join(chosen, ["tier", "_b"])
+    # Only the distinct prices of the chosen bucket, for each tier and quantile.
+    within = Window.partitionBy("tier", "q").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    found = (inside.withColumn("_c", F.sum("weight").over(within)).where(F.col("_c") >= F.col("_rest"))
+             .groupBy("tier", "q").agg(F.min("price").alias("value")))
+    wide = found.groupBy("tier").pivot("q", list(names)).agg(F.first("value"))
+    return (ranges.select("tier", F.col("n_prices").cast("bigint").alias("n_prices"))
+            .join(wide, "tier", "left").select("tier", "n_prices", *names))
 
 
 def tier_weights(events: DataFrame, location: DataFrame) -> DataFrame:

@@ -65,3 +65,20 @@ def test_weighted_draw_follows_tier_weights(spark):
     for p, wp in w.items():
         share = wp / total
         assert abs(counts.get(p, 0) / n - share) <= 4 * math.sqrt(share * (1 - share) / n)
+
+
+def test_weighted_quantiles_match_sorted_lists(spark):
+    import random
+
+    from cartlens.operators.exposure import weighted_quantiles
+
+    rng = random.Random(5)
+    rows = [("a", round(rng.uniform(0, 500), 2), rng.randint(1, 4)) for _ in range(400)]
+    rows += [("b", 7.5, 3), ("c", 1.0, 1), ("c", 1.0, 2), ("c", 9.0, 1)]
+    w = spark.createDataFrame(rows, "tier string, price double, weight long")
+    got = {r.tier: (r.n_prices, r.p50, r.p99) for r in weighted_quantiles(w, buckets=16).collect()}
+    for tier in ("a", "b", "c"):
+        values = sorted(p for t, p, k in rows if t == tier for _ in range(k))
+        n = len(values)
+        want = (n, values[max(math.ceil(0.5 * n), 1) - 1], values[max(math.ceil(0.99 * n), 1) - 1])
+        assert got[tier] == want
