@@ -7,7 +7,7 @@ Spark's random generators, and exact copies still draw independently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -39,11 +39,26 @@ def draw(df: DataFrame, seed: int, salt: str, copy_col: str = "_copy") -> Column
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, each row equally likely."""
+    """Exactly min(n, rows) rows without replacement, each row equally likely.
+
+    Rows are keyed by a 128-bit hash of their content, and only the keys with their copy
+    counts are shuffled (16 bytes a row instead of whole rows). Every copy of a key gets its
+    own seeded draw; the n smallest draws are taken over keys, and only the rows of chosen
+    keys are read back. The result depends on the seed and the rows, not on partitioning.
+    """
     cols = df.columns
-    numbered = with_copy_index(df)
-    keyed = numbered.withColumn("_u", draw(numbered, seed, "sample"))
-    return keyed.orderBy("_u", *cols, "_copy").limit(n).select(*cols)
+    key = content_key(df.withColumn("_copy", F.lit(0)))[:-1]
+    keyed = (df.withColumn("_h1", F.xxhash64(F.lit(seed), *key))
+             .withColumn("_h2", F.xxhash64(F.lit(seed + 1_000_003), *key)))
+    counts = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_k"))
+    copies = counts.select("_h1", "_h2", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
+    drawn = copies.withColumn("_u", seeded_uniform(seed, "sample", F.col("_h1"), F.col("_h2"), F.col("_copy")))
+    chosen = drawn.orderBy("_u", "_h1", "_h2", "_copy").limit(n)
+    take = bounded_broadcast(chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take")))
+    picked = keyed.join(take, ["_h1", "_h2"], "inner")
+    # Only rows of chosen keys reach this window.
+    order = Window.partitionBy("_h1", "_h2").orderBy(*cols)
+    return picked.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.col("_take")).select(*cols)
 
 
 def assign_sticky(users: DataFrame, zips: DataFrame, seed: int = DEFAULT_SEED,

@@ -92,3 +92,9 @@ def test_plant_bias_only_touches_top_tier_purchases_and_carts(spark):
     per = {(r.user_id, r.event_type): r["count"] for r in out.groupBy("user_id", "event_type").count().collect()}
     assert per[(2, "purchase")] == 200 and per.get((2, "view"), 0) == 0
     assert 0 < per[(1, "view")] < 400 and out.count() == 600
+
+
+def test_identical_rows_are_sampled_as_separate_rows(spark):
+    ev = events(spark, [event()] * 20 + [event(t=5)])
+    assert sampling.sample_rows(ev, 7, seed=1).count() == 7
+    assert sampling.sample_rows(ev, 25, seed=1).count() == 21
