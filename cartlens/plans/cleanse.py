@@ -24,7 +24,7 @@ def quarantine_events(spark: SparkSession, root: str, out_dir: str | None = None
     Rows are written once, partitioned by status, so accepted and rejected rows land in
     separate folders; the returned frame is the written table.
     """
-    out = out_dir or new_run_dir(spark, "quarantine_events")
+    out = new_run_dir(spark, "quarantine_events", out_dir)
     tagged = cleanse.quarantine(read_events(spark, root), read_table(spark, root, "product_catalogue"))
     tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/events_by_status")
     written = spark.read.parquet(f"{out}/events_by_status")

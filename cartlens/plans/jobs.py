@@ -31,7 +31,7 @@ def eda_metrics_document(spark: SparkSession, root: str, out_dir: str | None = N
     document is assembled from bounded row lists. Writes ``eda_metrics.json`` and returns
     one row per section plus the whole document.
     """
-    out = out_dir or new_run_dir(spark, "eda_metrics_document")
+    out = new_run_dir(spark, "eda_metrics_document", out_dir)
     events, loc = read_events(spark, root), read_user_location(spark, root)
     weights = tier_price_weights(events, loc)
     sections = [
@@ -65,7 +65,7 @@ def acquire_events_with_overlay(spark: SparkSession, root: str, out_dir: str | N
     Writes ``ecommerce_events`` (the typed sample) and ``user_location`` (the stand-in
     overlay from the ZIP reference) and returns a one-row report of the counts.
     """
-    out = out_dir or new_run_dir(spark, "acquire_events_with_overlay")
+    out = new_run_dir(spark, "acquire_events_with_overlay", out_dir)
     landed = landing.type_events(landing.scan_landing(spark, root, glob, fmt, ECOMMERCE_EVENTS))
     sample = sampling.sample_rows(landed, n, seed)
     sample.write.mode("overwrite").parquet(f"{out}/ecommerce_events")
@@ -86,7 +86,7 @@ def run_rule_catalog(spark: SparkSession, root: str, out_dir: str | None = None,
     ``dq_rule``; results are written as ``dq_rule_results`` and appended, in ledger form,
     after the fourteen built-in rules in ``dq_ledger``. Returns the rule results.
     """
-    out = out_dir or new_run_dir(spark, "run_rule_catalog")
+    out = new_run_dir(spark, "run_rule_catalog", out_dir)
     rules_df = rules if rules is not None else catalog.default_catalogue(spark)
     rules_df.write.mode("overwrite").parquet(f"{out}/dq_rule")
     stored = [r.asDict() for r in spark.read.parquet(f"{out}/dq_rule").collect()]
@@ -104,12 +104,15 @@ def run_rule_catalog(spark: SparkSession, root: str, out_dir: str | None = None,
                           "pct", "threshold", "passed")
 
 
-def lineage_edges(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def lineage_edges(spark: SparkSession, root: str, out_dir: str | None = None,
+                  lineage_table: str | None = None) -> DataFrame:
     """Column-level lineage of the migration with the non-NULL values read per source column.
 
-    Appends the records, stamped with the capture time, to ``data_lineage``.
+    Appends the records, stamped with the capture time, to the lineage table
+    (``lineage_table``, kept across runs; by default one in this run's folder).
     """
-    out = out_dir or new_run_dir(spark, "lineage_edges")
+    out = new_run_dir(spark, "lineage_edges", out_dir)
+    table = lineage_table or f"{out}/data_lineage"
     edges = lineage.lineage_edges(lineage.migration_map(spark))
     sources = [r["source_table"] for r in edges.select("source_table").distinct().collect()
                if r["source_table"] != "(none)"]
@@ -117,7 +120,7 @@ def lineage_edges(spark: SparkSession, root: str, out_dir: str | None = None) ->
     stamp = datetime.now(timezone.utc)
     rec = (edges.join(counts, ["source_table", "source_column"], "left")
            .withColumn("captured_at", F.lit(stamp)))
-    rec.write.mode("append").parquet(f"{out}/data_lineage")
-    return (spark.read.parquet(f"{out}/data_lineage").where(F.col("captured_at") == F.lit(stamp))
+    rec.write.mode("append").parquet(table)
+    return (spark.read.parquet(table).where(F.col("captured_at") == F.lit(stamp))
             .select("source_table", "source_column", "target_table", "target_column", "transform",
                     "n_source_values", "captured_at"))

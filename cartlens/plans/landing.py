@@ -17,7 +17,7 @@ def land_event_log(spark: SparkSession, root: str, out_dir: str | None = None,
     Writes ``events`` and a one-row ``landing_report`` (rows read, rows written) and
     returns the written table.
     """
-    out = out_dir or new_run_dir(spark, "land_event_log")
+    out = new_run_dir(spark, "land_event_log", out_dir)
     raw = landing.scan_landing(spark, root, glob, fmt, ECOMMERCE_EVENTS)
     typed = landing.type_events(raw)
     typed.write.mode("overwrite").parquet(f"{out}/events")
@@ -30,7 +30,7 @@ def land_event_log(spark: SparkSession, root: str, out_dir: str | None = None,
 def land_user_overlay(spark: SparkSession, root: str, out_dir: str | None = None,
                       fmt: str = "parquet", glob: str = "user_location*") -> DataFrame:
     """Read the landed overlay with ZIP as text, add absent columns and write a typed table."""
-    out = out_dir or new_run_dir(spark, "land_user_overlay")
+    out = new_run_dir(spark, "land_user_overlay", out_dir)
     if fmt == "csv":
         raw = (spark.read.option("pathGlobFilter", glob).options(**landing.CSV_OPTIONS)
                .schema(landing.text_schema(USER_LOCATION)).csv(root))
@@ -43,7 +43,7 @@ def land_user_overlay(spark: SparkSession, root: str, out_dir: str | None = None
 
 def export_events_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the event log as header CSV with UTC time text; returns the exported rows."""
-    out = out_dir or new_run_dir(spark, "export_events_text")
+    out = new_run_dir(spark, "export_events_text", out_dir)
     text = landing.events_as_text(read_events(spark, root))
     landing.write_csv(text, f"{out}/ecommerce_events_csv")
     return text

@@ -44,7 +44,7 @@ def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
     built as concurrent jobs. Returns one row per outcome: accepted (fact rows), duplicate
     (other accepted copies) and rejected.
     """
-    out = out_dir or new_run_dir(spark, "migrate_warehouse")
+    out = new_run_dir(spark, "migrate_warehouse", out_dir)
 
     def t(name: str) -> str:
         return f"{out}/{name}"

@@ -24,7 +24,7 @@ def data_quality_report(spark: SparkSession, root: str, out_dir: str | None = No
     Returns the ledger as written. Tables go to ``out_dir`` (default: a fresh folder
     under the session's checkpoint folder).
     """
-    out = out_dir or new_run_dir(spark, "data_quality_report")
+    out = new_run_dir(spark, "data_quality_report", out_dir)
     ledger = issue_ledger(spark, root)
     ledger.coalesce(1).write.mode("overwrite").parquet(f"{out}/dq_ledger")
     written = spark.read.parquet(f"{out}/dq_ledger")
@@ -56,7 +56,7 @@ def rule_violations(spark: SparkSession, root: str, out_dir: str | None = None,
     are appended with this run's capture time and earlier open violations whose row no
     longer offends are marked resolved. Returns this run's (rule_name, row_pk, n_rows).
     """
-    out = out_dir or new_run_dir(spark, "rule_violations")
+    out = new_run_dir(spark, "rule_violations", out_dir)
     current = quality.rule_violations(read_events(spark, root))
     current.write.mode("overwrite").parquet(f"{out}/rule_violations")
     written = spark.read.parquet(f"{out}/rule_violations")

@@ -34,7 +34,7 @@ def build_fact_event(spark: SparkSession, root: str, out_dir: str | None = None)
     fact and the quarantine table each evaluate them over the scan instead of writing and
     re-reading every tagged row.
     """
-    out = out_dir or new_run_dir(spark, "build_fact_event")
+    out = new_run_dir(spark, "build_fact_event", out_dir)
     events, cat = read_events(spark, root), _catalogue(spark, root)
     (quarantine(events, cat).where(F.col("status") == "rejected").drop("status")
      .write.mode("overwrite").parquet(f"{out}/event_quarantine"))
@@ -54,7 +54,7 @@ def build_dim_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def build_product(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Product master; the written table keeps brand and category as dimension keys."""
-    out = out_dir or new_run_dir(spark, "build_product")
+    out = new_run_dir(spark, "build_product", out_dir)
     events = read_events(spark, root)
     product = warehouse.build_product(events)
     brands = warehouse.build_dim_brand(events)
@@ -76,7 +76,7 @@ def address_history(spark: SparkSession, root: str) -> DataFrame:
 
 def build_user(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """User master with pseudonymised email; e-mail, name and phone go to a separate table."""
-    out = out_dir or new_run_dir(spark, "build_user")
+    out = new_run_dir(spark, "build_user", out_dir)
     user, pii = warehouse.build_user(
         read_events(spark, root), read_user_location(spark, root), read_table(spark, root, "user_accounts"),
         warehouse.address_history(read_table(spark, root, "address_observations")))
@@ -88,7 +88,7 @@ def build_user(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 
 def build_dim_zip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """ZIP dimension; ZIPs left out for a missing city are written to a report table."""
-    out = out_dir or new_run_dir(spark, "build_dim_zip")
+    out = new_run_dir(spark, "build_dim_zip", out_dir)
     dim, left_out = warehouse.build_dim_zip(read_table(spark, root, "zip_reference"))
     left_out.write.mode("overwrite").parquet(f"{out}/dim_zip_left_out")
     return dim
@@ -133,17 +133,20 @@ def weekly_disparate_impact(spark: SparkSession, root: str) -> DataFrame:
     return fairness.weekly_disparate_impact(attribute_model_version(spark, root), read_user_location(spark, root))
 
 
-def fairness_gate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def fairness_gate(spark: SparkSession, root: str, out_dir: str | None = None,
+                  metric_table: str | None = None) -> DataFrame:
     """Weekly DI metric rows with pass flags and a block verdict per model version.
 
-    Appends the rows, stamped with an evaluation time, to the fairness metric table and
-    writes the blocked versions.
+    Appends the rows, stamped with an evaluation time, to the fairness metric table
+    (``metric_table``, kept across nightly runs; by default one in this run's folder) and
+    writes the blocked versions of this run. Returns this run's rows.
     """
-    out = out_dir or new_run_dir(spark, "fairness_gate")
+    out = new_run_dir(spark, "fairness_gate", out_dir)
+    table = metric_table or f"{out}/fairness_metric"
     gate = fairness.fairness_gate(weekly_disparate_impact(spark, root))
     stamp = datetime.now(timezone.utc)
-    gate.withColumn("evaluated_at", F.lit(stamp)).write.mode("append").parquet(f"{out}/fairness_metric")
-    written = spark.read.parquet(f"{out}/fairness_metric").where(F.col("evaluated_at") == F.lit(stamp))
+    gate.withColumn("evaluated_at", F.lit(stamp)).write.mode("append").parquet(table)
+    written = spark.read.parquet(table).where(F.col("evaluated_at") == F.lit(stamp))
     (written.where("version_blocked").select("model_version_id").distinct()
      .write.mode("overwrite").parquet(f"{out}/blocked_versions"))
     return written.drop("evaluated_at")

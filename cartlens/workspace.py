@@ -38,8 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint folder."""
+def new_run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A fresh folder for one run of ``job``: under ``parent`` if given, else the checkpoint folder.
+
+    Jobs overwrite only inside this folder, which no earlier run can have made.
+    """
+    if parent:
+        return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex}"
     return f"{checkpoint_root(spark)}/cartlens/{job}/{uuid.uuid4().hex}"
 
 

@@ -36,6 +36,7 @@ def test_events_need_a_grant_in_force_at_event_time(spark):
 
 
 def test_audit_summary_counts_unparsed_and_sums_integer_rows(spark):
+    # Made-up audit payloads, one deliberately truncated.
     payloads = ['{"rows": 5}', '{"rows": "7"}', '{"rows": 2', None, '[1]', '{"rows": 3}']
     audit = spark.createDataFrame([(i, "a", "READ_PII", "user", None, p, at(0)) for i, p in enumerate(payloads)],
                                   AUDIT_ENTRIES)
@@ -52,6 +53,7 @@ def test_foreign_keys_count_repeats_and_skip_nulls(spark):
 
 
 def _payloads(spark, rows):
+    # The census, complaint and crosswalk bodies in these tests are made up for the test.
     return spark.createDataFrame(rows, FEED_PAYLOADS)
 
 
