@@ -46,19 +46,17 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
     """One row per column: dtype, NULL count and share, distinct count, numeric min/max/mean.
 
     NULL counts and numeric statistics come from one aggregation over the table; exact
-    distinct counts from :func:`distinct_counts`. With ``approximate`` the distinct counts
-    are HyperLogLog++ estimates (relative error ``rsd``) taken in the same single pass;
-    columns estimated below ``exact_below`` values are then counted exactly, which is
-    cheap for them (their distinct values collapse before the shuffle) and removes the
-    estimator's error where one value is a large share of the count.
+    distinct counts from :func:`distinct_counts`. With ``approximate`` a coarse
+    HyperLogLog++ pass (5% error) sorts columns: those estimated below ``exact_below``
+    values are counted exactly, which is cheap for them (their values collapse before the
+    shuffle) and free of estimation error; the others get a HyperLogLog++ estimate with
+    relative error ``rsd``, one column per aggregation.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"n_null_{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"n_unique_{i}"))
         if isinstance(f.dataType, NUMERIC_TYPES):
             aggs.append(F.min(c).cast("double").alias(f"min_{i}"))
             aggs.append(F.max(c).cast("double").alias(f"max_{i}"))
@@ -71,22 +69,14 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("dtype"),
             F.col(f"n_null_{i}").cast("bigint").alias("n_null"),
-            (F.col(f"n_unique_{i}") if approximate else F.lit(None)).cast("bigint").alias("n_unique"),
             (F.col(f"min_{i}") if numeric else F.lit(None).cast("double")).alias("min"),
             (F.col(f"max_{i}") if numeric else F.lit(None).cast("double")).alias("max"),
             (F.bround(F.col(f"mean_{i}"), 2) if numeric else F.lit(None).cast("double")).alias("mean"),
         ))
     long = wide.select("n_rows", F.inline(F.array(*rows)))
-    if approximate:
-        estimates = {r["column_name"]: r["n_unique"] for r in long.select("column_name", "n_unique").collect()}
-        small = [c for c, n in estimates.items() if n is not None and n < exact_below]
-        if small:
-            exact = distinct_counts(df.select(*small)).withColumnRenamed("n_unique", "_exact")
-            long = (long.join(F.broadcast(exact), "column_name", "left")
-                    .withColumn("n_unique", F.coalesce(F.col("_exact"), F.col("n_unique"))).drop("_exact"))
-    else:
-        # One row per column on each side.
-        long = long.drop("n_unique").join(F.broadcast(distinct_counts(df)), "column_name", "inner")
+    distinct = approximate_distinct_counts(df, rsd, exact_below) if approximate else distinct_counts(df)
+    # One row per column on each side.
+    long = long.join(F.broadcast(distinct), "column_name", "inner")
     pct = F.when(F.col("n_rows") > 0,
                  F.bround(F.col("n_null") * F.lit(100.0) / F.col("n_rows"), 2)).otherwise(F.lit(0.0))
     return long.select(
@@ -95,6 +85,21 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
     )
 
 
+def approximate_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
+    """column_name, n_unique: exact below ``exact_below`` values, HyperLogLog++ above."""
+    coarse = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in df.columns]).first()
+    small = [c for c in df.columns if coarse[c] < exact_below]
+    parts = [distinct_counts(df.select(*small))] if small else []
+    for c in df.columns:
+        if c not in small:
+            parts.append(df.agg(F.approx_count_distinct(F.col(c), rsd).cast("bigint").alias("n_unique"))
+                         .select(F.lit(c).alias("column_name"), "n_unique"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
     """Frequency of each non-NULL value, ranked largest first, ties by value."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
