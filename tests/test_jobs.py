@@ -82,3 +82,17 @@ def test_weighted_quantiles_match_sorted_lists(spark):
         n = len(values)
         want = (n, values[max(math.ceil(0.5 * n), 1) - 1], values[max(math.ceil(0.99 * n), 1) - 1])
         assert got[tier] == want
+
+
+def test_jobs_write_only_inside_a_fresh_folder(spark, sf001, tmp_path):
+    from cartlens.plans import quality
+
+    (tmp_path / "keep.txt").write_text("left alone")
+    (tmp_path / "dq_ledger").mkdir()
+    (tmp_path / "dq_ledger" / "keep.txt").write_text("left alone")
+    ledger = quality.data_quality_report(spark, sf001, out_dir=str(tmp_path))
+    assert ledger.count() == 14
+    assert (tmp_path / "keep.txt").read_text() == "left alone"
+    assert (tmp_path / "dq_ledger" / "keep.txt").read_text() == "left alone"
+    runs = [p for p in tmp_path.iterdir() if p.name.startswith("data_quality_report-")]
+    assert len(runs) == 1 and (runs[0] / "dq_ledger").is_dir()
