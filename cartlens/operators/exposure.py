@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.cohorts import tier_price_weights
 
 
 def _priced(w: DataFrame) -> DataFrame:
@@ -127,7 +126,3 @@ def weighted_quantiles(weights: DataFrame, probs=(0.5, 0.99), names=("p50", "p99
     wide = found.groupBy("tier").pivot("q", list(names)).agg(F.first("value"))
     return (ranges.select("tier", F.col("n_prices").cast("bigint").alias("n_prices"))
             .join(wide, "tier", "left").select("tier", "n_prices", *names))
-
-
-def tier_weights(events: DataFrame, location: DataFrame) -> DataFrame:
-    return tier_price_weights(events, location)
