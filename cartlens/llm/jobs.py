@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import packing, phrase_index, simhash, tokencounts, warc
+from cartlens.llm import languages, packing, phrase_index, simhash, tokencounts, toxicity, warc
 from cartlens.llm.components import stored
 from cartlens.workspace import new_run_dir
 
@@ -61,3 +61,26 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, paths, payloads=False).select(
         F.expr("try_cast(record_id as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document's ID falls in the part that models don't learn from; a null ID never does."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of each document with a model learned from three quarters of the labelled ones."""
+    docs = _read(spark, root, "documents")
+    model = languages.fit(docs.where(~_held_out(4, 2)))
+    return docs.select("doc_id", _held_out(4, 2).alias("held_out"),
+                       languages.language(spark, F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score the toxicity of each document with a model learned from four fifths of the labels."""
+    docs = _read(spark, root, "documents")
+    model = toxicity.fit(docs, _read(spark, root, "labels").where(~_held_out(5, 0)))
+    return docs.select("doc_id", _held_out(5, 0).alias("held_out"),
+                       toxicity.toxicity(spark, F.col("text"), model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
