@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import languages, packing, phrase_index, simhash, tokencounts, toxicity, warc
+from cartlens.llm import languages, packing, phrase_index, simhash, tokencounts, toxicity, vectorlinks, warc
 from cartlens.llm.components import stored
 from cartlens.workspace import new_run_dir
 
@@ -84,3 +84,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", _held_out(5, 0).alias("held_out"),
                        toxicity.toxicity(spark, F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def embedding_components(spark: SparkSession, root: str) -> DataFrame:
+    """Link embeddings of the same label with a cosine of 0.93 or more and keep one of each linked group."""
+    return vectorlinks.near_duplicates(_read(spark, root, "embeddings"), new_run_dir(spark, "vectors"))
