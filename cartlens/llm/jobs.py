@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import languages, packing, phrase_index, simhash, tokencounts, toxicity, vectorlinks, warc
+from cartlens.llm import languages, ngrams, packing, phrase_index, simhash, tokencounts, toxicity, vectorlinks, warc
 from cartlens.llm.components import stored
 from cartlens.workspace import new_run_dir
 
@@ -31,15 +31,16 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
-def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 1,024 byte-level BPE tokens; one row per piece with a checksum of its IDs."""
-    return _piece_digests(packing.pack(_read(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir),
-                                       new_run_dir(spark, "packing")))
+def packed(spark: SparkSession, docs: DataFrame, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` into sequences of 1,024 byte-level BPE tokens; one row per piece with its IDs and their checksum."""
+    pieces = packing.pack(docs, _vocabulary("byte_bpe_50k.json", tokenizer_dir), new_run_dir(spark, "packing"))
+    return pieces.withColumns({"length": (F.length("ids") / 4).cast("long"), "ids_crc32": F.crc32("ids")})
 
 
-def _piece_digests(pieces: DataFrame) -> DataFrame:
-    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"),
-                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents; one row per piece with a checksum of its token IDs."""
+    return packed(spark, _read(spark, root, "documents"), root).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def _vocabulary(name: str, tokenizer_dir: str | None) -> bytes:
@@ -89,3 +90,12 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def embedding_components(spark: SparkSession, root: str) -> DataFrame:
     """Link embeddings of the same label with a cosine of 0.93 or more and keep one of each linked group."""
     return vectorlinks.near_duplicates(_read(spark, root, "embeddings"), new_run_dir(spark, "vectors"))
+
+
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Score each document with a language model of all documents but one in seven, beside a single-word baseline."""
+    docs = _read(spark, root, "documents")
+    model = ngrams.train(docs.where(~_held_out(7, 2)), new_run_dir(spark, "ngrams"))
+    return docs.select("doc_id", _held_out(7, 2).alias("held_out"), ngrams.score(spark, F.col("text"), model).alias("s")).select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(int(model.tables["words"].sums[0])).cast("long").alias("train_tokens"),
+        F.col("s.base").alias("base_score"), "s.score")

@@ -68,28 +68,24 @@ def _compare(key: tuple, node: pa.Table, similarity: float, leaf: int, spill: fl
     order = np.argsort(points)
     points, copies = points[order], node["copies"].to_numpy()[order]
     vectors = _unit(node["embedding"].combine_chunks())[order]
-    near: list[set[int]] = [set() for _ in points]
     rng = np.random.default_rng([int(part.as_py()) & 0xFFFFFFFFFFFFFFFF for part in key])
+    pairs = [np.zeros(0, np.int64)]
     for rows in leaves(vectors, rng, leaf, spill):
         for at in range(0, len(rows), leaf):
             a, b = np.nonzero(vectors[rows[at:at + leaf]] @ vectors[rows].T >= similarity)
-            for i, j in zip(rows[at + a].tolist(), rows[b].tolist()):
-                if i != j:
-                    near[i].add(j)
-    linked = [i for i, others in enumerate(near) if others]
-    root = list(range(len(near)))
-    for start in linked:
-        if root[start] == start:
-            reached = [start]
-            while reached:
-                for other in near[reached.pop()]:
-                    if root[other] > start:
-                        root[other] = start
-                        reached.append(other)
-    others = [[{"point": int(points[j]), "copies": int(copies[j])} for j in sorted(near[i])] for i in linked]
-    return pa.table({"point": pa.array(points[linked], pa.int64()),
-                     "others": pa.array(others, pa.list_(pa.struct([("point", pa.int64()), ("copies", pa.int64())]))),
-                     "root": pa.array(points[[root[i] for i in linked]], pa.int64())})
+            pairs.append(rows[at + a] * len(points) + rows[b])
+    one, other = np.divmod(np.unique(np.concatenate(pairs)), max(len(points), 1))
+    one, other = one[one != other], other[one != other]
+    linked, first = np.unique(one, return_index=True)
+    root, old = np.arange(len(points)), None
+    while len(linked) and not np.array_equal(root, old):
+        old = root.copy()
+        root[linked] = np.minimum(root[linked], np.minimum.reduceat(root[other], first))
+    others = pa.ListArray.from_arrays(
+        pa.array(np.append(first, len(one)), pa.int32()),
+        pa.StructArray.from_arrays([pa.array(points[other], pa.int64()), pa.array(copies[other], pa.int64())], ["point", "copies"]))
+    return pa.table({"point": pa.array(points[linked], pa.int64()), "others": others,
+                     "root": pa.array(points[root[linked]], pa.int64())})
 
 
 def _projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
