@@ -24,11 +24,13 @@ from cartlens.llm.textbuffers import SPACED, slices, utf8
 SEQUENCE = 4
 SPAN = 6
 GAP = 0.6
-LANDMARKS = 300
+# Landmarks of each kind, telling words and clean ones.
+LANDMARKS = 250
 # Labelled documents of each kind that a model is fitted on, at most.
 TOXIC_DOCS = 1500
 CLEAN_DOCS = 3000
-_CLEAN_WORDS = 30_000
+_CLEAN_WORDS = 15_000
+_AT_ONCE = 10_000
 _BITS = 5
 _NONE = 255
 # Stands before the first letter of a word, so that beginnings count.
@@ -151,8 +153,8 @@ def _machine(examples: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> np.
     weights = np.zeros(examples.shape[1])
     for _ in range(30):
         inside = signs * (examples @ weights) < 1
-        part = examples[inside] * shares[inside, None]
-        new = np.linalg.solve(part.T @ examples[inside] + 1e-5 * np.eye(len(weights)), part.T @ signs[inside])
+        part = examples[inside] * shares[inside, None].astype(np.float32)
+        new = np.linalg.solve((part.T @ examples[inside]).astype(float) + 1e-5 * np.eye(len(weights)), part.T @ signs[inside])
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -187,22 +189,27 @@ def train(toxic: list[str], clean: list[str]) -> Model:
         used = np.unique(codes)
         column = np.full(len(weights), -1, np.int32)
         column[used] = np.arange(len(used))
-        points = np.zeros((len(landmarks), len(used)))
+        points = np.zeros((len(landmarks), len(used)), np.float32)
         np.add.at(points, (rows, column[codes]), counts)
-        values, vectors = np.linalg.eigh(points @ points.T)
+        values, vectors = np.linalg.eigh((points @ points.T).astype(float))
         strong = values > 1e-3 * values.max()
-        root = (vectors[:, strong] / np.sqrt(values[strong])).T @ points
+        root = (vectors[:, strong] / np.sqrt(values[strong])).T.astype(np.float32) @ points
 
         def examples(words: list[str]) -> np.ndarray:
-            out = np.ones((len(words), len(root) + 1))
-            for at in range(0, len(words), 500):
-                rows, codes, counts = _features(words[at:at + 500])
-                dense = np.zeros((len(words[at:at + 500]), len(used)))
+            out = np.ones((len(words), len(root) + 1), np.float32)
+            for at in range(0, len(words), 200):
+                some = words[at:at + 200]
+                rows, codes, counts = _features(some)
                 known = column[codes] >= 0
-                np.add.at(dense, (rows[known], column[codes[known]]), counts[known])
-                out[at:at + 500, :-1] = dense @ root.T
+                cells = rows[known] * len(used) + column[codes[known]]
+                dense = np.bincount(cells, counts[known], len(some) * len(used)).reshape(len(some), -1)
+                out[at:at + 200, :-1] = dense.astype(np.float32) @ root.T
             return out
 
+        def scored(words: list[str]) -> np.ndarray:
+            rows, codes, counts = _features(words)
+            return np.bincount(rows, counts * weights[codes], len(words))
+
         marked = examples(telling)
         known = examples(against)
         for _ in range(3):
@@ -210,8 +217,7 @@ def train(toxic: list[str], clean: list[str]) -> Model:
             shares = np.r_[np.sqrt(support) / np.sqrt(support).sum(), np.full(len(against), 1 / len(against))]
             found = _machine(np.vstack([marked, known]), signs, shares)
             weights[used] = found[:-1] @ root
-            rows, codes, counts = _features(harmless)
-            scores = np.bincount(rows, counts * weights[codes], len(harmless)) + found[-1]
+            scores = np.concatenate([scored(harmless[at:at + _AT_ONCE]) for at in range(0, len(harmless), _AT_ONCE)]) + found[-1]
             hard = [harmless[i] for i in np.argsort(-scores)[:3000] if scores[i] > -0.5]
             new = sorted(set(hard) - set(against))
             if not new:
