@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.textbuffers import ALPHANUMERIC, slices, words
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 WINDOW = 13
 # Test items that meet a block of the index at once.
 ITEMS_AT_ONCE = 10_000

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _CODES = np.arange(256)
 # A-Z in lower case, all other bytes as they are.
