@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import languages, ngrams, packing, phrase_index, simhash, tokencounts, toxicity, vectorlinks, warc
-from cartlens.llm.components import stored
 from cartlens.workspace import new_run_dir
 
 
@@ -25,7 +24,7 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Count the words of each document that lie in a 13-word passage of a benchmark item."""
-    index = stored(phrase_index.build_index(_read(spark, root, "documents")), f"{new_run_dir(spark, 'phrases')}/index")
+    index = phrase_index.stored_index(_read(spark, root, "documents"), new_run_dir(spark, "phrases"))
     return phrase_index.contamination(index, _read(spark, root, "benchmark")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -15,9 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.components import stored
 from cartlens.llm.textbuffers import ALPHANUMERIC, slices, words
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 WINDOW = 13
 # Test items that meet a block of the index at once.
 ITEMS_AT_ONCE = 10_000
@@ -59,6 +60,12 @@ def build_index(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         lambda batches: _index_blocks(batches, arrow), INDEX.format(id="long" if arrow == pa.int64() else "string"))
 
 
+def stored_index(docs: DataFrame, folder: str, id_column: str = "doc_id") -> DataFrame:
+    """The index of ``docs``, written to ``folder`` with a page per block, so that no task buffers many of them."""
+    return stored(build_index(docs, id_column), f"{folder}/index",
+                  **{"parquet.page.row.count.limit": "1", "parquet.page.size.row.check.min": "1"})
+
+
 class Block:
     """One block of the index, ready to search."""
 

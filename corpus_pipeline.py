@@ -40,7 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents of which less than a twentieth lies in 13-word passages of benchmark items."""
     placed = docs.withColumn(_PLACE, F.monotonically_increasing_id())
-    index = stored(phrase_index.build_index(placed, _PLACE), f"{new_run_dir(spark, 'phrases')}/index")
+    index = phrase_index.stored_index(placed, new_run_dir(spark, "phrases"), _PLACE)
     found = phrase_index.contamination(index, spark.read.parquet(f"{root}/benchmark.parquet")).where("contaminated")
     return placed.join(found.select(F.col("doc_id").alias(_PLACE)), _PLACE, "left_anti").drop(_PLACE)
 
