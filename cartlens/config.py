@@ -8,21 +8,21 @@ from datetime import datetime, timezone
 EVENT_TYPES = ("view", "cart", "remove_from_cart", "purchase")
 
 # A valid category path: two or more lower-case segments joined by dots.
-CATEGORY_CODE_PATTERN = r"^[a-z0-9_]+(\.[a-z0-9_]+)+$"
+CATEGORY_CODE_PATTERN = r"^[a-z0-9_]+(\.[a-z0-9_]+)+\z"
 
 # Deepest category path the warehouse's category tree accepts.
 MAX_CATEGORY_LEVEL = 5
 
 # A session UUID after trimming and lower-casing: 8-4-4-4-12 hex digits.
-UUID_LOWER_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_LOWER_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # The same, accepting hex digits of either case (used without normalising).
-UUID_ANY_CASE_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_ANY_CASE_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # E-mail format check of the user table.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
 # Five-digit ZIP format check.
-ZIP5_PATTERN = r"^[0-9]{5}$"
+ZIP5_PATTERN = r"^[0-9]{5}\z"
 
 # Geographic feature names a model may not use (exact, case-sensitive).
 BLOCKED_GEO_FEATURES = (

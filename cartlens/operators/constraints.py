@@ -69,7 +69,7 @@ def key_specs() -> list[tuple[str, str, list[Column]]]:
         ("product_catalogue.product_id", "product_catalogue", [F.col("product_id")]),
         ("product_catalogue.sku", "product_catalogue", [F.col("sku")]),
         ("recommendations.rec_id", "recommendations", [F.col("rec_id")]),
-        ("address_observations.user_id+observed_at", "address_observations",
+        ("address_observations.user_id+address_observations.observed_at", "address_observations",
          [F.col("user_id"), F.col("observed_at")]),
         ("model_versions.version_string", "model_versions", [F.col("version_string")]),
         ("zip_reference.zip", "zip_reference", [F.col("zip")]),

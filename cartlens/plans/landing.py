@@ -31,11 +31,7 @@ def land_user_overlay(spark: SparkSession, root: str, out_dir: str | None = None
                       fmt: str = "parquet", glob: str = "user_location*") -> DataFrame:
     """Read the landed overlay with ZIP as text, add absent columns and write a typed table."""
     out = new_run_dir(spark, "land_user_overlay", out_dir)
-    if fmt == "csv":
-        raw = (spark.read.option("pathGlobFilter", glob).options(**landing.CSV_OPTIONS)
-               .schema(landing.text_schema(USER_LOCATION)).csv(root))
-    else:
-        raw = spark.read.option("pathGlobFilter", glob).schema(USER_LOCATION).format(fmt).load(root)
+    raw = landing.scan_landing(spark, root, glob, fmt, USER_LOCATION)
     typed = landing.type_overlay(raw)
     typed.write.mode("overwrite").parquet(f"{out}/user_location")
     return spark.read.schema(USER_LOCATION).parquet(f"{out}/user_location")

@@ -5,45 +5,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from cartlens.functions.timecols import utc_text
 from cartlens.schemas import ECOMMERCE_EVENTS, USER_LOCATION
 
-# Text forms of event times accepted when landed files carry times as text.
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss 'UTC'", "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'", "yyyy-MM-dd HH:mm:ssXXX",
-                "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd HH:mm:ss")
+# Text forms of event times accepted when landed files carry times as text, once they end with an offset.
+TIME_FORMATS = ("yyyy-MM-dd HH:mm:ssXXX", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+                "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX")
 
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "multiLine": "true", "escape": '"'}
-
-
-def text_schema(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+               "escape": '"'}
 
 
 def scan_landing(spark: SparkSession, folder: str, glob: str, fmt: str, schema: StructType,
                  first_only: bool = False) -> DataFrame:
-    """Read the files of ``folder`` matching ``glob`` under a declared schema.
+    """Read the files and folder tables of ``folder`` whose names match ``glob`` under a declared schema.
 
-    CSV files are read as text and typed afterwards (see :func:`type_events`); Parquet is
-    read under the schema directly. With ``first_only`` only the first file by name is read.
+    CSV columns are found by their header, as text to be typed afterwards (see :func:`type_events`), and
+    absent ones are NULL; Parquet is read under the schema directly. With ``first_only`` only the first
+    file by name is read.
     """
-    reader = spark.read.option("pathGlobFilter", glob)
-    if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).schema(text_schema(schema))
-    else:
-        reader = reader.schema(schema)
-    df = reader.format(fmt).load(folder)
+    reader = spark.read.options(**CSV_OPTIONS) if fmt == "csv" else spark.read.schema(schema)
+    df = reader.format(fmt).load(f"{folder.rstrip('/')}/{glob}")
     if first_only:
         first = df.select(F.min(F.col("_metadata.file_name"))).scalar()
         df = df.where(F.col("_metadata.file_name") == first)
-    return df
+    return df if fmt != "csv" else df.select(
+        *[F.col(f"`{name}`") if name in df.columns else F.lit(None).cast("string").alias(name) for name in schema.names])
 
 
 def parse_time(c: str) -> F.Column:
-    """Text to UTC timestamp under the accepted formats; unreadable text becomes NULL."""
-    return F.coalesce(*[F.try_to_timestamp(F.col(c), F.lit(f)) for f in TIME_FORMATS])
+    """Text to UTC timestamp under the accepted formats; unreadable text becomes NULL.
+
+    Text that names no offset, or ends with "UTC", is in UTC whatever the session's zone.
+    """
+    text = F.regexp_replace(F.col(c), r" UTC\z", "")
+    text = F.when(text.rlike(r"(Z|[+-]\d\d:\d\d)\z"), text).otherwise(F.concat(text, F.lit("+00:00")))
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in TIME_FORMATS])
 
 
 def type_events(df: DataFrame) -> DataFrame:
