@@ -149,8 +149,13 @@ def near_duplicates(vectors: DataFrame, folder: str, similarity: float = SIMILAR
         lambda key, table: _compare(key, table, similarity, leaf, spill),
         "point long, others array<struct<point: long, copies: long>>, root long")
     found = stored(compared, f"{folder}/neighbours")
-    linked = found.groupBy("point").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")).select(
-        "point", F.aggregate("others", F.lit(0).cast("long"), lambda total, other: total + other.copies).alias("links"))
+    # Trees repeat neighbours; in order, each counts where it first comes.
+    neighbours = F.sort_array(F.flatten(F.collect_list("others")))
+    linked = found.groupBy("point").agg(neighbours.alias("others")).select("point", F.aggregate(
+        "others", F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("links")),
+        lambda seen, other: F.struct(other.point.alias("last"), (seen.links + F.when(
+            other.point == seen.last, F.lit(0).cast("long")).otherwise(other.copies)).alias("links")),
+        lambda seen: seen.links).alias("links"))
     groups = connected_components(found.select(F.col("point").alias("a"), F.col("root").alias("b")), folder)
     placed = classes.join(groups.withColumnRenamed("node", "point"), "point", "left").join(linked, "point", "left") \
         .withColumn("root", F.coalesce("root", "point"))
