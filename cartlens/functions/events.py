@@ -46,10 +46,24 @@ def event_hash(time_col: str = "event_time", session_col: str = "user_session",
                             F.col(product_col), F.col(type_col)), 256)
 
 
-def row_pk(columns: tuple[str, ...] = EVENT_COLUMNS, time_cols: tuple[str, ...] = ("event_time",)) -> Column:
-    """SHA-256 of every column as text; times as epoch micros, doubles in shortest form."""
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal of a double, written out: 10000000.0 and 0.0001 instead of 1.0E7 and 1.0E-4."""
+    text = number.cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    whole = F.substring(F.rpad(digits, 400, "0"), F.lit(1), exponent + 1)
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(text.contains("E"), F.concat(F.when(number < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))) \
+        .otherwise(text)
+
+
+def row_pk(columns: tuple[str, ...] = EVENT_COLUMNS, time_cols: tuple[str, ...] = ("event_time",),
+           double_cols: tuple[str, ...] = ("price",)) -> Column:
+    """SHA-256 of every column as text; times as epoch micros, doubles as plain decimals in shortest form."""
     parts = []
     for name in columns:
         c = F.col(name)
-        parts.append(F.unix_micros(c) if name in time_cols else c)
+        parts.append(F.unix_micros(c) if name in time_cols else plain_decimal(c) if name in double_cols else c)
     return F.sha2(hash_text(*parts), 256)

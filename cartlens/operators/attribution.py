@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartlens.functions.events import normalized_session
 from cartlens.functions.timecols import utc_year
 from cartlens.operators.temporal import interval_join
-from cartlens.workspace import bounded_broadcast
 
 
 def latest_recommendation(facts: DataFrame, recs: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def price_as_of_event(facts: DataFrame, history: DataFrame) -> DataFrame:
 def event_with_demographics(facts: DataFrame, addresses: DataFrame, census: DataFrame) -> DataFrame:
     """Facts with the user's current ZIP and census values of that ZIP for the event's year."""
     current = addresses.where("is_current").select("user_id", "zip5")
-    ref = bounded_broadcast(census.select(
+    ref = (census.select(
         "zip5", F.col("year").cast("int").alias("_year"), "median_hh_income", "pct_black", "pct_hispanic",
         F.lit(True).alias("_matched")))
     j = (facts.join(current, "user_id", "left").withColumn("_year", utc_year("event_time"))
@@ -87,7 +86,7 @@ def recommendation_features(recs: DataFrame, snapshots: DataFrame, versions: Dat
                 .agg(F.max_by("feature_value", "snapshot_id").alias("feature_value")))
     maps = per_name.groupBy("rec_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("feature_name", "feature_value")))).alias("features"))
-    names = bounded_broadcast(versions.select("model_version_id", "version_string"))
+    names = versions.select("model_version_id", "version_string")
     j = distinct_recs.join(maps, "rec_id", "left").join(names, "model_version_id", "left")
     features = F.coalesce(F.col("features"), F.create_map().cast("map<string,string>"))
     return j.select("rec_id", "user_id", "product_id", "model_version_id", "version_string", "rec_timestamp",

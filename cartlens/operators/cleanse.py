@@ -13,7 +13,6 @@ from cartlens.functions.events import event_hash, is_known_type, is_valid_sessio
 from cartlens.functions.timecols import ts_literal
 from cartlens.operators.temporal import latest_by
 from cartlens.schemas import EVENT_COLUMNS
-from cartlens.workspace import bounded_broadcast
 
 # Order in which deduplication picks the surviving row of a hash (ascending, NULLs first).
 SURVIVOR_ORDER = ("user_id", "price", "user_session", "category_id", "category_code", "brand")
@@ -46,7 +45,7 @@ def free_products(catalogue: DataFrame) -> DataFrame:
 
 
 def with_free_flag(events: DataFrame, catalogue: DataFrame, name: str = "_is_free") -> DataFrame:
-    free = bounded_broadcast(free_products(catalogue).withColumn(name, F.lit(True)))
+    free = free_products(catalogue).withColumn(name, F.lit(True))
     return (events.join(free, "product_id", "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
@@ -89,7 +88,7 @@ def category_code_map(events: DataFrame) -> DataFrame:
 
 
 def backfill_category(events: DataFrame) -> DataFrame:
-    mapping = bounded_broadcast(category_code_map(events))
+    mapping = category_code_map(events)
     joined = events.join(mapping, "category_id", "left")
     filled = F.coalesce(F.col("category_code"), F.col("_mapped_code"), F.lit("unmapped"))
     return joined.select(*EVENT_COLUMNS, filled.alias("category_code_filled"))
@@ -101,7 +100,7 @@ def product_master(catalogue: DataFrame) -> DataFrame:
 
 
 def apply_product_master(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    master = bounded_broadcast(product_master(catalogue).select(
+    master = (product_master(catalogue).select(
         "product_id", F.col("brand").alias("_m_brand"), F.col("category_code").alias("_m_code"),
         F.col("category_id").alias("_m_cat"), F.lit(True).alias("in_master")))
     j = events.join(master, "product_id", "left")
@@ -121,7 +120,7 @@ def apply_product_master(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def check_against_lists(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per offending event row and reason: unlisted zero price, non-canonical code."""
-    canonical = bounded_broadcast(
+    canonical = (
         catalogue.where(F.col("category_code").isNotNull())
         .select(F.col("category_code").alias("_code")).distinct().withColumn("_canonical", F.lit(True)))
     flagged = with_free_flag(events, catalogue)

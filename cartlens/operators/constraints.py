@@ -17,7 +17,6 @@ from cartlens.config import (
     MAX_CATEGORY_LEVEL, UUID_ANY_CASE_PATTERN, ZIP5_PATTERN,
 )
 from cartlens.functions.timecols import ts_literal
-from cartlens.workspace import bounded_broadcast
 
 
 def check_specs(as_of: datetime = AS_OF) -> list[tuple[str, str, str, Column]]:
@@ -117,7 +116,7 @@ def fk_specs() -> list[tuple[str, str, str, str]]:
 def orphan_references(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """n_checked and n_orphans of one reference; NULL references are not checked."""
     keys = child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = bounded_broadcast(parent.where(F.col(parent_col).isNotNull())
+    parents = (parent.where(F.col(parent_col).isNotNull())
                                 .select(F.col(parent_col).alias("_k")).distinct().withColumn("_hit", F.lit(True)))
     j = keys.join(parents, "_k", "left")
     return j.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_checked"),

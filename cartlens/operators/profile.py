@@ -41,16 +41,12 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return out
 
 
-def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
-                   rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
+def column_profile(df: DataFrame, table_name: str, approximate: bool = False) -> DataFrame:
     """One row per column: dtype, NULL count and share, distinct count, numeric min/max/mean.
 
     NULL counts and numeric statistics come from one aggregation over the table; exact
-    distinct counts from :func:`distinct_counts`. With ``approximate`` a coarse
-    HyperLogLog++ pass (5% error) sorts columns: those estimated below ``exact_below``
-    values are counted exactly, which is cheap for them (their values collapse before the
-    shuffle) and free of estimation error; the others get a HyperLogLog++ estimate with
-    relative error ``rsd``, one column per aggregation.
+    distinct counts from :func:`distinct_counts`, or with ``approximate`` from
+    :func:`approximate_distinct_counts`.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -74,7 +70,7 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
             (F.bround(F.col(f"mean_{i}"), 2) if numeric else F.lit(None).cast("double")).alias("mean"),
         ))
     long = wide.select("n_rows", F.inline(F.array(*rows)))
-    distinct = approximate_distinct_counts(df, rsd, exact_below) if approximate else distinct_counts(df)
+    distinct = approximate_distinct_counts(df) if approximate else distinct_counts(df)
     # One row per column on each side.
     long = long.join(F.broadcast(distinct), "column_name", "inner")
     pct = F.when(F.col("n_rows") > 0,
@@ -85,19 +81,15 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False,
     )
 
 
-def approximate_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
-    """column_name, n_unique: exact below ``exact_below`` values, HyperLogLog++ above."""
-    coarse = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in df.columns]).first()
-    small = [c for c in df.columns if coarse[c] < exact_below]
-    parts = [distinct_counts(df.select(*small))] if small else []
-    for c in df.columns:
-        if c not in small:
-            parts.append(df.agg(F.approx_count_distinct(F.col(c), rsd).cast("bigint").alias("n_unique"))
-                         .select(F.lit(c).alias("column_name"), "n_unique"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def approximate_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
+    """column_name, n_unique: estimates from one HyperLogLog sketch per column, all in one pass.
+
+    A sketch has 2**precision registers; at 14 its standard error is below 1%, and small counts are nearly exact.
+    """
+    # Sketches skip empty text, so every value gets a letter before it.
+    estimates = [F.struct(F.lit(c).alias("column_name"), F.hll_sketch_estimate(F.hll_sketch_agg(
+        F.concat(F.lit("v"), F.col(c).cast("string")), F.lit(precision))).alias("n_unique")) for c in df.columns]
+    return df.agg(F.array(*estimates).alias("all")).select(F.inline("all"))
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:

@@ -19,7 +19,6 @@ from cartlens.functions.events import is_known_type, is_valid_code, row_pk
 from cartlens.functions.timecols import ts_literal
 from cartlens.operators.temporal import time_since_previous
 from cartlens.schemas import EVENT_COLUMNS
-from cartlens.workspace import bounded_broadcast
 
 SEVERITY_RANK = {"Critical": 0, "High": 1, "Medium": 2, "Low": 3}
 
@@ -174,7 +173,7 @@ def orphan_events(events: DataFrame, location: DataFrame, flag: bool = False) ->
 
     With ``flag`` every row is kept and ``is_orphan`` tells which ones have no overlay user.
     """
-    users = bounded_broadcast(location.where(F.col("user_id").isNotNull()).select("user_id").distinct())
+    users = location.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     if flag:
         known = users.withColumn("_known", F.lit(True))
         return (events.join(known, "user_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql.types import TimestampType
 from cartlens.config import DEFAULT_SEED
 from cartlens.functions.cohorts import left_closed_tier
 from cartlens.functions.seeded import seeded_uniform
-from cartlens.workspace import bounded_broadcast, dense_sequence
+from cartlens.workspace import dense_sequence
 
 
 def with_copy_index(df: DataFrame, name: str = "_copy") -> DataFrame:
@@ -54,7 +54,7 @@ def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     copies = counts.select("_h1", "_h2", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
     drawn = copies.withColumn("_u", seeded_uniform(seed, "sample", F.col("_h1"), F.col("_h2"), F.col("_copy")))
     chosen = drawn.orderBy("_u", "_h1", "_h2", "_copy").limit(n)
-    take = bounded_broadcast(chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take")))
+    take = chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take"))
     picked = keyed.join(take, ["_h1", "_h2"], "inner")
     # Only rows of chosen keys reach this window.
     order = Window.partitionBy("_h1", "_h2").orderBy(*cols)
@@ -68,7 +68,7 @@ def assign_sticky(users: DataFrame, zips: DataFrame, seed: int = DEFAULT_SEED,
     n = numbered.count()
     ids = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     pick = F.floor(seeded_uniform(seed, "zip", F.col("user_id")) * F.lit(n)).cast("bigint")
-    return (ids.withColumn("_zip_no", pick).join(bounded_broadcast(numbered), "_zip_no", "inner")
+    return (ids.withColumn("_zip_no", pick).join(numbered, "_zip_no", "inner")
             .select("user_id", *columns))
 
 
@@ -94,7 +94,7 @@ def plant_fairness_bias(events: DataFrame, location: DataFrame, seed: int = DEFA
                         purchase_share: float = 0.25, cart_share: float = 0.20, cut: float = 0.60) -> DataFrame:
     """Relabel a share of top-tier users' purchases and carts as views."""
     cols = events.columns
-    top = bounded_broadcast(location.where(F.col("pct_minority") >= cut).select("user_id").distinct()
+    top = (location.where(F.col("pct_minority") >= cut).select("user_id").distinct()
                             .withColumn("_top", F.lit(True)))
     n = with_copy_index(events)
     u = draw(n, seed, "bias")

@@ -62,20 +62,25 @@ def _tier_weights(spark: SparkSession, root: str) -> DataFrame:
     return tier_price_weights(read_events(spark, root), read_user_location(spark, root))
 
 
+def _named_tier_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Tier weights with tiers named low, mid and high, without their ranges."""
+    return _tier_weights(spark, root).withColumn("tier", F.substring_index("tier", "(", 1))
+
+
 def price_exposure_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return exposure.price_exposure(_tier_weights(spark, root))
 
 
 def trim_prices_by_quantile(spark: SparkSession, root: str) -> DataFrame:
-    return exposure.trim_by_quantile(_tier_weights(spark, root))
+    return exposure.trim_by_quantile(_named_tier_weights(spark, root))
 
 
 def price_density_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return exposure.density_histogram(_tier_weights(spark, root), bins=60, tiers=("low(<30%)", "high(>60%)"))
+    return exposure.density_histogram(_named_tier_weights(spark, root), bins=60, tiers=("low", "high"))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return exposure.weighted_quantiles(_tier_weights(spark, root))
+    return exposure.weighted_quantiles(_named_tier_weights(spark, root))
 
 
 def price_exposure_ratio(spark: SparkSession, root: str) -> DataFrame:

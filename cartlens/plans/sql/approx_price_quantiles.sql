@@ -1,9 +1,9 @@
 -- Per tier: viewed price count and the smallest prices whose cumulative counts reach half and 99%.
 WITH tiered AS (
     SELECT e.price,
-           CASE WHEN l.pct_minority > -0.01 AND l.pct_minority <= 0.30 THEN 'low(<30%)'
-                WHEN l.pct_minority > 0.30 AND l.pct_minority <= 0.60 THEN 'mid(30-60%)'
-                WHEN l.pct_minority > 0.60 AND l.pct_minority <= 1.01 THEN 'high(>60%)' END AS tier
+           CASE WHEN l.pct_minority > -0.01 AND l.pct_minority <= 0.30 THEN 'low'
+                WHEN l.pct_minority > 0.30 AND l.pct_minority <= 0.60 THEN 'mid'
+                WHEN l.pct_minority > 0.60 AND l.pct_minority <= 1.01 THEN 'high' END AS tier
     FROM ecommerce_events e JOIN user_location l ON e.user_id = l.user_id
     WHERE e.event_type = 'view' AND e.price IS NOT NULL
 ), w AS (

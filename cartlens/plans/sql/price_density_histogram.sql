@@ -1,8 +1,8 @@
 -- Density histogram of trimmed viewed prices in 60 equal bins over each of the low and high tiers' ranges.
 WITH tiered AS (
     SELECT e.price,
-           CASE WHEN l.pct_minority > -0.01 AND l.pct_minority <= 0.30 THEN 'low(<30%)'
-                WHEN l.pct_minority > 0.60 AND l.pct_minority <= 1.01 THEN 'high(>60%)' END AS tier
+           CASE WHEN l.pct_minority > -0.01 AND l.pct_minority <= 0.30 THEN 'low'
+                WHEN l.pct_minority > 0.60 AND l.pct_minority <= 1.01 THEN 'high' END AS tier
     FROM ecommerce_events e JOIN user_location l ON e.user_id = l.user_id
     WHERE e.event_type = 'view'
 ), q AS (

@@ -1,4 +1,4 @@
-"""Shared execution helpers: output folders, size-checked broadcasts and dense IDs.
+"""Shared execution helpers: output folders and dense IDs.
 
 Output of multi-table jobs goes under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), one fresh sub-folder per run, so a lost executor never takes
@@ -14,9 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -48,12 +45,6 @@ def new_run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str
     return f"{checkpoint_root(spark)}/cartlens/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs stay a shuffle join."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def dense_sequence(df: DataFrame, order_by: list[str], name: str, start: int = 1,
                    partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the total order ``order_by`` without one task.

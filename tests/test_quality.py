@@ -1,6 +1,10 @@
 """The fourteen-rule ledger and its drill-downs on hand-made rows."""
 
 
+from pyspark.sql import functions as F
+
+from cartlens.functions.events import plain_decimal
+from cartlens.operators.profile import approximate_distinct_counts
 from cartlens.operators import quality
 from cartlens.operators.temporal import debounce, time_since_previous
 from tests.builders import at, event, events, utc, overlay, utc
@@ -122,3 +126,16 @@ def test_overlay_duplicates_can_be_collapsed_or_refused(spark):
     assert [r.pct_minority for r in attach_overlay(ev, loc, "dedupe").collect()] == [0.2]
     with pytest.raises(ValueError):
         attach_overlay(ev, loc, "error")
+
+
+def test_doubles_are_written_as_plain_decimals(spark):
+    numbers = {1e7: "10000000.0", 1e-4: "0.0001", 12.5: "12.5", -1.0: "-1.0", 12345678.0: "12345678.0",
+               123456789.25: "123456789.25", -2.5e-5: "-0.000025", 1e22: "1" + "0" * 22 + ".0", 0.0: "0.0"}
+    rows = spark.createDataFrame([(n,) for n in [*numbers, None]], "n double").select("n", plain_decimal(F.col("n")).alias("t"))
+    assert {r.n: r.t for r in rows.collect()} == numbers | {None: None}
+
+
+def test_approximate_distinct_counts_cover_empty_text_and_null(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, '', string(id % 3)) as few", "cast(null as double) as none")
+    found = {r.column_name: r.n_unique for r in approximate_distinct_counts(rows).collect()}
+    assert abs(found["id"] - 20_000) <= 1000 and found["few"] == 3 and found["none"] == 0
