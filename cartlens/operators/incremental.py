@@ -51,7 +51,3 @@ def load_batch(spark: SparkSession, batch: DataFrame, catalogue: DataFrame, fact
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The committed fact rows."""
     return BatchSink(fact_path).read(spark, FACT_TABLE_SCHEMA).select(*FACT_COLUMNS)
-
-
-def committed_batches(spark: SparkSession, fact_path: str) -> DataFrame | None:
-    return BatchSink(fact_path).commits(spark)

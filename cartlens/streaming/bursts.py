@@ -1,69 +1,44 @@
-"""Keyed burst state for the streaming debouncer (plain Python, run inside Spark tasks).
+"""Bursts, runs of events of one key whose neighbours in time are less than a gap apart.
 
-A burst is a run of events of one key whose neighbouring times are less than the gap
-apart. The state of a key is its list of disjoint bursts as (start, end, count) in epoch
-microseconds; new times are merged in and the changed bursts are emitted.
+They are merged inside UTC days, so that one busy key is spread over many tasks and a merge reads
+nothing but the days at hand; bursts that go on past midnight are joined when they are read.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-
-BURST_GAP_MICROS = 2_000_000
-BURST_OUTPUT = "user_id long, product_id long, event_type string, burst_start long, burst_end long, n_events long"
-BURST_STATE = "starts array<long>, ends array<long>, counts array<long>"
-
-
-def merge_bursts(bursts: list[tuple[int, int, int]], times: list[int],
-                 gap: int = BURST_GAP_MICROS) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Merge new event times (epoch micros) into disjoint bursts.
-
-    Two neighbouring bursts stay apart only when the next starts ``gap`` or more after
-    the previous ends. Returns (all bursts, bursts that changed or were created).
-    """
-    items = [(s, e, n, False) for s, e, n in bursts] + [(t, t, 1, True) for t in times]
-    items.sort(key=lambda x: (x[0], x[1]))
-    merged: list[list] = []
-    for s, e, n, new in items:
-        if merged and s - merged[-1][1] < gap:
-            cur = merged[-1]
-            cur[1] = max(cur[1], e)
-            cur[2] += n
-        else:
-            merged.append([s, e, n, new])
-    old = set(bursts)
-    out = [(s, e, n) for s, e, n, _ in merged]
-    changed = [b for b in out if b not in old]
-    return out, changed
-
-
-def update_bursts(key, frames, state):
-    """State function of one (user, product, type) key: merge new times, emit changed bursts."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    times = [int(t) for f in frames for t in f["t"].tolist()]
-    if state.exists:
-        starts, ends, counts = state.get
-        bursts = list(zip(starts, ends, counts))
-    else:
-        bursts = []
-    bursts, changed = merge_bursts(bursts, times)
-    state.update(([b[0] for b in bursts], [b[1] for b in bursts], [b[2] for b in bursts]))
-    # Once the watermark passes the last burst end plus the gap, no row can join any burst.
-    expiry = max(b[1] for b in bursts) // 1000 + BURST_GAP_MICROS // 1000 + 1
-    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-    if changed:
-        yield pd.DataFrame({
-            "user_id": [key[0]] * len(changed), "product_id": [key[1]] * len(changed),
-            "event_type": [key[2]] * len(changed), "burst_start": [b[0] for b in changed],
-            "burst_end": [b[1] for b in changed], "n_events": [b[2] for b in changed]})
-
-
-def ship_to_workers() -> None:
-    """Send this module's functions to Python workers by value, so workers need no install."""
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BURST_GAP_SECONDS = 2.0
+
+
+def _apart(start: Column, end_before: Column, seconds: float) -> Column:
+    """Whether a burst begins ``seconds`` or more after the end of those before it; true for a first one."""
+    return F.coalesce(F.unix_micros(start) - F.unix_micros(end_before) >= F.lit(int(seconds * 1_000_000)), F.lit(True))
+
+
+def merge_bursts(bursts: DataFrame, keys: list[str], seconds: float = BURST_GAP_SECONDS) -> DataFrame:
+    """Bring together bursts ``(*keys, day, burst_start, burst_end, n_events)`` of one key and day that touch."""
+    in_day = Window.partitionBy(*keys, "day").orderBy("burst_start")
+    before = F.max("burst_end").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    begins = bursts.withColumn("_begins", _apart(F.col("burst_start"), before, seconds).cast("int"))
+    numbered = begins.withColumn("_burst", F.sum("_begins").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "day", "_burst").agg(
+        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
+        F.sum("n_events").alias("n_events")).drop("_burst")
+
+
+def join_days(bursts: DataFrame, keys: list[str], seconds: float = BURST_GAP_SECONDS) -> DataFrame:
+    """Join merged bursts across midnight, over any number of days; one row per burst, without its day."""
+    days = bursts.groupBy(*keys, "day").agg(
+        F.min("burst_start").alias("_first"), F.max("burst_start").alias("_last"), F.max("burst_end").alias("_end"))
+    across = Window.partitionBy(*keys).orderBy("day")
+    days = days.withColumn("_new", _apart(F.col("_first"), F.lag("_end").over(across), seconds))
+    # Where the last burst of a day began, unless it is the first one and began on an earlier day.
+    began = F.when(F.col("_new") | (F.col("_first") < F.col("_last")), F.col("_last"))
+    earlier = F.last(began, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    joined = days.withColumn("_earlier", earlier).where(~F.col("_new")).select(
+        *keys, "day", F.col("_first").alias("burst_start"), "_earlier")
+    return (bursts.join(joined, [*keys, "day", "burst_start"], "left")
+            .groupBy(*keys, F.coalesce("_earlier", "burst_start").alias("burst_start"))
+            .agg(F.max("burst_end").alias("burst_end"), F.sum("n_events").alias("n_events")))

@@ -3,17 +3,17 @@
 Every job reads the folder with the declared event schema, tags rows with their arrival
 position (file name and row index) and writes through :class:`BatchSink`, so a restart
 from the checkpoint neither loses nor repeats rows and a replayed micro-batch is written
-once. Rows with no time or a time beyond the cut-off plus tolerance are set aside before
-any watermark, so a far-future row cannot make valid rows late.
+once. Rows with no time or a time beyond the cut-off plus tolerance are set aside. No job
+has a watermark: rows count however late they arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType,
 )
@@ -24,15 +24,9 @@ from cartlens.functions.timecols import ts_literal, utc_date
 from cartlens.operators.cleanse import quarantine, tag_quarantine
 from cartlens.operators.warehouse import session_rows
 from cartlens.schemas import ECOMMERCE_EVENTS, EVENT_COLUMNS
-from cartlens.streaming import bursts as burst_state
-from cartlens.streaming.bursts import BURST_OUTPUT, BURST_STATE
+from cartlens.streaming.bursts import join_days, merge_bursts
 from cartlens.streaming.sinks import BatchSink, new_hashes
 
-# Event-time lateness allowed before state is dropped. Valid rows may be dated up to the
-# cut-off plus tolerance and arrive early in the stream, which moves the watermark to the
-# end of the period at once; the lateness therefore spans a whole month plus the 36 hours
-# by which rows can arrive late, so no valid row is ever dropped as late.
-LATENESS = "40 days"
 ARRIVAL = ["_arrival_file", "_arrival_row"]
 
 
@@ -158,108 +152,104 @@ def ingest_fact(spark: SparkSession, out: str) -> DataFrame:
     return BatchSink(f"{out}/fact_event").read(spark, FACT_SCHEMA)
 
 
+# ---------------------------------------------------------------- tables kept current
+def _keep_current(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int,
+                  summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Summarise every micro-batch and, at the end of the run, merge the new summaries into the stored table.
+
+    ``merge`` brings any summaries of the same keys together, in any order and grouping. So no row is
+    too late, however old it is, and no state is kept between batches. The table is written once a
+    run as a new version; earlier versions stay for those who still read them.
+    """
+    batches, versions = BatchSink(f"{table}/batches"), BatchSink(f"{table}/versions")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batches.write(merge(summarise(batch)), batch_id)
+        batches.commit(spark, batch_id)
+
+    _run(event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
+    last, merged = batches.last_commit(spark), versions.last_commit(spark)
+    if last is not None and last != merged:
+        schema = summarise(spark.createDataFrame([], ECOMMERCE_EVENTS)).schema
+        new = batches.read(spark, schema, after=merged)
+        stored = versions.read(spark, schema, after=None if merged is None else merged - 1)
+        versions.write(merge(stored.unionByName(new).drop("batch_id")), last)
+        versions.commit(spark, last)
+
+
+def _current(spark: SparkSession, table: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The latest version of a table that :func:`_keep_current` stores."""
+    versions = BatchSink(f"{table}/versions")
+    last = versions.last_commit(spark)
+    schema = summarise(spark.createDataFrame([], ECOMMERCE_EVENTS)).schema
+    return versions.read(spark, schema, after=None if last is None else last - 1).drop("batch_id")
+
+
 # ---------------------------------------------------------------- bursts of repeated events
 BURST_KEYS = ["user_id", "product_id", "event_type"]
-BURST_SINK_SCHEMA = StructType([
-    StructField("user_id", LongType()), StructField("product_id", LongType()), StructField("event_type", StringType()),
-    StructField("burst_start", LongType()), StructField("burst_end", LongType()), StructField("n_events", LongType()),
-])
 
 
-def stream_debounce(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
-    """Keep bursts per (user, product, type) current in a keyed state store.
+def _single_events(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+    """Every event as a burst of its own."""
+    named = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_type").isNotNull()
+    return events.where(in_time(as_of) & named).select(
+        *BURST_KEYS, utc_date("event_time").alias("day"), F.col("event_time").alias("burst_start"),
+        F.col("event_time").alias("burst_end"), F.lit(1).cast("long").alias("n_events"))
 
-    The state of a key is its list of bursts; each micro-batch merges the key's new times
-    and emits the bursts that changed. State expires once the watermark (latest event time
-    minus the allowed lateness) passes the key's last burst.
-    """
-    sink = BatchSink(f"{out}/bursts")
-    rows = (event_stream(spark, landing, max_files_per_trigger)
-            .where(in_time(as_of) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-                   & F.col("event_type").isNotNull())
-            .select(*BURST_KEYS, "event_time", F.unix_micros("event_time").alias("t"))
-            .withWatermark("event_time", LATENESS))
-    burst_state.ship_to_workers()
-    bursts = rows.groupBy(*BURST_KEYS).applyInPandasWithState(
-        burst_state.update_bursts, BURST_OUTPUT, BURST_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch, batch_id)
-        sink.commit(spark, batch_id)
-
-    _run(bursts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+def stream_debounce(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                    max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
+    """Keep the bursts per (user, product, type) and UTC day current."""
+    _keep_current(spark, landing, f"{out}/bursts", checkpoint, max_files_per_trigger,
+                  lambda events: _single_events(events, as_of), lambda bursts: merge_bursts(bursts, BURST_KEYS))
 
 
 def debounce_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final bursts: emitted versions of a burst only grow, so keep the maximal intervals."""
-    b = BatchSink(f"{out}/bursts").read(spark, BURST_SINK_SCHEMA)
-    order = Window.partitionBy(*BURST_KEYS).orderBy(F.col("burst_start").asc(), F.col("burst_end").desc(),
-                                                    F.col("n_events").desc())
-    prior_end = F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    final = b.withColumn("_prior_end", prior_end).where(
-        F.col("_prior_end").isNull() | (F.col("burst_end") > F.col("_prior_end")))
-    return final.select(*BURST_KEYS, F.timestamp_micros("burst_start").alias("burst_start"),
-                        F.timestamp_micros("burst_end").alias("burst_end"), "n_events")
+    """All bursts, those that go on past midnight in one piece."""
+    return join_days(_current(spark, f"{out}/bursts", _single_events), BURST_KEYS)
 
 
 # ---------------------------------------------------------------- daily volume
-DAILY_SCHEMA = StructType([StructField("day", DateType()), StructField("n_events", LongType())])
+def _single_days(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+    return events.where(in_time(as_of)).select(utc_date("event_time").alias("day"), F.lit(1).cast("long").alias("n_events"))
 
 
 def stream_daily_volume(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
-    sink = BatchSink(f"{out}/daily_volume")
-    counts = (event_stream(spark, landing, max_files_per_trigger).where(in_time(as_of))
-              .withWatermark("event_time", LATENESS)
-              .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("n_events")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch.select(utc_date(F.col("window.start")).alias("day"), "n_events"), batch_id)
-        sink.commit(spark, batch_id)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    """Keep the number of events per UTC day current."""
+    _keep_current(spark, landing, f"{out}/daily_volume", checkpoint, max_files_per_trigger,
+                  lambda events: _single_days(events, as_of),
+                  lambda days: days.groupBy("day").agg(F.sum("n_events").alias("n_events")))
 
 
 def daily_volume_result(spark: SparkSession, out: str) -> DataFrame:
-    d = BatchSink(f"{out}/daily_volume").read(spark, DAILY_SCHEMA)
-    return d.groupBy("day").agg(F.max(F.struct("batch_id", "n_events"))["n_events"].alias("n_events"))
+    return _current(spark, f"{out}/daily_volume", _single_days)
 
 
 # ---------------------------------------------------------------- session totals
-SESSION_SCHEMA = StructType([
-    StructField("session_uuid", StringType()), StructField("user_id", LongType()),
-    StructField("started_at", TimestampType()), StructField("last_event_at", TimestampType()),
-    StructField("n_events", LongType()), StructField("n_users", LongType()),
-])
+def _single_sessions(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+    """Every event as a session of its own, with the set of its users."""
+    return session_rows(events, as_of).select(
+        "session_uuid", "user_id", F.col("event_time").alias("started_at"), F.col("event_time").alias("last_event_at"),
+        F.lit(1).cast("long").alias("n_events"), F.array("user_id").alias("users"))
 
 
-def stream_session_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
-    """Keep session totals in the streaming state store and upsert changed sessions.
+def _merge_sessions(sessions: DataFrame) -> DataFrame:
+    """One row per session; the user of its earliest event owns it, the smallest one if several tie."""
+    return sessions.groupBy("session_uuid").agg(
+        F.min(F.struct("started_at", "user_id"))["user_id"].alias("user_id"), F.min("started_at").alias("started_at"),
+        F.max("last_event_at").alias("last_event_at"), F.sum("n_events").alias("n_events"),
+        F.array_distinct(F.flatten(F.collect_set("users"))).alias("users"))
 
-    The running aggregate per session (owner, first and last time, event count, user set)
-    lives in the state store, keyed by session; every micro-batch writes the sessions it
-    changed as their new version, and readers take each session's latest version.
-    """
-    sink = BatchSink(f"{out}/sessions")
-    totals = session_rows(event_stream(spark, landing, max_files_per_trigger), as_of).groupBy("session_uuid").agg(
-        F.min(F.struct("event_time", "user_id")).alias("_first"), F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("last_event_at"), F.count(F.lit(1)).alias("n_events"),
-        F.collect_set("user_id").alias("_users"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch.select("session_uuid", F.col("_first.user_id").alias("user_id"), "started_at",
-                                "last_event_at", "n_events", F.size("_users").cast("long").alias("n_users")),
-                   batch_id)
-        sink.commit(spark, batch_id)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+def stream_session_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
+    """Keep one row per session current: its owner, first and last time, events and users."""
+    _keep_current(spark, landing, f"{out}/sessions", checkpoint, max_files_per_trigger,
+                  lambda events: _single_sessions(events, as_of), _merge_sessions)
 
 
 def session_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    s = BatchSink(f"{out}/sessions").read(spark, SESSION_SCHEMA)
-    latest = s.groupBy("session_uuid").agg(F.max(F.struct("batch_id", *SESSION_SCHEMA.fieldNames())).alias("l"))
-    return latest.select("session_uuid", F.col("l.user_id").alias("user_id"), F.col("l.started_at").alias("started_at"),
-                         F.col("l.last_event_at").alias("last_event_at"), F.col("l.n_events").cast("int").alias("n_events"),
-                         F.col("l.n_users").cast("int").alias("n_users"))
+    return _current(spark, f"{out}/sessions", _single_sessions).select(
+        "session_uuid", "user_id", "started_at", "last_event_at", F.col("n_events").cast("int").alias("n_events"),
+        F.size("users").alias("n_users"))

@@ -37,21 +37,26 @@ class BatchSink:
                 return None
             raise
 
-    def committed_ids(self, spark: SparkSession) -> list[int]:
-        c = self.commits(spark)
-        return [] if c is None else sorted(r[0] for r in c.select("batch_id_value").collect())
-
-    def read(self, spark: SparkSession, schema: StructType, exclude: int | None = None) -> DataFrame:
-        """Rows of committed batches (optionally without batch ``exclude``), with ``batch_id``."""
-        ids = [i for i in self.committed_ids(spark) if i != exclude]
+    def last_commit(self, spark: SparkSession) -> int | None:
+        """The highest committed batch ID."""
+        commits = self.commits(spark)
+        return None if commits is None else commits.agg(F.max("batch_id_value")).first()[0]
+
+    def read(self, spark: SparkSession, schema: StructType, exclude: int | None = None,
+             after: int | None = None) -> DataFrame:
+        """Rows of committed batches, with ``batch_id``; without batch ``exclude`` and only those ``after`` one, if given."""
         full = StructType([*schema.fields, StructField("batch_id", LongType())])
-        if not ids:
+        commits = self.commits(spark)
+        if commits is None:
             return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(self.path).where(F.col("batch_id").isin(ids))
+        rows = spark.read.schema(full).parquet(self.path)
+        rows = rows if exclude is None else rows.where(F.col("batch_id") != exclude)
+        rows = rows if after is None else rows.where(F.col("batch_id") > after)
+        return rows.join(commits.select(F.col("batch_id_value").alias("batch_id")), "batch_id", "left_semi")
 
 
 def new_hashes(spark: SparkSession, rows: DataFrame, sink: BatchSink, schema: StructType, batch_id: int) -> DataFrame:
-    """Rows whose hash no committed batch holds; only the event dates present are read."""
+    """Rows whose hash no other committed batch holds; only the event dates present are read."""
     dated = rows.withColumn("event_date", utc_date("event_time"))
     dates = [r[0] for r in dated.select("event_date").distinct().collect()]
     stored = sink.read(spark, schema, exclude=batch_id).where(F.col("event_date").isin(dates)).select("event_hash")
