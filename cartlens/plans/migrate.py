@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,32 @@ def _together(tasks: dict) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
+def left_out(table: str, reason: str, rows: DataFrame) -> DataFrame:
+    """Rows that a constraint keeps out of ``table``, each as JSON with the reason."""
+    return rows.select(F.lit(table).alias("table_name"), F.lit(reason).alias("reason"),
+                       F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+
+
+def reconcile(events: DataFrame, accepted: DataFrame, fact: DataFrame, rejected: DataFrame) -> list[tuple[str, int]]:
+    """Count fact rows, other copies of accepted rows, and rejected rows; raises unless they add up to all events."""
+    copies = accepted.groupBy("event_hash").agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)))
+    outcomes = [("accepted", fact.count()), ("duplicate", copies.first()[0]), ("rejected", rejected.count())]
+    found, given = sum(n for _, n in outcomes), events.count()
+    if found != given:
+        raise RuntimeError(f"the backfill accounts for {found} of {given} event rows: {outcomes}")
+    return outcomes
+
+
 def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None,
                       as_of: datetime = AS_OF) -> DataFrame:
     """Write every warehouse table, check its constraints and reconcile the event rows.
 
     Rows that cannot enter a table without breaking a constraint (addresses or census rows
-    whose ZIP is not in the ZIP dimension, malformed e-mails, SKUs shared by products) are
-    left out of that table and counted in ``migration_left_out``. Independent tables are
-    built as concurrent jobs. Returns one row per outcome: accepted (fact rows), duplicate
-    (other accepted copies) and rejected.
+    whose ZIP is not in the ZIP dimension, SKUs shared by products) go to ``left_out_rows``
+    with their table and reason. Malformed e-mails are personal data and go to
+    ``user_pii_left_out``, a table of its own. ``migration_left_out`` counts both. Independent
+    tables are built as concurrent jobs. Returns one row per outcome: accepted (fact rows),
+    duplicate (other accepted copies) and rejected.
     """
     out = new_run_dir(spark, "migrate_warehouse", out_dir)
 
@@ -81,43 +99,46 @@ def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
                    "category_code", "left")
              .join(skus.join(shared, "sku", "left_anti"), "product_id", "left"))
     email = F.lower(F.trim(F.col("email")))
+    well_formed = F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False))
 
     second = _together({
         "ref_census_acs": lambda: _write(first["census_all"].join(zips, "zip5", "left_semi"), t("ref_census_acs")),
         "users": lambda: _write(user_df.drop("current_address_id"), t("_user_stage")),
-        "user_pii": lambda: _write(pii_df.withColumn("email", F.when(email.rlike(EMAIL_PATTERN), email)),
-                                   t("user_pii")),
+        "user_pii": lambda: _write(pii_df.withColumn("email", F.when(well_formed, email)), t("user_pii")),
+        "user_pii_left_out": lambda: _write(pii_df.where(F.col("email").isNotNull() & ~well_formed)
+                                            .select("user_id", "email"), t("user_pii_left_out")),
         "product": lambda: _write(keyed.select("product_id", "sku", "brand_id", "category_id", "is_unbranded",
                                                F.col("first_seen").alias("created_at")), t("product")),
         "fact_event": lambda: _write(warehouse.with_event_date(warehouse.number_facts(warehouse.fact_survivors(accepted))),
                                      t("fact_event"), partition_by="event_date"),
     })
     users = second["users"]
-    addresses = _write(first["addresses_all"].join(zips, "zip5", "left_semi")
-                       .join(users.select("user_id"), "user_id", "left_semi"), t("user_address"))
+    in_known_zip = first["addresses_all"].join(zips, "zip5", "left_semi")
+    addresses = _write(in_known_zip.join(users.select("user_id"), "user_id", "left_semi"), t("user_address"))
     current = addresses.where("is_current").select("user_id", F.col("address_id").alias("current_address_id"))
     _write(users.join(current, "user_id", "left"), t("user"))
 
     tables = {name: spark.read.parquet(t(name)) for name in TARGET_TABLES}
-    left_out = [
-        ("dim_zip", no_city.count()),
-        ("ref_census_acs", first["census_all"].count() - second["ref_census_acs"].count()),
-        ("user_address", first["addresses_all"].count() - addresses.count()),
-        ("user_pii.email", pii_df.where(F.col("email").isNotNull()).count()
-         - second["user_pii"].where(F.col("email").isNotNull()).count()),
+    apart = [
+        left_out("dim_zip", "no city", no_city),
+        left_out("ref_census_acs", "ZIP not in dim_zip", first["census_all"].join(zips, "zip5", "left_anti")),
+        left_out("user_address", "ZIP not in dim_zip", first["addresses_all"].join(zips, "zip5", "left_anti")),
+        left_out("user_address", "user not in user", in_known_zip.join(users.select("user_id"), "user_id", "left_anti")),
+        left_out("product.sku", "SKU of several products",
+                 skus.join(shared, "sku", "left_semi").join(product.select("product_id"), "product_id", "left_semi")),
     ]
+    rows_apart = _write(reduce(DataFrame.unionByName, apart), t("left_out_rows"))
+    emails_apart = second["user_pii_left_out"].select(
+        F.lit("user_pii.email").alias("table_name"), F.lit("malformed").alias("reason"))
+    n_left_out = rows_apart.select("table_name", "reason").unionByName(emails_apart).groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_left_out"))
     stamp = datetime.now(timezone.utc)
     edges = lineage.lineage_edges(lineage.migration_map(spark)).withColumn("captured_at", F.lit(stamp))
-    _together({
+    last = _together({
         "constraint_report": lambda: target_checks.check_written(tables, as_of).write.mode("overwrite")
         .parquet(t("constraint_report")),
-        "migration_left_out": lambda: spark.createDataFrame(left_out, "table_name string, n_left_out bigint")
-        .write.mode("overwrite").parquet(t("migration_left_out")),
+        "migration_left_out": lambda: n_left_out.write.mode("overwrite").parquet(t("migration_left_out")),
         "data_lineage": lambda: edges.write.mode("append").parquet(t("data_lineage")),
+        "outcomes": lambda: reconcile(events, accepted, tables["fact_event"], first["event_quarantine"]),
     })
-
-    n_fact = tables["fact_event"].count()
-    n_rejected = first["event_quarantine"].count()
-    n_accepted = events.count() - n_rejected
-    rows = [("accepted", n_fact), ("duplicate", n_accepted - n_fact), ("rejected", n_rejected)]
-    return spark.createDataFrame(rows, "outcome string, n_rows bigint")
+    return spark.createDataFrame(last["outcomes"], "outcome string, n_rows bigint")
