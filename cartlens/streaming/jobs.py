@@ -10,6 +10,7 @@ has a watermark: rows count however late they arrive.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,36 +154,59 @@ def ingest_fact(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- tables kept current
-def _keep_current(spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int,
-                  summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Summarise every micro-batch and, at the end of the run, merge the new summaries into the stored table.
-
-    ``merge`` brings any summaries of the same keys together, in any order and grouping. So no row is
-    too late, however old it is, and no state is kept between batches. The table is written once a
-    run as a new version; earlier versions stay for those who still read them.
+@dataclass
+class RunningTable:
+    """A stored table that follows a stream, made of summaries that add up.
+
+    ``summarise`` turns every event into a row of the table, and ``merge`` brings together rows of the
+    same keys, in any order and grouping. So no event is too late, however old it is, and no state is
+    kept between batches. Every micro-batch stores its merged rows; at the end of a run they are merged
+    into a new version of the table. Earlier versions stay for those who still read them.
     """
-    batches, versions = BatchSink(f"{table}/batches"), BatchSink(f"{table}/versions")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batches.write(merge(summarise(batch)), batch_id)
-        batches.commit(spark, batch_id)
+    path: str
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    def __post_init__(self) -> None:
+        self.batches, self.versions = BatchSink(f"{self.path}/batches"), BatchSink(f"{self.path}/versions")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table with all committed batches, also while the stream runs."""
+        schema = self.summarise(spark.createDataFrame([], ECOMMERCE_EVENTS)).schema
+        merged = self.versions.last_commit(spark)
+        stored = self.versions.read(spark, schema, after=None if merged is None else merged - 1)
+        return self.merge(stored.unionByName(self.batches.read(spark, schema, after=merged)).drop("batch_id"))
+
+    def follow(self, spark: SparkSession, landing: str, checkpoint: str, max_files_per_trigger: int) -> None:
+        """Add all files that landed since the last run."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.batches.write(self.merge(self.summarise(batch)), batch_id)
+            self.batches.commit(spark, batch_id)
+
+        _run(event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
+        last = self.batches.last_commit(spark)
+        if last != self.versions.last_commit(spark):
+            self.versions.write(self.read(spark), last)
+            self.versions.commit(spark, last)
 
-    _run(event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
-    last, merged = batches.last_commit(spark), versions.last_commit(spark)
-    if last is not None and last != merged:
-        schema = summarise(spark.createDataFrame([], ECOMMERCE_EVENTS)).schema
-        new = batches.read(spark, schema, after=merged)
-        stored = versions.read(spark, schema, after=None if merged is None else merged - 1)
-        versions.write(merge(stored.unionByName(new).drop("batch_id")), last)
-        versions.commit(spark, last)
 
+# ---------------------------------------------------------------- event types
+def _event_types(out: str) -> RunningTable:
+    return RunningTable(
+        f"{out}/event_types",
+        lambda events: events.where("event_type is not null").select("event_type", F.lit(1).cast("long").alias("n")),
+        lambda counts: counts.groupBy("event_type").agg(F.sum("n").alias("n")))
 
-def _current(spark: SparkSession, table: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The latest version of a table that :func:`_keep_current` stores."""
-    versions = BatchSink(f"{table}/versions")
-    last = versions.last_commit(spark)
-    schema = summarise(spark.createDataFrame([], ECOMMERCE_EVENTS)).schema
-    return versions.read(spark, schema, after=None if last is None else last - 1).drop("batch_id")
+
+def stream_event_type_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                             max_files_per_trigger: int = 1) -> None:
+    """Keep the frequency of each event type current, events without a valid time included."""
+    _event_types(out).follow(spark, landing, checkpoint, max_files_per_trigger)
+
+
+def event_type_counts_result(spark: SparkSession, out: str) -> DataFrame:
+    return _event_types(out).read(spark)
 
 
 # ---------------------------------------------------------------- bursts of repeated events
@@ -197,33 +221,39 @@ def _single_events(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
         F.col("event_time").alias("burst_end"), F.lit(1).cast("long").alias("n_events"))
 
 
+def _bursts(out: str, as_of: datetime = AS_OF) -> RunningTable:
+    return RunningTable(f"{out}/bursts", lambda events: _single_events(events, as_of),
+                        lambda bursts: merge_bursts(bursts, BURST_KEYS))
+
+
 def stream_debounce(spark: SparkSession, landing: str, out: str, checkpoint: str,
                     max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
     """Keep the bursts per (user, product, type) and UTC day current."""
-    _keep_current(spark, landing, f"{out}/bursts", checkpoint, max_files_per_trigger,
-                  lambda events: _single_events(events, as_of), lambda bursts: merge_bursts(bursts, BURST_KEYS))
+    _bursts(out, as_of).follow(spark, landing, checkpoint, max_files_per_trigger)
 
 
 def debounce_result(spark: SparkSession, out: str) -> DataFrame:
     """All bursts, those that go on past midnight in one piece."""
-    return join_days(_current(spark, f"{out}/bursts", _single_events), BURST_KEYS)
+    return join_days(_bursts(out).read(spark), BURST_KEYS)
 
 
 # ---------------------------------------------------------------- daily volume
-def _single_days(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
-    return events.where(in_time(as_of)).select(utc_date("event_time").alias("day"), F.lit(1).cast("long").alias("n_events"))
+def _days(out: str, as_of: datetime = AS_OF) -> RunningTable:
+    return RunningTable(
+        f"{out}/daily_volume",
+        lambda events: events.where(in_time(as_of)).select(
+            utc_date("event_time").alias("day"), F.lit(1).cast("long").alias("n_events")),
+        lambda days: days.groupBy("day").agg(F.sum("n_events").alias("n_events")))
 
 
 def stream_daily_volume(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
     """Keep the number of events per UTC day current."""
-    _keep_current(spark, landing, f"{out}/daily_volume", checkpoint, max_files_per_trigger,
-                  lambda events: _single_days(events, as_of),
-                  lambda days: days.groupBy("day").agg(F.sum("n_events").alias("n_events")))
+    _days(out, as_of).follow(spark, landing, checkpoint, max_files_per_trigger)
 
 
 def daily_volume_result(spark: SparkSession, out: str) -> DataFrame:
-    return _current(spark, f"{out}/daily_volume", _single_days)
+    return _days(out).read(spark)
 
 
 # ---------------------------------------------------------------- session totals
@@ -242,14 +272,17 @@ def _merge_sessions(sessions: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("users"))).alias("users"))
 
 
+def _sessions(out: str, as_of: datetime = AS_OF) -> RunningTable:
+    return RunningTable(f"{out}/sessions", lambda events: _single_sessions(events, as_of), _merge_sessions)
+
+
 def stream_session_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           max_files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
     """Keep one row per session current: its owner, first and last time, events and users."""
-    _keep_current(spark, landing, f"{out}/sessions", checkpoint, max_files_per_trigger,
-                  lambda events: _single_sessions(events, as_of), _merge_sessions)
+    _sessions(out, as_of).follow(spark, landing, checkpoint, max_files_per_trigger)
 
 
 def session_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    return _current(spark, f"{out}/sessions", _single_sessions).select(
+    return _sessions(out).read(spark).select(
         "session_uuid", "user_id", "started_at", "last_event_at", F.col("n_events").cast("int").alias("n_events"),
         F.size("users").alias("n_users"))

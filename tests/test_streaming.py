@@ -45,6 +45,14 @@ def test_daily_volume_counts_rows_of_any_age(spark, landed, tmp_path):
     assert {r.day: r.n_events for r in jobs.daily_volume_result(spark, out).collect()} == want
 
 
+def test_event_types_count_all_rows_and_are_readable_between_versions(spark, landed, tmp_path):
+    rows, out = _replay(spark, landed, tmp_path, jobs.stream_event_type_counts)
+    assert [tuple(r) for r in jobs.event_type_counts_result(spark, out).collect()] == [("view", rows.count())]
+    jobs._event_types(out).batches.write(spark.createDataFrame([("cart", 2), ("view", 1)], "event_type string, n long"), 99)
+    jobs._event_types(out).batches.commit(spark, 99)
+    assert {tuple(r) for r in jobs.event_type_counts_result(spark, out).collect()} == {("view", rows.count() + 1), ("cart", 2)}
+
+
 def test_session_totals_are_stored_merged(spark, landed, tmp_path):
     rows, out = _replay(spark, landed, tmp_path, jobs.stream_session_totals)
     got = jobs.session_totals_result(spark, out)
