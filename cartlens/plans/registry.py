@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlens.plans import analysis, cleanse, governance, jobs, landing, migrate, quality, sampling, warehouse
+from cartlens.plans import analysis, cleanse, governance, jobs, landing, migrate, quality, recommendations, sampling, warehouse
 
 _MODULES = {
     analysis: [
@@ -39,6 +39,7 @@ _MODULES = {
     landing: ["land_event_log", "land_user_overlay", "export_events_text"],
     jobs: ["eda_metrics_document", "acquire_events_with_overlay", "run_rule_catalog", "lineage_edges"],
     migrate: ["migrate_warehouse"],
+    recommendations: ["recommended_price_exposure", "ranked_above_clicks", "build_zip_profile"],
 }
 
 JOBS = {name: getattr(module, name) for module, names in _MODULES.items() for name in names}
