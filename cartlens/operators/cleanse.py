@@ -99,7 +99,27 @@ def product_master(catalogue: DataFrame) -> DataFrame:
     return latest_by(catalogue, ["product_id"], ["listed_at", "base_price", "sku"])
 
 
-def apply_product_master(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def brand_overrides(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Products with events that lack their brand or name another one, with the brand to use and how many events it mends.
+
+    The brand is that of the latest listing with one, else the one seen most often in events.
+    """
+    listed = catalogue.where("brand is not null").groupBy("product_id").agg(
+        F.max(F.struct("listed_at", "brand"))["brand"].alias("_listed"))
+    seen = events.where("product_id is not null").groupBy("product_id", F.col("brand").alias("_brand")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    usual = seen.groupBy("product_id").agg(
+        F.min(F.when(F.col("_brand").isNotNull(), F.struct(-F.col("_n"), "_brand")))["_brand"].alias("_usual"))
+    chosen = usual.join(listed, "product_id", "left").select(
+        "product_id", F.coalesce("_listed", "_usual").alias("brand"), F.col("_listed").isNotNull().alias("from_catalogue"))
+    return seen.join(chosen.where("brand is not null"), "product_id").groupBy("product_id", "brand", "from_catalogue").agg(
+        F.sum(F.when(F.col("_brand").isNull(), F.col("_n")).otherwise(0)).alias("n_filled"),
+        F.sum(F.when(F.col("_brand") != F.col("brand"), F.col("_n")).otherwise(0)).alias("n_corrected"),
+    ).where("n_filled + n_corrected > 0")
+
+
+def apply_product_master(events: DataFrame, catalogue: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Events with brand and category of the product master; ``overrides(product_id, brand)`` win over the master's brand."""
     master = (product_master(catalogue).select(
         "product_id", F.col("brand").alias("_m_brand"), F.col("category_code").alias("_m_code"),
         F.col("category_id").alias("_m_cat"), F.lit(True).alias("in_master")))
@@ -115,7 +135,11 @@ def apply_product_master(events: DataFrame, catalogue: DataFrame) -> DataFrame:
             cols.append(F.when(hit, F.col("_m_cat")).otherwise(F.col("category_id")).alias(c))
         else:
             cols.append(F.col(c))
-    return j.select(*cols, hit.alias("in_master"))
+    out = j.select(*cols, hit.alias("in_master"))
+    if overrides is None:
+        return out
+    own = overrides.select("product_id", F.col("brand").alias("_o_brand"))
+    return out.join(own, "product_id", "left").withColumn("brand", F.coalesce("_o_brand", "brand")).select(*out.columns)
 
 
 def check_against_lists(events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ _MODULES = {
     ],
     warehouse: [
         "build_fact_event", "build_dim_category", "build_dim_brand", "build_product", "address_history",
+        "build_brand_overrides",
         "build_user", "build_dim_zip", "build_dim_session", "price_history", "flatten_census_feed",
         "flatten_complaint_feed", "flatten_zip_county_feed", "event_with_demographics", "price_as_of_event",
         "attribute_model_version", "weekly_disparate_impact", "fairness_gate", "recommendation_features",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import attribution, fairness, warehouse
-from cartlens.operators.cleanse import quarantine
+from cartlens.operators.cleanse import brand_overrides, quarantine
 from cartlens.sources import feeds
 from cartlens.sources.tables import read_events, read_table, read_user_location
 from cartlens.workspace import new_run_dir
@@ -70,6 +70,13 @@ def build_product(spark: SparkSession, root: str, out_dir: str | None = None) ->
                           F.col("created_at").alias("first_seen"))
 
 
+def build_brand_overrides(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of brands that fill or correct those of events."""
+    path = f"{new_run_dir(spark, 'build_brand_overrides', out_dir)}/brand_overrides"
+    brand_overrides(read_events(spark, root), _catalogue(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def address_history(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.address_history(read_table(spark, root, "address_observations"))
 

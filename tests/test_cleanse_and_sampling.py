@@ -98,3 +98,14 @@ def test_identical_rows_are_sampled_as_separate_rows(spark):
     ev = events(spark, [event()] * 20 + [event(t=5)])
     assert sampling.sample_rows(ev, 7, seed=1).count() == 7
     assert sampling.sample_rows(ev, 25, seed=1).count() == 21
+
+
+def test_brand_overrides_win_over_the_master(spark):
+    log = events(spark, [event(product=1, brand=None), event(product=1, brand="y"), event(product=2, brand="b"),
+                         event(product=2, brand="a"), event(product=2, brand=None), event(product=3, brand=None)])
+    listed = spark.createDataFrame([(1, "s", 1, "a.b", "x", 1.0, at(0)), (1, "s", 1, "a.b", None, 1.0, at(9)),
+                                    (2, "t", 1, "a.b", None, 1.0, at(0))], PRODUCT_CATALOGUE)
+    overrides = cleanse.brand_overrides(log, listed)
+    assert sorted(tuple(r) for r in overrides.collect()) == [(1, "x", True, 1, 1), (2, "a", False, 1, 1)]
+    mended = cleanse.apply_product_master(log, listed, overrides)
+    assert sorted((r.product_id, r.brand) for r in mended.collect()) == [(1, "x")] * 2 + [(2, "a")] * 3 + [(3, None)]
