@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.sharedfiles import opened
 from cartlens.llm.textbuffers import SPACED, mix, slices, words
 
-ORDER = 2
+ORDER = 3
 # Word hashes have 48 bits, so that they travel in 6 bytes.
 _WORD_BYTES = 6
 _BEGIN, _END = 1, 2
@@ -69,10 +69,16 @@ def summed(columns: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.nda
     return keys[starts], [column[first] for column in columns], [np.add.reduceat(n[order], starts) for n in numbers]
 
 
+def _places(distinct: int) -> type:
+    """The shortest type that numbers so many different entries."""
+    return np.uint16 if distinct <= 1 << 16 else np.uint32
+
+
 def _row(kind: str, part: int, columns: list[np.ndarray], numbers: list[np.ndarray]) -> pa.RecordBatch:
-    short = b"".join(np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes()
-                     for column in columns)
-    return _named(kind, part, short, np.concatenate(numbers).astype("<u8").tobytes())
+    """Each different word once, then the sequences as places in that list, then their numbers."""
+    different, at = np.unique(np.concatenate(columns), return_inverse=True)
+    short = np.ascontiguousarray(different, "<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes()
+    return _named(kind, part, short, at.astype(_places(len(different))).tobytes() + np.concatenate(numbers).astype("<u8").tobytes())
 
 
 def _named(kind: str, part: int, data: bytes, numbers: bytes = b"") -> pa.RecordBatch:
@@ -114,11 +120,13 @@ def _gathered(table: pa.Table, places: int, width: int) -> tuple[np.ndarray, lis
     """The rows of one hash range, of ``places`` words and ``width`` numbers per sequence, summed."""
     columns, numbers = [], []
     for short, counts in zip(table["words"], table["numbers"]):
-        packed = np.frombuffer(short.as_py(), np.uint8).reshape(places, -1, _WORD_BYTES)
-        wide = np.zeros((*packed.shape[:2], 8), np.uint8)
-        wide[:, :, :_WORD_BYTES] = packed
-        columns.append(wide.view("<u8")[:, :, 0])
-        numbers.append(np.frombuffer(counts.as_py(), np.int64).reshape(width, -1))
+        packed, data = np.frombuffer(short.as_py(), np.uint8).reshape(-1, _WORD_BYTES), counts.as_py()
+        wide = np.zeros((len(packed), 8), np.uint8)
+        wide[:, :_WORD_BYTES] = packed
+        kind = np.dtype(_places(len(packed)))
+        size = len(data) // (places * kind.itemsize + 8 * width)
+        columns.append(wide.view("<u8")[:, 0][np.frombuffer(data, kind, places * size).reshape(places, size)])
+        numbers.append(np.frombuffer(data[places * size * kind.itemsize:], np.int64).reshape(width, size))
     return summed(list(np.concatenate(columns, axis=1)), list(np.concatenate(numbers, axis=1)))
 
 
@@ -136,13 +144,16 @@ def _merge(group: tuple, table: pa.Table, folder: str, parts: int) -> pa.Table:
     keys, columns, numbers = _gathered(table, places, 4 if name == "contexts" else 1)
     file = f"{kind}-{part}-{uuid.uuid4().hex}"
     files, root = opened(folder)
+    # Few combinations of numbers are different, so each is written once and entries name its place.
+    _, first, at = np.unique(key([column.astype(np.uint64) for column in numbers]), return_index=True, return_inverse=True)
     with files.open_output_stream(f"{root}/{file}", compression=None) as out:
         out.write(keys.tobytes())
+        out.write(at.astype(_places(len(first))).tobytes())
         for column in numbers:
-            out.write(column.astype(np.float32).tobytes())
+            out.write(column[first].astype(np.float32).tobytes())
     counts = numbers[0]
     sums = [int(counts.sum()), *[int((counts == n).sum()) for n in range(1, 5)], int((counts > 2).sum())]
-    rows = [_named("file", part, json.dumps([kind, part, file, len(keys), sums]).encode())]
+    rows = [_named("file", part, json.dumps([kind, part, file, len(keys), len(first), sums]).encode())]
     if name == "grams" and places > 1:
         classes = [counts, counts == 1, counts == 2, counts > 2]
         rows += _parted(f"contexts-{places}", parts, columns[:-1], [np.asarray(n, np.int64) for n in classes])
@@ -152,14 +163,14 @@ def _merge(group: tuple, table: pa.Table, folder: str, parts: int) -> pa.Table:
 
 @dataclass
 class Table:
-    """One table of the model: for each hash range its file and number of entries."""
+    """One table of the model: for each hash range its file and the numbers of entries and of different numbers."""
 
-    files: dict[int, tuple[str, int]] = field(default_factory=dict)
+    files: dict[int, tuple[str, int, int]] = field(default_factory=dict)
     sums: np.ndarray = field(default_factory=lambda: np.zeros(6, np.int64))
 
     def size(self) -> int:
         """The number of different sequences."""
-        return sum(size for _, size in self.files.values())
+        return sum(size for _, size, _ in self.files.values())
 
 
 @dataclass
@@ -172,12 +183,12 @@ class Model:
     tables: dict[str, Table]
 
     def __post_init__(self):
-        self._mapped: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self._mapped: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "_mapped"} | {"_mapped": {}}
 
-    def _arrays(self, name: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def _arrays(self, name: str, size: int, different: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if name not in self._mapped:
             files, root = opened(self.folder)
             if isinstance(files, fs.LocalFileSystem):
@@ -189,7 +200,10 @@ class Model:
                         copy.write(chunk)
                     copy.flush()
                     data = np.memmap(copy, np.uint8, "r")
-            self._mapped[name] = data[:8 * size].view(np.uint64), data[8 * size:].view(np.float32).reshape(-1, size)
+            kind = np.dtype(_places(different))
+            end = (8 + kind.itemsize) * size
+            self._mapped[name] = (data[:8 * size].view(np.uint64), data[8 * size:end].view(kind),
+                                  data[end:].view(np.float32).reshape(-1, different))
         return self._mapped[name]
 
     def find(self, table: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
@@ -199,10 +213,10 @@ class Model:
         edges = np.searchsorted(asked, np.arange(self.parts, dtype=np.uint64) * np.uint64(2**64 // self.parts))
         for part, (a, b) in enumerate(zip(edges, [*edges[1:], len(asked)])):
             if b > a and part in self.tables[table].files:
-                known, numbers = self._arrays(*self.tables[table].files[part])
+                known, places, numbers = self._arrays(*self.tables[table].files[part])
                 at = np.minimum(np.searchsorted(known, asked[a:b]), len(known) - 1)
                 hit = known[at] == asked[a:b]
-                out[:, a:b][:, hit] = numbers[:, at[hit]]
+                out[:, a:b][:, hit] = numbers[:, places[at[hit]]]
         return out[:, back]
 
     def discounts(self, level: int) -> np.ndarray:
@@ -250,8 +264,8 @@ def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
     tables = {name: Table() for name in ("words", *[f"grams-{n}" for n in range(1, order + 1)],
                                          *[f"contexts-{n}" for n in range(2, order + 1)])}
     for row in rows.toLocalIterator():
-        kind, part, name, size, sums = json.loads(bytes(row.words))
-        tables[kind].files[part] = (name, size)
+        kind, part, name, size, different, sums = json.loads(bytes(row.words))
+        tables[kind].files[part] = (name, size, different)
         tables[kind].sums = tables[kind].sums + np.array(sums)
     return Model(folder, order, parts, tables)
 

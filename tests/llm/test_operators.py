@@ -167,6 +167,15 @@ def test_language_model_sums_to_one_and_beats_single_words(spark, folder):
     assert [row.s.n_tokens for row in rows] == [len((row.text or "").encode().split()) + 1 for row in rows]
 
 
+def test_language_model_looks_two_words_back(spark, folder):
+    # Which word follows "then" depends on the word before it.
+    docs = spark.createDataFrame([("red then stop",), ("green then go",)] * 20, "text string")
+    model = ngrams.train(docs, folder)
+    right, wrong = (row.s.score for row in spark.createDataFrame([("red then stop",), ("red then go",)], "text string").coalesce(1)
+                    .select(ngrams.score(spark, F.col("text"), model).alias("s")).collect())
+    assert right > wrong + 0.5
+
+
 def test_language_parts_of_a_mixed_text(spark):
     english, russian = "the thing that they think with this other", "это слово они говорят потом когда было"
     docs = spark.createDataFrame([(i, text, lang) for i, (text, lang) in enumerate(
