@@ -234,6 +234,20 @@ def test_vector_links_equal_all_pairs(spark, folder, node):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
 
 
+def test_vector_links_of_a_group_larger_than_a_node(spark, folder):
+    # One group of near copies, and a few others of the same label.
+    rng = np.random.default_rng(4)
+    near = rng.normal(size=16) + rng.normal(size=(400, 16)) * 0.2
+    vectors = np.concatenate([near, rng.normal(size=(60, 16)), near[:5]]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = {row.vec_id: row for row in vectorlinks.near_duplicates(
+        spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int"),
+        folder, trees=3, leaf=20, node=60).collect()}
+    assert [found[i].n_links for i in range(len(links))] == links.tolist()
+    assert len({found[i].component_id for i in np.flatnonzero(links > 20)}) == 1
+
+
 def test_layouts_become_the_same_turns():
     want = [("user", "hi"), ("assistant", "yes")]
     for record in ({"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yes"}]},
