@@ -18,6 +18,11 @@ from cartlens.workspace import new_run_dir
 _PLACE = "_place_in_table"
 
 
+def _placed(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with a number for each row, written once: numbered again, rows could get others."""
+    return stored(docs.withColumn(_PLACE, F.monotonically_increasing_id()), f"{folder}/placed")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go."""
     model = languages.fit(docs)
@@ -32,14 +37,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group whose 3-word-shingle fingerprints link at 3 bits or fewer."""
-    placed = docs.withColumn(_PLACE, F.monotonically_increasing_id())
-    groups = simhash.near_duplicates(placed, new_run_dir(spark, "simhash"), _PLACE, shingle_words=3, max_distance=3)
+    folder = new_run_dir(spark, "simhash")
+    placed = _placed(docs, folder)
+    groups = simhash.near_duplicates(placed, folder, _PLACE, shingle_words=3, max_distance=3)
     return placed.join(groups.where(F.col(_PLACE) == F.col("component_id")).select(_PLACE), _PLACE, "left_semi").drop(_PLACE)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents of which less than a twentieth lies in 13-word passages of benchmark items."""
-    placed = docs.withColumn(_PLACE, F.monotonically_increasing_id())
+    placed = _placed(docs, new_run_dir(spark, "placed"))
     index = phrase_index.stored_index(placed, new_run_dir(spark, "phrases"), _PLACE)
     found = phrase_index.contamination(index, spark.read.parquet(f"{root}/benchmark.parquet")).where("contaminated")
     return placed.join(found.select(F.col("doc_id").alias(_PLACE)), _PLACE, "left_anti").drop(_PLACE)

@@ -13,6 +13,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartlens.llm import chat, languages, ngrams, packing, phrase_index, simhash, tokencounts, toxicity, vectorlinks, warc
 from cartlens.workspace import new_run_dir
 
@@ -176,6 +177,25 @@ def test_language_model_looks_two_words_back(spark, folder):
     assert right > wrong + 0.5
 
 
+def test_stages_keep_the_same_rows_when_files_are_split_anew(spark, folder):
+    texts = [text for text in _texts(8, 11) for _ in range(2)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(8, "doc_id").write.parquet(f"{folder}/docs")
+    spark.createDataFrame([(0, texts[6])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    sizes = {"spark.sql.files.maxPartitionBytes": "1", "spark.sql.files.openCostInBytes": "1"}
+    old = {name: spark.conf.get(name) for name in [*sizes, "spark.sql.files.minPartitionNum"] if spark.conf.get(name, None)}
+    for stage, want in ((corpus_pipeline.one_of_each_group, 8), (corpus_pipeline.without_benchmarks, 14)):
+        try:
+            spark.conf.set("spark.sql.files.minPartitionNum", "1")
+            kept = stage(spark, spark.read.parquet(f"{folder}/docs"), folder)
+            for name, value in sizes.items():
+                spark.conf.set(name, value)
+            found = [row.text for row in kept.collect()]
+        finally:
+            for name in [*sizes, "spark.sql.files.minPartitionNum"]:
+                spark.conf.set(name, old[name]) if name in old else spark.conf.unset(name)
+        assert len(found) == want and len(set(found)) == (8 if want == 8 else 7)
+
+
 def test_language_parts_of_a_mixed_text(spark):
     english, russian = "the thing that they think with this other", "это слово они говорят потом когда было"
     docs = spark.createDataFrame([(i, text, lang) for i, (text, lang) in enumerate(
