@@ -123,8 +123,9 @@ class Model:
 def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word on the best path through each text; a change of language costs ``penalty``.
 
-    A text keeps one language throughout if no run of its words gains the penalty in another one; the
-    search goes word by word, through all remaining texts at once, only where such a run exists.
+    A text keeps one language throughout if no run of its words gains half the penalty in another one: two runs that
+    fill the text share one change. The search goes word by word, through all remaining texts at once, only where such
+    a run exists.
     """
     labels = np.zeros(len(scores), np.int64)
     filled = np.flatnonzero(np.diff(first))
@@ -138,7 +139,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     drop = 2 * np.abs(gain).max() + 1
     text = np.repeat(np.arange(len(filled)), sizes)[:, None] * drop
     low = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gain[:-1]]) - text, axis=0) + text
-    mixed = np.flatnonzero(np.maximum.reduceat((gain - low).max(axis=1), first[filled]) > penalty)
+    mixed = np.flatnonzero(np.maximum.reduceat((gain - low).max(axis=1), first[filled]) > penalty / 2)
     order = mixed[np.argsort(-sizes[mixed], kind="stable")]
     begin, left = first[filled][order], sizes[order]
     if not len(order):

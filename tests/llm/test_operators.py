@@ -221,6 +221,8 @@ def test_best_path_equals_plain_viterbi():
         path = labels[a:b]
         total = scores[a:b][np.arange(b - a), path].sum() - 2.0 * (np.diff(path) != 0).sum()
         assert b == a or total == pytest.approx(best.max())
+    halves = np.array([[10.0, -11, 0], [-11, 10, 0]])
+    assert languages.best_path(halves, np.array([0, 2]), 12.0).tolist() == [0, 1]
 
 
 def test_toxicity_tolerates_gaps_and_leaves_clean_texts(spark):
