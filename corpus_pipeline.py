@@ -24,8 +24,10 @@ def _placed(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
+    """Keep documents whose language can be told; those without any letter go, and only those if no language is known."""
     model = languages.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     return docs.where(languages.language(spark, F.col("text"), model)["lang"] != languages.UNKNOWN)
 
 

@@ -225,6 +225,12 @@ def test_best_path_equals_plain_viterbi():
     assert languages.best_path(halves, np.array([0, 2]), 12.0).tolist() == [0, 1]
 
 
+def test_lettered_texts_stay_without_language_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 - 3!", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_toxicity_tolerates_gaps_and_leaves_clean_texts(spark):
     # Made-up insults in made-up prose.
     insult = ["grobnik", "zwefflo", "pludderk"]
