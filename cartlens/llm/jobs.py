@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import languages, ngrams, packing, phrase_index, simhash, tokencounts, toxicity, vectorlinks, warc
+from cartlens.llm import (
+    alignment, languages, ngrams, packing, phrase_index, secretscan, simhash, tokencounts, toxicity, vectorlinks, warc, whitening,
+)
 from cartlens.workspace import new_run_dir
 
 
@@ -98,3 +100,26 @@ def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", _held_out(7, 2).alias("held_out"), ngrams.score(spark, F.col("text"), model).alias("s")).select(
         "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(int(model.tables["words"].sums[0])).cast("long").alias("train_tokens"),
         F.col("s.base").alias("base_score"), "s.score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings onto the 32 leading axes of their covariance; one row per vector and axis."""
+    return whitening.whiten(_read(spark, root, "embeddings"), new_run_dir(spark, "whitening"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the byte-level and SentencePiece tokens of each document and count how usual their links are."""
+    found = alignment.align(_read(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir),
+                            _vocabulary("piece_bpe_32k.model", tokenizer_dir), new_run_dir(spark, "alignment"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """List the places of credentials and random-looking strings in each document."""
+    docs = _read(spark, root, "documents")
+    found = secretscan.scan(docs, secretscan.fit(secretscan.labelled_strings(docs)))
+    count = lambda kind: F.size(secretscan.of_kinds("secrets", kind)).cast("long").alias(f"n_{kind}")
+    known = secretscan.of_kinds("secrets", "assign", "access", "hex")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secretscan.described(known), 256).alias("base_sha256"), secretscan.described(F.col("secrets")).alias("spans"))
