@@ -9,6 +9,7 @@ tasks and joined as a tree.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -49,18 +50,21 @@ class PieceEncoder(dict):
         self.pieces = {i: bytes([int(name[3:5], 16)]) if self._model.is_byte(i) else name.replace(SPACE, " ").encode()
                        for i, name in enumerate(names)}
 
-    def __missing__(self, part: str) -> bytes | None:
-        # A space at the end of a text is a token of its own only after something else.
-        ids = self._model.encode(part[1:]) if part != " " else self._model.encode("a ")[len(self._model.encode("a")):]
-        same = SPACE not in part and b"".join(map(self.pieces.__getitem__, ids)) == part.encode()
-        self[part] = np.array(ids, np.int32).tobytes() if same else None
-        return self[part]
+    def _learn(self, parts: list[str]) -> None:
+        for part, ids in zip(parts, self._model.encode([part[1:] for part in parts], num_threads=1)):
+            if part == " ":
+                # At the end of a text; alone it would be no token.
+                ids = self._model.encode("a ")[len(self._model.encode("a")):]
+            same = SPACE not in part and b"".join(map(self.pieces.__getitem__, ids)) == part.encode()
+            self[part] = array("i", ids).tobytes() if same else None
 
     def ids(self, text: str) -> np.ndarray | None:
         """The IDs of a text, which the model puts a space before; None if they don't give back its bytes."""
         if len(self) > _REMEMBERED:
             self.clear()
-        found = [self[part] for part in _PARTS.findall(" " + text)]
+        parts = _PARTS.findall(" " + text)
+        self._learn([part for part in set(parts) if part not in self])
+        found = list(map(self.__getitem__, parts))
         return None if None in found else np.frombuffer(b"".join(found), np.int32)
 
 
@@ -154,7 +158,9 @@ class Fragment:
 
     @staticmethod
     def of(tokens: Tokens, low: int, high: float) -> Fragment:
-        """The fragment of the tokens that end after ``low`` and not after ``high``."""
+        """The fragment of the tokens that end after ``low`` and not after ``high``, which is infinite for whole texts."""
+        if not low and high == np.inf:
+            return Fragment(tokens.between(0, 0), tokens.groups(), tokens.between(0, 0))
         inside = tokens.between(low, high)
         common = np.intersect1d(inside.a_ends, inside.b_ends, assume_unique=True)
         none = inside.between(0, 0)
@@ -259,39 +265,44 @@ def _join(table: pa.Table) -> pa.Table:
 
 
 def align(docs: DataFrame, byte_file: bytes, piece_model: bytes, folder: str, id_column: str = "doc_id", part: int = PART) -> DataFrame:
-    """Groups and links of each ``docs(id_column, text)`` under a byte-level BPE file and a SentencePiece model.
+    """Token groups of each ``docs(id_column, text)`` under a byte-level BPE file and a SentencePiece model, stored in ``folder``.
 
-    One row per document: ``groups`` as ``a1,a2|b1;a3|b2,b3``, the numbers of tokens and groups, the number of links
-    (pairs of tokens that share bytes), ``n_best`` of them whose ID pair is the commonest of its SentencePiece ID in
-    all documents, and ``count_sum``, the sum over links of how often their pair is linked. Null and empty texts, and
-    those that the tokens don't give back exactly, have none. Null and repeated IDs are rows of their own.
+    One row per document: its ID, its ``place`` in the table, ``groups`` as ``a1,a2|b1;a3|b2,b3``, the numbers of tokens
+    and groups, and ``pairs`` with ``counts``: how many links join each byte-level ID (upper 32 bits) to each
+    SentencePiece ID, a link being two tokens that share bytes. Null and empty texts, and those that the tokens don't
+    give back exactly, have none. Null and repeated IDs are rows of their own.
     """
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, {_FRAGMENT}"
+    schema = f"id {docs.schema[id_column].dataType.simpleString()}, {_FRAGMENT}"
     given = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.length("text") > part
     short = given.where(~is_long).select("id", "place", F.lit(0).alias("part"), "text", F.lit(0).cast("long").alias("base"),
                                          F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
-    encode = lambda batches: _encode(batches, *shared.value)
     shared = docs.sparkSession.sparkContext.broadcast((byte_file, piece_model))
+    encode = lambda batches: _encode(batches, *shared.value)
     parts = given.where(is_long).withColumn("place", -1 - F.col("place")).mapInArrow(
-        lambda batches: _pieces(batches, part), f"id {kind}, place long, part int, text string, base long, low long, high long").repartition("place", "part")
-    long = stored(parts.mapInArrow(encode, schema), f"{folder}/parts-0", compression="zstd")
+        lambda batches: _pieces(batches, part),
+        f"id {docs.schema[id_column].dataType.simpleString()}, place long, part int, text string, base long, low long, high long")
+    long = stored(parts.repartition("place", "part").mapInArrow(encode, schema), f"{folder}/parts-0", compression="zstd")
     last, turn = long.agg(F.max("part")).first()[0] or 0, 0
     while last > 0:
         last, turn = last // FAN, turn + 1
         long = stored(long.groupBy("place", F.floor(F.col("part") / FAN)).applyInArrow(_join, schema), f"{folder}/parts-{turn}", compression="zstd")
-    texts = stored(short.mapInArrow(encode, schema).unionByName(long).drop("head", "tail", "closed", "part"), f"{folder}/texts", compression="zstd")
+    texts = short.mapInArrow(encode, schema).unionByName(long).withColumn("groups", F.rtrim("groups", F.lit(";")))
+    return stored(texts.select(F.col("id").alias(id_column), "place", "groups", "n_a", "n_b", "n_groups", "pairs", "counts"),
+                  f"{folder}/texts", compression="zstd")
+
 
+def usualness(texts: DataFrame, folder: str) -> DataFrame:
+    """How usual the links of each text of :func:`align` are in all of them: ``(place, n_links, n_best, count_sum)``.
+
+    ``n_best`` links have an ID pair that is linked as often as any pair of its SentencePiece ID; ``count_sum`` adds up
+    over links how often their pair is linked. Texts without links have no row.
+    """
     links = texts.select("place", F.inline(F.arrays_zip("pairs", "counts")))
     b_id = F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF))
     # At most one row per ID pair, and per SentencePiece ID no more than the other vocabulary has.
-    totals = links.groupBy("pairs").agg(F.sum("counts").alias("total")).withColumn(
-        "is_best", F.col("total") == F.max("total").over(Window.partitionBy(b_id)))
-    sums = links.join(stored(totals, f"{folder}/pairs"), "pairs").groupBy("place").agg(
+    totals = stored(links.groupBy("pairs").agg(F.sum("counts").alias("total")).withColumn(
+        "is_best", F.col("total") == F.max("total").over(Window.partitionBy(b_id))), f"{folder}/pairs")
+    return links.join(totals, "pairs").groupBy("place").agg(
         F.sum("counts").alias("n_links"), F.sum(F.when(F.col("is_best"), F.col("counts")).otherwise(0)).alias("n_best"),
         F.sum(F.col("counts") * F.col("total")).alias("count_sum"))
-    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
-    return texts.join(sums, "place", "left").select(
-        F.col("id").alias(id_column), F.rtrim("groups", F.lit(";")).alias("groups"), "n_a", "n_b", "n_groups",
-        zero("n_links"), zero("n_best"), zero("count_sum"))
