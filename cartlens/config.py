@@ -51,6 +51,10 @@ SPLIT_GROUP_LOW = "minority<=50"
 # Pass thresholds for disparate impact in reports and in the deployment gate.
 DI_REPORT_THRESHOLD = 0.80
 DI_GATE_THRESHOLD = 0.85
+# Thresholds of the fairness metric table: the ratios of conversion and of recommended purchases must reach theirs;
+# the divergence and the ratio of viewed prices must not exceed theirs.
+METRIC_THRESHOLDS = {"disparate_impact_v2p": DI_GATE_THRESHOLD, "equal_opportunity": 0.80, "exposure_kl_div": 0.10,
+                     "price_exposure_ratio": 1.25}
 
 # Separator and NULL marker of the text that idempotency and row hashes are taken over.
 HASH_SEPARATOR = "\u001f"

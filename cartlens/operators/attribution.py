@@ -10,35 +10,35 @@ from cartlens.functions.timecols import utc_year
 from cartlens.operators.temporal import interval_join
 
 
-def latest_recommendation(facts: DataFrame, recs: DataFrame) -> DataFrame:
+def latest_recommendation(facts: DataFrame, recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each fact with the latest recommendation at or before it of its user, product and session.
 
     Facts and recommendations are unioned and ordered inside each (user, product, session)
     key; a running ``last`` carries the latest recommendation forward (an as-of join
-    without a join product).
+    without a join product). Columns ``keep`` of the facts are carried along.
     """
     keys = ["user_id", "product_id", "session_uuid"]
     ev = facts.select(*keys, "event_hash", "event_time", "event_type_code",
                       F.col("event_time").alias("_ts"), F.lit(1).alias("_kind"),
-                      F.lit(None).cast("bigint").alias("_rec_id"), F.lit(None).cast("bigint").alias("_mv"))
+                      F.lit(None).cast("bigint").alias("_rec_id"), F.lit(None).cast("bigint").alias("_mv"), *keep)
     rc = recs.select("user_id", "product_id", normalized_session("session_uuid").alias("session_uuid"),
                      F.lit(None).cast("string").alias("event_hash"), F.lit(None).cast("timestamp").alias("event_time"),
                      F.lit(None).cast("string").alias("event_type_code"), F.col("rec_timestamp").alias("_ts"),
                      F.lit(0).alias("_kind"), F.col("rec_id").alias("_rec_id"),
                      F.col("model_version_id").alias("_mv"))
-    both = ev.unionByName(rc).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    both = ev.unionByName(rc, allowMissingColumns=True).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
     win = (Window.partitionBy(*keys).orderBy("_ts", "_kind", "_rec_id")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rec_struct = F.when(F.col("_kind") == 0, F.struct(F.col("_rec_id").alias("rec_id"), F.col("_mv").alias("mv")))
     carried = both.withColumn("_last", F.last(rec_struct, ignorenulls=True).over(win))
     return carried.where(F.col("_kind") == 1).select(
         "event_hash", "event_time", "user_id", "product_id", "event_type_code",
-        F.col("_last.mv").alias("rec_model_version_id"))
+        F.col("_last.mv").alias("rec_model_version_id"), *keep)
 
 
-def attribute_model_version(facts: DataFrame, recs: DataFrame, versions: DataFrame) -> DataFrame:
-    """Model version per fact: latest earlier recommendation, else the deployment live then."""
-    matched = latest_recommendation(facts, recs)
+def attribute_model_version(facts: DataFrame, recs: DataFrame, versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model version per fact: latest earlier recommendation, else the deployment live then; further columns ``keep`` stay."""
+    matched = latest_recommendation(facts, recs, keep)
     live = versions.select("model_version_id", F.col("deployed_at").alias("valid_from"),
                            F.col("retired_at").alias("valid_to"))
     joined = interval_join(matched, live, [], "event_time", prefix="d_")
@@ -47,7 +47,7 @@ def attribute_model_version(facts: DataFrame, recs: DataFrame, versions: DataFra
         "event_hash", "event_time", "user_id", "product_id", "event_type_code",
         F.coalesce(rec, F.col("d_model_version_id")).alias("model_version_id"),
         F.when(rec.isNotNull(), F.lit("recommendation"))
-        .when(F.col("d_model_version_id").isNotNull(), F.lit("deployment")).alias("source"))
+        .when(F.col("d_model_version_id").isNotNull(), F.lit("deployment")).alias("source"), *keep)
 
 
 def price_as_of_event(facts: DataFrame, history: DataFrame) -> DataFrame:

@@ -99,20 +99,25 @@ def product_master(catalogue: DataFrame) -> DataFrame:
     return latest_by(catalogue, ["product_id"], ["listed_at", "base_price", "sku"])
 
 
-def brand_overrides(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Products with events that lack their brand or name another one, with the brand to use and how many events it mends.
+def seen_brands(events: DataFrame) -> DataFrame:
+    return events.where("product_id is not null").groupBy("product_id", F.col("brand").alias("_brand")).agg(F.count(F.lit(1)).alias("_n"))
 
-    The brand is that of the latest listing with one, else the one seen most often in events.
-    """
+
+def product_brands(seen: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The brand of each product in ``seen(product_id, _brand, _n)``: that of its latest listing with one, else the one seen most often."""
     listed = catalogue.where("brand is not null").groupBy("product_id").agg(
         F.max(F.struct("listed_at", "brand"))["brand"].alias("_listed"))
-    seen = events.where("product_id is not null").groupBy("product_id", F.col("brand").alias("_brand")).agg(
-        F.count(F.lit(1)).alias("_n"))
     usual = seen.groupBy("product_id").agg(
         F.min(F.when(F.col("_brand").isNotNull(), F.struct(-F.col("_n"), "_brand")))["_brand"].alias("_usual"))
-    chosen = usual.join(listed, "product_id", "left").select(
-        "product_id", F.coalesce("_listed", "_usual").alias("brand"), F.col("_listed").isNotNull().alias("from_catalogue"))
-    return seen.join(chosen.where("brand is not null"), "product_id").groupBy("product_id", "brand", "from_catalogue").agg(
+    return usual.join(listed, "product_id", "left").select(
+        "product_id", F.coalesce("_listed", "_usual").alias("brand"), F.col("_listed").isNotNull().alias("from_catalogue")) \
+        .where("brand is not null")
+
+
+def brand_overrides(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Products with events that lack their brand or name another one, with the brand to use and how many events it mends."""
+    seen = seen_brands(events)
+    return seen.join(product_brands(seen, catalogue), "product_id").groupBy("product_id", "brand", "from_catalogue").agg(
         F.sum(F.when(F.col("_brand").isNull(), F.col("_n")).otherwise(0)).alias("n_filled"),
         F.sum(F.when(F.col("_brand") != F.col("brand"), F.col("_n")).otherwise(0)).alias("n_corrected"),
     ).where("n_filled + n_corrected > 0")

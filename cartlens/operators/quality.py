@@ -43,6 +43,24 @@ RULES = {
     14: ("ecommerce_events", "user_id", "Consistency", "Medium", "user missing from the location overlay"),
 }
 
+# rule_no: what to do about the rule's violations.
+REMEDIES = {
+    1: "Take the category from the catalogue, by product and then by category ID; mark what is left as unmapped.",
+    2: "Take the brand from the catalogue or from the product's other events; leave it empty for unbranded products.",
+    3: "Reject the event and have the collector send a session with every event.",
+    4: "Keep one event per idempotency hash.",
+    5: "Keep the first event of each burst of repeats and debounce clicks in the shop's pages.",
+    6: "Reject the event and let the collector send the four declared types only.",
+    7: "Reject the event and correct the price feed.",
+    8: "Reject the event unless the catalogue lists the product as free.",
+    9: "Reject events dated more than five minutes ahead and synchronise the collectors' clocks.",
+    10: "Replace the code by the catalogue's and hand unknown codes to the catalogue's curators.",
+    11: "Take the category of each product from its latest catalogue listing.",
+    12: "Take the brand of each product from the brand overrides.",
+    13: "Test each model version for disparate impact before it goes live, and keep location out of its features.",
+    14: "Flag the event and leave it out of comparisons by location until the overlay holds its user.",
+}
+
 # Row-level rules: name -> predicate of an offending row (NULL counts as not offending).
 def row_rule_predicates(as_of: datetime = AS_OF) -> dict[str, Column]:
     return {
@@ -113,33 +131,48 @@ def overlay_and_row_counts(events: DataFrame, location: DataFrame, as_of: dateti
     counts, and the overlay to one row per user with its number of rows and of rows above
     the 0.5 share. One left join and one global aggregate then give every count: the row
     rules are sums, the fairness rule weights views by the user's overlay rows above the cut
-    (the fan-out of the inner join), and missing users are those without overlay rows.
+    (the fan-out of the inner join), and missing users are those without overlay rows. The
+    fairness rule also gets ``di``, purchases per view above the cut over those below it.
     """
     preds = row_rule_predicates(as_of)
     per_user = events.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("event_type") == "view").alias("n_views"),
-        F.count("category_code").alias("n_codes"),
+        F.count_if(F.col("event_type") == "purchase").alias("n_purchases"), F.count("category_code").alias("n_codes"),
         *[_count(pred).alias(name) for name, pred in preds.items()])
     overlay = (location.where(F.col("user_id").isNotNull()).groupBy("user_id")
                .agg(F.count(F.lit(1)).alias("_k"), F.count_if(is_high_split()).alias("_k_hi")))
     j = per_user.join(overlay, "user_id", "left")
     totals = j.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["n_rows", "n_codes", *preds]],
-        F.coalesce(F.sum(F.col("n_views") * F.col("_k_hi")), F.lit(0)).alias("high_views"),
+        *[F.coalesce(F.sum(F.col(n) * weight), F.lit(0)).alias(f"{group}_{n[2:]}") for n in ("n_views", "n_purchases")
+          for group, weight in (("high", F.col("_k_hi")), ("low", F.col("_k") - F.col("_k_hi")))],
         F.coalesce(F.sum(F.col("n_rows") * F.col("_k")), F.lit(0)).alias("joined_rows"),
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("n_rows"))), F.lit(0)).alias("missing_user"))
     N = F.col("n_rows")
-    return totals.select(F.inline(_rows(
+    high, low = (F.coalesce(F.try_divide(f"{group}_purchases", f"{group}_views"), F.lit(0.0)) for group in ("high", "low"))
+    di = F.when(low != 0, high / low)
+    return totals.select(di.alias("di"), F.inline(_rows(
         (1, F.col("null_code"), N), (2, F.col("null_brand"), N), (3, F.col("empty_session"), N),
         (6, F.col("unknown_type"), N), (7, F.col("negative_price"), N), (8, F.col("zero_price"), N),
         (9, F.col("future_time"), N), (10, F.col("bad_code"), F.col("n_codes")),
-        (13, F.col("high_views"), F.col("joined_rows")), (14, F.col("missing_user"), N))))
+        (13, F.col("high_views"), F.col("joined_rows")), (14, F.col("missing_user"), N)))) \
+        .withColumn("di", F.when(F.col("rule_no") == 13, F.col("di")))
 
 
 def rule_counts(events: DataFrame, location: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
-    """rule_no, n_violations, n_total for the fourteen rules."""
-    return (overlay_and_row_counts(events, location, as_of).unionByName(duplicate_count(events))
-            .unionByName(rapid_repeat_count(events)).unionByName(conflict_counts(events)))
+    """rule_no, n_violations, n_total for the fourteen rules, and the disparate impact ``di`` beside the fairness rule."""
+    others = duplicate_count(events).unionByName(rapid_repeat_count(events)).unionByName(conflict_counts(events))
+    return overlay_and_row_counts(events, location, as_of).unionByName(others, allowMissingColumns=True)
+
+
+def violated_share() -> Column:
+    """Violations in percent of the rows they are counted over, to 4 places; 0 of nothing."""
+    return F.when(F.col("n_total") > 0, F.bround(F.col("n_violations") * F.lit(100.0) / F.col("n_total"), 4)).otherwise(F.lit(0.0))
+
+
+def remedy() -> Column:
+    """What to do about the violations of the row's rule."""
+    return F.create_map(*[F.lit(x) for pair in REMEDIES.items() for x in pair])[F.col("rule_no")]
 
 
 def _lookup(index: int) -> Column:
@@ -155,9 +188,7 @@ def issue_ledger(counts: DataFrame) -> DataFrame:
     led = counts.select(
         "rule_no", _lookup(0).alias("table_name"), _lookup(1).alias("column_name"),
         _lookup(2).alias("dimension"), _lookup(3).alias("severity"), "n_violations", "n_total",
-        F.when(F.col("n_total") > 0, F.bround(F.col("n_violations") * F.lit(100.0) / F.col("n_total"), 4))
-        .otherwise(F.lit(0.0)).alias("pct"),
-        _lookup(4).alias("description"))
+        violated_share().alias("pct"), _lookup(4).alias("description"), remedy().alias("remedy"), "di")
     # The ledger holds one row per rule, so this ordering window is over fourteen rows.
     order = Window.orderBy(sev_rank[F.col("severity")], F.col("pct").desc(), F.col("rule_no"))
     return led.withColumn("issue_no", F.row_number().over(order).cast("int"))

@@ -64,9 +64,15 @@ NOT_NULL = {
 
 
 def check_written(tables: dict[str, DataFrame], as_of=AS_OF) -> DataFrame:
-    """constraint, table_name, n_failed for every key, foreign key, CHECK and NOT NULL."""
+    """constraint, table_name, n_failed for every key, foreign key, CHECK and NOT NULL of the backfilled tables."""
+    return check_tables(tables, TARGET_KEYS, TARGET_FOREIGN_KEYS, target_checks(as_of), NOT_NULL)
+
+
+def check_tables(tables: dict[str, DataFrame], keys: list[tuple[str, list[str]]], foreign_keys: list[tuple[str, str, str, str]],
+                 checks: list[tuple[str, str, Column]], not_null: dict[str, list[str]]) -> DataFrame:
+    """constraint, table_name, n_failed for the given keys, foreign keys, CHECK predicates and NOT NULL columns."""
     parts = []
-    for table, cols in TARGET_KEYS:
+    for table, cols in keys:
         df = tables[table]
         present = F.lit(True)
         for c in cols:
@@ -75,16 +81,16 @@ def check_written(tables: dict[str, DataFrame], as_of=AS_OF) -> DataFrame:
                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_failed")))
         parts.append(dup.select(F.lit("unique:" + "+".join(cols)).alias("constraint"),
                                 F.lit(table).alias("table_name"), F.col("n_failed").cast("bigint")))
-    for ct, cc, pt, pc in TARGET_FOREIGN_KEYS:
+    for ct, cc, pt, pc in foreign_keys:
         child = tables[ct].where(F.col(cc).isNotNull()).groupBy(F.col(cc).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         parent = tables[pt].select(F.col(pc).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         miss = child.join(parent, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_failed"))
         parts.append(miss.select(F.lit(f"fk:{cc}->{pt}.{pc}").alias("constraint"), F.lit(ct).alias("table_name"),
                                  F.col("n_failed").cast("bigint")))
     per_table: dict[str, list[tuple[str, Column]]] = {}
-    for table, name, ok in target_checks(as_of):
+    for table, name, ok in checks:
         per_table.setdefault(table, []).append(("check:" + name, ~F.coalesce(ok, F.lit(True))))
-    for table, cols in NOT_NULL.items():
+    for table, cols in not_null.items():
         per_table.setdefault(table, []).extend(("not_null:" + c, F.col(c).isNull()) for c in cols)
     for table, preds in per_table.items():
         agg = tables[table].agg(*[F.count_if(p).alias(f"c{i}") for i, (_, p) in enumerate(preds)])

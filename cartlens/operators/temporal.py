@@ -33,17 +33,18 @@ def event_volume(events: DataFrame, grain: str = "day", ts: str = "event_time")
 
 
 def time_since_previous(df: DataFrame, keys=GAP_KEYS, ts: str = "event_time",
-                        name: str = "gap_seconds") -> DataFrame:
+                        name: str = "gap_seconds", ties: tuple[str, ...] = ()) -> DataFrame:
     """Seconds since the previous row of the same key, rows in time order.
 
     NULL for the first row of a key and whenever the key or the time is NULL; tied times
-    give one row the gap to the previous time and the others 0. The window runs inside
+    give one row the gap to the previous time and the others 0; that row is the first by the
+    columns ``ties``, or any if there are none. The window runs inside
     (key, UTC day) buckets, so one hot key is spread over many tasks; the first row of a
     bucket takes the latest time of the key's previous day, from per-day summaries.
     """
     day = "_gap_day"
     d = df.withColumn(day, utc_unix_day(ts))
-    in_day = Window.partitionBy(*keys, day).orderBy(F.col(ts).asc_nulls_first())
+    in_day = Window.partitionBy(*keys, day).orderBy(F.col(ts).asc_nulls_first(), *ties)
     d = (d.withColumn("_gap_prev", F.lag(F.unix_micros(F.col(ts))).over(in_day))
          .withColumn("_gap_first", F.row_number().over(in_day) == 1))
     days = (d.where(F.col(ts).isNotNull()).groupBy(*keys, day)

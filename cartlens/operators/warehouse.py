@@ -176,11 +176,16 @@ def email_hash(c: str = "email") -> F.Column:
     return F.sha2(F.lower(F.trim(F.col(c))), 256)
 
 
+def user_ids(events: DataFrame, location: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every user that an event, the overlay or an account names, once."""
+    return (events.select("user_id").union(location.select("user_id")).union(accounts.select("user_id"))
+            .where(F.col("user_id").isNotNull()).distinct())
+
+
 def build_user(events: DataFrame, location: DataFrame, accounts: DataFrame,
                addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(user, user_pii): users of all three sources; a shared email hash stays with the earliest account."""
-    ids = (events.select("user_id").union(location.select("user_id")).union(accounts.select("user_id"))
-           .where(F.col("user_id").isNotNull()).distinct())
+    ids = user_ids(events, location, accounts)
     acc = accounts.where(F.col("user_id").isNotNull()).withColumn("_h", email_hash())
     owner = (acc.where(F.col("_h").isNotNull()).groupBy("_h")
              .agg(F.min(F.struct("created_at", "user_id"))["user_id"].alias("_owner")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from cartlens.plans import analysis, cleanse, governance, jobs, landing, migrate, quality, recommendations, sampling, warehouse
+from cartlens.plans import (
+    analysis, cleanse, governance, jobs, landing, migrate, provenance, quality, recommendations, remediation, sampling, warehouse,
+)
 
 _MODULES = {
     analysis: [
@@ -27,7 +29,7 @@ _MODULES = {
         "build_brand_overrides",
         "build_user", "build_dim_zip", "build_dim_session", "price_history", "flatten_census_feed",
         "flatten_complaint_feed", "flatten_zip_county_feed", "event_with_demographics", "price_as_of_event",
-        "attribute_model_version", "weekly_disparate_impact", "fairness_gate", "recommendation_features",
+        "attribute_model_version", "weekly_disparate_impact", "fairness_gate", "fairness_metric_ledger", "recommendation_features",
     ],
     governance: [
         "blocked_features", "strip_geo_features", "consent_as_of", "filter_consented_events", "audit_summary",
@@ -40,6 +42,8 @@ _MODULES = {
     landing: ["land_event_log", "land_user_overlay", "export_events_text"],
     jobs: ["eda_metrics_document", "acquire_events_with_overlay", "run_rule_catalog", "lineage_edges"],
     migrate: ["migrate_warehouse"],
+    remediation: ["remediate_event_log", "remediation_report"],
+    provenance: ["load_recommendation_provenance"],
     recommendations: ["recommended_price_exposure", "ranked_above_clicks", "build_zip_profile"],
 }
 

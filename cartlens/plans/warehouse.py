@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import attribution, fairness, warehouse
+from cartlens.operators import attribution, fairness, fairness_metrics, warehouse
 from cartlens.operators.cleanse import brand_overrides, quarantine
 from cartlens.sources import feeds
 from cartlens.sources.tables import read_events, read_table, read_user_location
@@ -159,6 +159,26 @@ def fairness_gate(spark: SparkSession, root: str, out_dir: str | None = None,
     return written.drop("evaluated_at")
 
 
+def fairness_metric_ledger(spark: SparkSession, root: str, out_dir: str | None = None, metric_table: str | None = None) -> DataFrame:
+    """All four fairness metrics per model version and week.
+
+    Appends them, stamped with an evaluation time, to the fairness metric table (``metric_table``, kept across runs; by
+    default one in this run's folder) and writes ``missing_metrics``. Returns this run's rows.
+    """
+    out = new_run_dir(spark, "fairness_metric_ledger", out_dir)
+    table = metric_table or f"{out}/fairness_metric"
+    recs, versions = read_table(spark, root, "recommendations"), read_table(spark, root, "model_versions")
+    served = attribution.attribute_model_version(fact_rows(spark, root), recs, versions, keep=("price_at_event",))
+    # All metrics read the attributed events, so those are stored once.
+    served.select("user_id", "product_id", "event_time", "event_type_code", "model_version_id", "price_at_event").write.parquet(f"{out}/_served")
+    metrics = fairness_metrics.fairness_metrics(spark.read.parquet(f"{out}/_served"), recs, read_user_location(spark, root))
+    stamp = datetime.now(timezone.utc)
+    metrics.withColumn("evaluated_at", F.lit(stamp)).write.mode("append").parquet(table)
+    written = spark.read.parquet(table).where(F.col("evaluated_at") == F.lit(stamp)).drop("evaluated_at")
+    fairness_metrics.missing_metrics(written, versions).write.parquet(f"{out}/missing_metrics")
+    return written
+
+
 def recommendation_features(spark: SparkSession, root: str) -> DataFrame:
     return attribution.recommendation_features(read_table(spark, root, "recommendations"),
                                                read_table(spark, root, "feature_snapshots"),
