@@ -1,6 +1,6 @@
 """Portable seeded draws: a uniform number in [0, 1) from MD5 of the seed and a row key.
 
-The first 8 hex digits of ``md5('<seed>:<salt>:<key>')`` over 2**32 can be computed by any
+The first 13 hex digits of ``md5('<seed>:<salt>:<key>')`` over 2**52 can be computed by any
 engine, so draws do not depend on Spark's partitioning or random generators.
 """
 
@@ -17,13 +17,5 @@ def seeded_uniform(seed: int, salt: str, *key: Column) -> Column:
         ":", F.lit(str(seed)), F.lit(salt),
         F.concat_ws(HASH_SEPARATOR, *[F.coalesce(k.cast("string"), F.lit(HASH_NULL)) for k in key]),
     )
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint") / F.lit(float(2**52))
 
-
-def content_key(columns) -> list[Column]:
-    """Key columns made of a row's values (times as epoch micros)."""
-    out = []
-    for name, dtype in columns:
-        c = F.col(name)
-        out.append(F.unix_micros(c) if dtype == "timestamp" else c)
-    return out

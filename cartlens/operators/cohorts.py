@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.cohorts import tier_label, tier_order
 from cartlens.operators.funnel import type_counts
+from cartlens.operators.profile import select_events
 
 
 def per_user_counts(events: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def view_price_weights(events: DataFrame, location: DataFrame, share: str = "pct
     Views are grouped by user and price before the join, so the join and every later
     per-cohort aggregate see one row per distinct viewed price of a user.
     """
-    views = (events.where((F.col("event_type") == "view") & F.col("user_id").isNotNull())
+    views = (select_events(events, types=["view"], required=["user_id"])
              .groupBy("user_id", "price").agg(F.count(F.lit(1)).alias("weight")))
     overlay = location.where(F.col("user_id").isNotNull()).select("user_id", share)
     return views.join(overlay, "user_id", "inner")

@@ -2,7 +2,10 @@
 
 All operators start from :func:`cartlens.operators.cohorts.tier_price_weights`, one row
 per tier and distinct viewed price with its multiplicity, so exact quantiles are weighted
-aggregates over distinct prices rather than sorts of every view.
+aggregates over distinct prices rather than sorts of every view. Quantiles are searched on
+two levels: prices are counted in buckets of equal width, and only the prices of the bucket
+that holds a wanted rank are put in order, so no task holds all prices of a tier. The weights
+are read several times; store them if they are costly.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _priced(w: DataFrame) -> DataFrame:
     return w.where(F.col("price").isNotNull())
 
@@ -22,20 +24,17 @@ def price_exposure(weights: DataFrame) -> DataFrame:
     has_price = p.isNotNull()
     agg = weights.groupBy("tier", "tier_order").agg(
         F.sum(F.when(has_price, wt).otherwise(F.lit(0))).cast("bigint").alias("n_prices"),
-        F.sum(F.when(has_price, p * wt)).alias("_sum"),
-        F.percentile(F.when(has_price, p), F.lit(0.5), wt).alias("_median"),
-    )
-    return agg.select(
+        F.sum(F.when(has_price, p * wt)).alias("_sum"))
+    return agg.join(interpolated_quantile(weights, 0.5, "_median"), "tier", "left").select(
         "tier", "tier_order", "n_prices",
         F.bround(F.when(F.col("n_prices") > 0, F.col("_sum") / F.col("n_prices")), 2).alias("mean_price"),
-        F.bround(F.when(F.col("n_prices") > 0, F.col("_median")), 2).alias("median_price"),
+        F.bround("_median", 2).alias("median_price"),
     )
 
 
 def tier_q99(weights: DataFrame, q: float = 0.99) -> DataFrame:
     """Per tier with views: the interpolated quantile ``q`` of its non-NULL view prices."""
-    return weights.groupBy("tier").agg(
-        F.percentile(F.col("price"), F.lit(q), F.col("weight")).alias("q99"))
+    return weights.select("tier").distinct().join(interpolated_quantile(weights, q, "q99"), "tier", "left")
 
 
 def trimmed_weights(weights: DataFrame, q: float = 0.99) -> DataFrame:
@@ -48,9 +47,7 @@ def trimmed_weights(weights: DataFrame, q: float = 0.99) -> DataFrame:
 
 def trim_by_quantile(weights: DataFrame, q: float = 0.99) -> DataFrame:
     cut = tier_q99(weights, q)
-    kept = (weights.join(F.broadcast(cut), "tier", "inner")
-            .where((F.col("price") > 0) & (F.col("price") < F.col("q99"))))
-    stats = kept.groupBy("tier").agg(
+    stats = trimmed_weights(weights, q).groupBy("tier").agg(
         F.sum("weight").cast("bigint").alias("n_kept"),
         F.min("price").alias("min_kept"), F.max("price").alias("max_kept"))
     return (cut.join(stats, "tier", "left")
@@ -92,25 +89,21 @@ def density_histogram(weights: DataFrame, bins: int = 60, tiers: tuple[str, ...]
     )
 
 
-def weighted_quantiles(weights: DataFrame, probs=(0.5, 0.99), names=("p50", "p99"),
-                       buckets: int = 4096) -> DataFrame:
-    """Per tier: n_prices and, per prob, the smallest price whose cumulative count reaches it.
+BUCKETS = 4096
 
-    Each returned value is an actual price. The search has two levels: prices are counted in
-    ``buckets`` equal-width value buckets per tier, the bucket holding each target rank is
-    found from those counts, and only that bucket's distinct prices are ordered to find the
-    exact price. No step orders all distinct prices of a tier in one task.
-    """
-    priced = (_priced(weights).groupBy("tier", "price").agg(F.sum("weight").alias("weight")))
-    ranges = priced.groupBy("tier").agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"),
-                                        F.sum("weight").alias("n_prices"))
+
+def _spans(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct non-NULL prices per tier with their weight, and per tier their range and number."""
+    priced = _priced(weights).groupBy("tier", "price").agg(F.sum("weight").alias("weight"))
+    return priced, priced.groupBy("tier").agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"), F.sum("weight").alias("n_prices"))
+
+
+def _prices_at(priced: DataFrame, spans: DataFrame, targets: DataFrame, buckets: int) -> DataFrame:
+    """``(tier, q, value)``: the price at each rank ``target``, counted from 1, of ``targets(tier, q, target)``."""
     width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    bucketed = (priced.join(F.broadcast(ranges), "tier")  # one row per tier
+    bucketed = (priced.join(F.broadcast(spans), "tier")  # one row per tier
                 .withColumn("_b", F.when(width > 0, F.least(F.floor((F.col("price") - F.col("_lo")) / width),
                                                             F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")))
-    targets = ranges.select("tier", "n_prices", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), F.greatest(F.ceil(F.col("n_prices") * F.lit(prob)), F.lit(1)).alias("target"))
-        for prob, name in zip(probs, names)])).alias("t")).select("tier", "n_prices", "t.q", "t.target")
     counts = bucketed.groupBy("tier", "_b").agg(F.sum("weight").alias("_n"))
     # At most `buckets` rows per tier.
     upto = Window.partitionBy("tier").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -118,11 +111,33 @@ def weighted_quantiles(weights: DataFrame, probs=(0.5, 0.99), names=("p50", "p99
     chosen = (targets.join(counts, "tier")
               .where((F.col("_before") < F.col("target")) & (F.col("_cum") >= F.col("target")))
               .select("tier", "q", "_b", (F.col("target") - F.col("_before")).alias("_rest")))
-    inside = bucketed.join(chosen, ["tier", "_b"])
+    inside = bucketed.join(F.broadcast(chosen), ["tier", "_b"])
     # Only the distinct prices of the chosen bucket, for each tier and quantile.
     within = Window.partitionBy("tier", "q").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    found = (inside.withColumn("_c", F.sum("weight").over(within)).where(F.col("_c") >= F.col("_rest"))
-             .groupBy("tier", "q").agg(F.min("price").alias("value")))
-    wide = found.groupBy("tier").pivot("q", list(names)).agg(F.first("value"))
-    return (ranges.select("tier", F.col("n_prices").cast("bigint").alias("n_prices"))
+    return (inside.withColumn("_c", F.sum("weight").over(within)).where(F.col("_c") >= F.col("_rest"))
+            .groupBy("tier", "q").agg(F.min("price").alias("value")))
+
+
+def interpolated_quantile(weights: DataFrame, q: float, name: str, buckets: int = BUCKETS) -> DataFrame:
+    """Per tier with prices: the quantile ``q``, on a straight line between the two prices around it."""
+    priced, spans = _spans(weights)
+    at = (F.col("n_prices") - 1) * F.lit(q)
+    targets = spans.select("tier", F.inline(F.array(*[F.struct(F.lit(side).alias("q"), (rank + 1).alias("target"))
+                                                      for side, rank in (("below", F.floor(at)), ("above", F.ceil(at)))])))
+    found = _prices_at(priced, spans, targets, buckets).groupBy("tier").agg(
+        F.max(F.when(F.col("q") == "below", F.col("value"))).alias("_below"), F.max(F.when(F.col("q") == "above", F.col("value"))).alias("_above"))
+    part = at - F.floor(at)
+    line = (1 - part) * F.col("_below") + part * F.col("_above")
+    return found.join(F.broadcast(spans), "tier").select("tier", F.when(F.col("_below") == F.col("_above"), F.col("_below")).otherwise(line).alias(name))
+
+
+def weighted_quantiles(weights: DataFrame, probs=(0.5, 0.99), names=("p50", "p99"),
+                       buckets: int = BUCKETS) -> DataFrame:
+    """Per tier: n_prices and, per prob, the smallest price whose cumulative count reaches it; an actual price."""
+    priced, spans = _spans(weights)
+    targets = spans.select("tier", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("q"), F.greatest(F.ceil(F.col("n_prices") * F.lit(prob)), F.lit(1)).alias("target"))
+        for prob, name in zip(probs, names)])))
+    wide = _prices_at(priced, spans, targets, buckets).groupBy("tier").pivot("q", list(names)).agg(F.first("value"))
+    return (spans.select("tier", F.col("n_prices").cast("bigint").alias("n_prices"))
             .join(wide, "tier", "left").select("tier", "n_prices", *names))

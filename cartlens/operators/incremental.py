@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from cartlens.config import AS_OF
-from cartlens.operators.warehouse import FACT_COLUMNS, accepted_hashed, fact_survivors
+from cartlens.operators.warehouse import FACT_COLUMNS, accepted_hashed, fact_survivors, number_facts
 from cartlens.streaming.sinks import BatchSink, new_hashes
-from cartlens.workspace import dense_sequence
 
 FACT_TABLE_SCHEMA = StructType([
     StructField("event_id", LongType()), StructField("event_hash", StringType()),
@@ -39,8 +38,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, catalogue: DataFrame, fact
     last_id = 0 if commits is None else (commits.agg(F.max("max_event_id")).first()[0] or 0)
     survivors = fact_survivors(accepted_hashed(batch, catalogue, as_of))
     fresh = new_hashes(spark, survivors, sink, FACT_TABLE_SCHEMA, batch_id)
-    numbered = dense_sequence(fresh, ["event_time", "event_hash"], "event_id", start=last_id + 1)
-    sink.write(numbered.select(*FACT_COLUMNS, "event_date"), batch_id, partition_by="event_date")
+    sink.write(number_facts(fresh, start=last_id + 1), batch_id, partition_by="event_date")
     written = spark.read.parquet(f"{sink.path}/batch_id={batch_id}")
     n_new = written.count()
     max_id = written.agg(F.max("event_id")).first()[0] or last_id

@@ -100,11 +100,6 @@ def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-NULL values of one column."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct()
-
-
 def select_events(df: DataFrame, types=None, where=None, columns=None, required=None) -> DataFrame:
     """Projection and filters: event types (exact), an extra predicate, required non-NULL columns."""
     out = df

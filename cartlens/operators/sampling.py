@@ -14,7 +14,11 @@ from pyspark.sql.types import TimestampType
 from cartlens.config import DEFAULT_SEED
 from cartlens.functions.cohorts import left_closed_tier
 from cartlens.functions.seeded import seeded_uniform
-from cartlens.workspace import dense_sequence
+from cartlens.workspace import dense_sequence, new_run_dir
+
+# Slices in which draws are counted at once, and rows that one task may put in order.
+DRAW_SLICES = 1 << 14
+FEW_DRAWS = 4096
 
 
 def with_copy_index(df: DataFrame, name: str = "_copy") -> DataFrame:
@@ -38,6 +42,29 @@ def draw(df: DataFrame, seed: int, salt: str, copy_col: str = "_copy") -> Column
     return seeded_uniform(seed, salt, *content_key(df, copy_col))
 
 
+def _smallest_draws(drawn: DataFrame, n: int, ties: list[str]) -> DataFrame:
+    """The ``n`` rows with the smallest ``_u`` in [0, 1), found without sorting them in one task.
+
+    Draws are counted in slices of a range that shrinks around the n-th smallest; only the rows of its last slice,
+    a few thousand at most unless their draws are equal, are put in order.
+    """
+    low, width, missing = 0.0, 1.0, n
+    while True:
+        place = F.floor((F.col("_u") - low) / (width / DRAW_SLICES)).cast("int")
+        inside = drawn.where((F.col("_u") >= low) & (F.col("_u") < low + width))
+        counts = sorted((row["place"], row["count"]) for row in inside.groupBy(place.alias("place")).count().collect())
+        if sum(count for _, count in counts) <= missing:
+            return drawn.where(F.col("_u") < low + width)
+        for place_at, count in counts:
+            if count >= missing:
+                break
+            missing -= count
+        low, width = low + place_at * width / DRAW_SLICES, width / DRAW_SLICES
+        if count <= FEW_DRAWS or width <= 2.0**-48:
+            last = drawn.where((F.col("_u") >= low) & (F.col("_u") < low + width)).orderBy("_u", *ties).limit(missing)
+            return drawn.where(F.col("_u") < low).unionByName(last)
+
+
 def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, each row equally likely.
 
@@ -50,11 +77,12 @@ def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     key = content_key(df.withColumn("_copy", F.lit(0)))[:-1]
     keyed = (df.withColumn("_h1", F.xxhash64(F.lit(seed), *key))
              .withColumn("_h2", F.xxhash64(F.lit(seed + 1_000_003), *key)))
-    counts = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_k"))
-    copies = counts.select("_h1", "_h2", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
+    path = f"{new_run_dir(df.sparkSession, 'sample')}/keys"
+    keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_k")).write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
+    copies = counts.select("_h1", "_h2", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k"))).alias("_copy"))
     drawn = copies.withColumn("_u", seeded_uniform(seed, "sample", F.col("_h1"), F.col("_h2"), F.col("_copy")))
-    chosen = drawn.orderBy("_u", "_h1", "_h2", "_copy").limit(n)
-    take = chosen.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take"))
+    take = _smallest_draws(drawn, n, ["_h1", "_h2", "_copy"]).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_take"))
     picked = keyed.join(take, ["_h1", "_h2"], "inner")
     # Only rows of chosen keys reach this window.
     order = Window.partitionBy("_h1", "_h2").orderBy(*cols)
@@ -152,7 +180,7 @@ def product_weights(ranked: DataFrame, tilt: float = 1.6, base: float = 0.15, st
             return F.when(x == 0, m / n).otherwise(F.expm1(x * m) / F.expm1(x * n))
 
         parts.append(ranked.select(
-            F.lit(t).alias("tier"), "product_id",
+            F.lit(t).alias("tier"), "product_id", "rank_no", "n_products", x.alias("growth"),
             F.when(n > 1, (r - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("price_rank"),
             cdf(r - 1).alias("cdf_lo"),
             F.when(r == n, F.lit(1.0 + 1e-9)).otherwise(cdf(r)).alias("cdf_hi")))
@@ -162,22 +190,27 @@ def product_weights(ranked: DataFrame, tilt: float = 1.6, base: float = 0.15, st
     return out
 
 
-def weighted_draw(rows: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED, buckets: int = 1024,
+def weighted_draw(rows: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
                   tier_col: str = "tier", key: list[Column] | None = None) -> DataFrame:
-    """Draw one product per row from its tier's CDF with a seeded uniform (with replacement).
+    """Draw one product per row from its tier's weights with a seeded uniform (with replacement).
 
-    The CDF intervals are expanded into ``buckets`` equal slices of [0, 1), so the range
-    lookup is an equi-join on (tier, bucket) plus an interval filter.
+    ``weights`` comes from :func:`product_weights`. Its cumulative weights have a closed form, whose inverse turns the
+    draw into the rank of one product; each row then meets that product only.
     """
     u = seeded_uniform(seed, "product", *(key or [F.col(c) for c in rows.columns]))
-    r = rows.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
-    lo_b = F.floor(F.col("cdf_lo") * buckets).cast("int")
-    hi_b = F.least(F.floor(F.col("cdf_hi") * buckets).cast("int"), F.lit(buckets - 1))
-    wb = weights.select("tier", "product_id", "price_rank", "cdf_lo", "cdf_hi",
-                        F.explode(F.sequence(lo_b, hi_b)).alias("_b")).withColumnRenamed("tier", tier_col)
-    j = r.join(wb.withColumnRenamed("product_id", "drawn_product_id"), [tier_col, "_b"], "inner").where(
-        (F.col("_u") >= F.col("cdf_lo")) & (F.col("_u") < F.col("cdf_hi")))
-    return j.drop("_u", "_b", "cdf_lo", "cdf_hi")
+    # One row per tier.
+    shape = weights.groupBy(F.col("tier").alias(tier_col)).agg(F.first("growth").alias("_x"), F.first("n_products").cast("double").alias("_n"))
+    r = rows.join(F.broadcast(shape), tier_col).withColumn("_u", u)
+    x, n = F.col("_x"), F.col("_n")
+    upto = lambda rank: F.when(x == 0, rank / n).otherwise(F.expm1(x * rank) / F.expm1(x * n))
+    found = F.floor(F.when(x == 0, F.col("_u") * n).otherwise(F.log1p(F.col("_u") * F.expm1(x * n)) / x)) + 1
+    r = r.withColumn("_found", found)
+    # Rounding can miss the rank by one.
+    rank = F.when(F.col("_u") < upto(F.col("_found") - 1), F.col("_found") - 1).when(F.col("_u") >= upto(F.col("_found")), F.col("_found") + 1) \
+        .otherwise(F.col("_found"))
+    r = r.withColumn("rank_no", F.greatest(F.least(rank, n.cast("long")), F.lit(1)).cast("long"))
+    products = weights.select(F.col("tier").alias(tier_col), F.col("rank_no").cast("long").alias("rank_no"), F.col("product_id").alias("drawn_product_id"), "price_rank")
+    return r.join(products, [tier_col, "rank_no"]).drop("_u", "_x", "_n", "_found", "rank_no")
 
 
 def tier_of_users(location: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Normalisation of the flat event log into the warehouse: dimensions, masters, type-2
 histories, the session dimension and the deduplicated event fact.
 
-Surrogate keys come from :func:`cartlens.workspace.dense_sequence`, ordered by the natural
-key, so a rerun over the same input gives the same IDs and no single task numbers rows.
+Surrogate keys of dimensions come from :func:`cartlens.workspace.dense_sequence`, ordered by the
+natural key, so a rerun over the same input gives the same IDs and no single task numbers rows.
+Facts are numbered while they are written, with gaps.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from cartlens.functions.events import event_hash, is_valid_code, is_valid_sessio
 from cartlens.functions.timecols import ts_literal, utc_date
 from cartlens.operators.cleanse import quarantine
 from cartlens.operators.temporal import scd2_runs
-from cartlens.workspace import dense_sequence
+from cartlens.workspace import dense_sequence, increasing_ids
 
 # Descriptions of the four event types of the event-type dimension.
 EVENT_TYPE_DESCRIPTIONS = {
@@ -132,12 +133,12 @@ def fact_survivors(accepted: DataFrame) -> DataFrame:
 
 
 def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
-    """Give facts IDs increasing with (event_time, event_hash)."""
-    return dense_sequence(facts, ["event_time", "event_hash"], "event_id", start=start).select(*FACT_COLUMNS)
+    """Facts with their date and IDs that increase with (event_time, event_hash).
 
-
-def with_event_date(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("event_date", utc_date("event_time"))
+    They come in the order in which a table partitioned by date is written.
+    """
+    dated = facts.withColumn("event_date", utc_date("event_time"))
+    return increasing_ids(dated, ["event_date", "event_time", "event_hash"], "event_id", start).select(*FACT_COLUMNS, "event_date")
 
 
 def price_observations(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

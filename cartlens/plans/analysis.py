@@ -11,6 +11,7 @@ from cartlens.operators import exposure, fairness, funnel, profile, rollup
 from cartlens.operators.cohorts import tier_price_weights
 from cartlens.operators.temporal import event_volume
 from cartlens.sources.tables import read_events, read_table, read_user_location
+from cartlens.workspace import new_run_dir
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +60,10 @@ def disparate_impact_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tier_weights(spark: SparkSession, root: str) -> DataFrame:
-    return tier_price_weights(read_events(spark, root), read_user_location(spark, root))
+    """Viewed prices per tier, stored: the quantile searches read this small table several times."""
+    path = f"{new_run_dir(spark, 'tier_prices')}/weights"
+    tier_price_weights(read_events(spark, root), read_user_location(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _named_tier_weights(spark: SparkSession, root: str) -> DataFrame:

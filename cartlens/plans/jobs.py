@@ -33,7 +33,8 @@ def eda_metrics_document(spark: SparkSession, root: str, out_dir: str | None = N
     """
     out = new_run_dir(spark, "eda_metrics_document", out_dir)
     events, loc = read_events(spark, root), read_user_location(spark, root)
-    weights = tier_price_weights(events, loc)
+    tier_price_weights(events, loc).write.parquet(f"{out}/_tier_prices")
+    weights = spark.read.parquet(f"{out}/_tier_prices")
     sections = [
         _section("dataset", profile.dataset_summary(events), ["n_rows"]),
         _section("events_profile", profile.column_profile(events, "ecommerce_events"), ["column_name"]),

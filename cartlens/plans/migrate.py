@@ -109,7 +109,7 @@ def migrate_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
                                             .select("user_id", "email"), t("user_pii_left_out")),
         "product": lambda: _write(keyed.select("product_id", "sku", "brand_id", "category_id", "is_unbranded",
                                                F.col("first_seen").alias("created_at")), t("product")),
-        "fact_event": lambda: _write(warehouse.with_event_date(warehouse.number_facts(warehouse.fact_survivors(accepted))),
+        "fact_event": lambda: _write(warehouse.number_facts(warehouse.fact_survivors(accepted)),
                                      t("fact_event"), partition_by="event_date"),
     })
     users = second["users"]

@@ -39,7 +39,7 @@ def build_fact_event(spark: SparkSession, root: str, out_dir: str | None = None)
     (quarantine(events, cat).where(F.col("status") == "rejected").drop("status")
      .write.mode("overwrite").parquet(f"{out}/event_quarantine"))
     facts = warehouse.number_facts(warehouse.fact_survivors(warehouse.accepted_hashed(events, cat)))
-    (warehouse.with_event_date(facts).write.mode("overwrite").partitionBy("event_date")
+    (facts.write.mode("overwrite").partitionBy("event_date")
      .parquet(f"{out}/fact_event"))
     return spark.read.parquet(f"{out}/fact_event").select(*warehouse.FACT_COLUMNS)
 

@@ -73,7 +73,9 @@ def flatten_census(payloads: DataFrame) -> DataFrame:
         F.from_json("body", "array<array<string>>").alias("a"))
     rows = parsed.select("year", F.element_at("a", 1).alias("header"),
                          F.posexplode("a").alias("pos", "row")).where(F.col("pos") > 0)
-    cells = rows.select("year", F.map_from_arrays("header", "row").alias("m"))
+    # A row shorter than the header lacks its last cells.
+    values = F.transform("header", lambda _, i: F.get("row", i))
+    cells = rows.select("year", F.map_from_arrays("header", values).alias("m"))
     pop = _non_negative_int(F.col("m")[CENSUS_COLUMNS["pop"]])
     out = cells.select(
         F.col("m")[CENSUS_COLUMNS["zcta"]].alias("zip5"), "year",

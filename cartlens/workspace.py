@@ -84,3 +84,13 @@ def dense_sequence(df: DataFrame, order_by: list[str], name: str, start: int = 1
     local_index = F.col("_seq_mono") - F.shiftleft(F.col("_seq_part").cast("bigint"), 33)
     return ranged.withColumn(name, (offset_col + local_index + F.lit(start)).cast("bigint")) \
         .drop("_seq_part", "_seq_mono")
+
+
+def increasing_ids(df: DataFrame, order_by: list[str], name: str, start: int = 1) -> DataFrame:
+    """Give rows unique IDs from ``start`` that increase with the total order ``order_by``; there are gaps between ranges.
+
+    The number of a row's range and its position there make the ID, so the rows are neither kept nor counted first.
+    """
+    ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
+    return ordered.withColumn(name, F.monotonically_increasing_id() + start)

@@ -3,10 +3,12 @@
 import math
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from cartlens.operators import cleanse, sampling
-from cartlens.schemas import EVENT_COLUMNS, PRODUCT_CATALOGUE, ZIP_REFERENCE
+from cartlens.operators import cleanse, exposure, sampling
+from cartlens.schemas import EVENT_COLUMNS, FEED_PAYLOADS, PRODUCT_CATALOGUE, ZIP_REFERENCE
+from cartlens.sources import feeds
 from tests.builders import SESSION, at, event, events, overlay
 
 
@@ -109,3 +111,29 @@ def test_brand_overrides_win_over_the_master(spark):
     assert sorted(tuple(r) for r in overrides.collect()) == [(1, "x", True, 1, 1), (2, "a", False, 1, 1)]
     mended = cleanse.apply_product_master(log, listed, overrides)
     assert sorted((r.product_id, r.brand) for r in mended.collect()) == [(1, "x")] * 2 + [(2, "a")] * 3 + [(3, None)]
+
+
+@pytest.mark.parametrize("n", [0, 1, 37, 4000, 9000, 9001, 20000])
+def test_smallest_draws_are_found_in_slices(spark, monkeypatch, n):
+    monkeypatch.setattr(sampling, "DRAW_SLICES", 4)
+    monkeypatch.setattr(sampling, "FEW_DRAWS", 20)
+    # A third of the rows share one draw.
+    drawn = spark.range(9000).select("id", F.when(F.col("id") % 3 == 0, F.lit(0.3)).otherwise(F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / 2.0**52).alias("_u"))
+    want = sorted((r._u, r.id) for r in drawn.collect())[:n]
+    assert sorted((r._u, r.id) for r in sampling._smallest_draws(drawn, n, ["id"]).collect()) == want
+
+
+def test_interpolated_quantiles_match_spark_percentiles(spark):
+    rows = [(f"t{i % 3}", None if i % 17 == 0 else (i * 7919 % 1000) / 8, i % 4 + 1) for i in range(500)] + [("one", 3.0, 1), ("none", None, 2)]
+    weights = spark.createDataFrame(rows, "tier string, price double, weight long")
+    for q in (0.0, 0.5, 0.99, 1.0):
+        want = {r.tier: r.v for r in weights.groupBy("tier").agg(F.percentile("price", F.lit(q), F.col("weight")).alias("v")).collect() if r.v is not None}
+        got = {r.tier: r.v for r in exposure.interpolated_quantile(weights, q, "v", buckets=8).collect()}
+        assert got == pytest.approx(want, rel=1e-14)
+
+
+def test_short_census_rows_lack_their_last_cells(spark):
+    body = '[["ZCTA","POP_TOTAL","INCOME_MEDIAN"],["00601","10","5"],["00602","7"],["00603"],["00604","1","2","3"]]'
+    payloads = spark.createDataFrame([("acs_2023.json", "census_acs", None, body)], FEED_PAYLOADS)
+    found = {r.zip5: (r.total_pop, r.median_hh_income) for r in feeds.flatten_census(payloads).collect()}
+    assert found == {"00601": (10, 5), "00602": (7, None), "00603": (None, None), "00604": (1, 2)}
