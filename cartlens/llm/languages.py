@@ -98,10 +98,12 @@ class Model:
         shares = np.bincount(text * len(self.languages) + labels, read.lengths, len(texts) * len(self.languages)) \
             .reshape(len(texts), -1)
         sizes = pc.utf8_length(texts).to_numpy()
+        # Marks belong to words, but alone they are no letters.
+        lettered = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
         rows = []
         for i, share in enumerate(shares):
             own = labels[read.first[i]:read.first[i + 1]]
-            if not len(own) or not self.languages:
+            if not lettered[i] or not self.languages:
                 rows.append((UNKNOWN, 0.0, []))
                 continue
             main = int(share.argmax())

@@ -225,6 +225,13 @@ def test_best_path_equals_plain_viterbi():
     assert languages.best_path(halves, np.array([0, 2]), 12.0).tolist() == [0, 1]
 
 
+def test_combining_marks_alone_have_no_language(spark):
+    docs = spark.createDataFrame([("the cat and the hat", "en"), ("le chat et le chapeau", "fr")] * 20, "text string, lang string")
+    model = languages.fit(docs)
+    texts = spark.createDataFrame([("\u0301\u0302 \u0303",), ("12 \u0301",), ("the cat\u0301",)], "text string")
+    assert [r.lang for r in texts.select(languages.language(spark, F.col("text"), model)["lang"].alias("lang")).collect()] == ["und", "und", "en"]
+
+
 def test_lettered_texts_stay_without_language_labels(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 - 3!", None), (4, None, None)],
                                  "doc_id long, text string, lang string")
