@@ -8,6 +8,9 @@ IDs do no harm.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,18 @@ from cartlens.llm.components import stored
 from cartlens.workspace import new_run_dir
 
 _PLACE = "_place_in_table"
+# Whole texts that Spark hands to Python at once. Its default of 10,000 suits short values.
+TEXTS_AT_ONCE = 500
+
+
+def _by_few_texts(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run ``stage`` with small Arrow batches; the setting stays, since the result is computed after the stage returns."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+        return stage(spark, docs, root)
+
+    return run_stage
 
 
 def _placed(docs: DataFrame, folder: str) -> DataFrame:
@@ -27,7 +42,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Keep documents whose language can be told; those without any letter go, and only those if no language is known."""
     model = languages.fit(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(languages.language(spark, F.col("text"), model)["lang"] != languages.UNKNOWN)
 
 
@@ -53,13 +68,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return placed.join(found.select(F.col("doc_id").alias(_PLACE)), _PLACE, "left_anti").drop(_PLACE)
 
 
-STAGES = [
+STAGES = [(name, _by_few_texts(stage)) for name, stage in (
     ("language", known_language),
     ("toxicity", not_toxic),
     ("near duplicates", one_of_each_group),
     ("benchmarks", without_benchmarks),
     ("packing", jobs.packed),
-]
+)]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
