@@ -226,7 +226,8 @@ def test_best_path_equals_plain_viterbi():
 
 
 def test_combining_marks_alone_have_no_language(spark):
-    docs = spark.createDataFrame([("the cat and the hat", "en"), ("le chat et le chapeau", "fr")] * 20, "text string, lang string")
+    rows = [("the cat and the hat", "en"), ("le chat et le chapeau", "fr")] * 20
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
     model = languages.fit(docs)
     texts = spark.createDataFrame([("\u0301\u0302 \u0303",), ("12 \u0301",), ("the cat\u0301",)], "text string")
     assert [r.lang for r in texts.select(languages.language(spark, F.col("text"), model)["lang"].alias("lang")).collect()] == ["und", "und", "en"]
