@@ -35,7 +35,7 @@ def _by_few_texts(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _placed(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with a number for each row, written once: numbered again, rows could get others."""
-    return stored(docs.withColumn(_PLACE, F.monotonically_increasing_id()), f"{folder}/placed")
+    return stored(docs.withColumn(_PLACE, F.monotonically_increasing_id()), f"{folder}/placed", compression="zstd")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
