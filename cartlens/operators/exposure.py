@@ -10,7 +10,9 @@ are read several times; store them if they are costly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -118,6 +120,14 @@ def _prices_at(priced: DataFrame, spans: DataFrame, targets: DataFrame, buckets:
             .groupBy("tier", "q").agg(F.min("price").alias("value")))
 
 
+def prices_at_ranks(weights: DataFrame, ranks: dict[str, Callable[[Column], Column]], buckets: int = BUCKETS) -> DataFrame:
+    """``(tier, q, value)``: per tier and name in ``ranks``, the price at the rank that it gives for the number of prices."""
+    priced, spans = _spans(weights)
+    targets = spans.select("tier", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("q"), rank(F.col("n_prices")).alias("target")) for name, rank in ranks.items()])))
+    return _prices_at(priced, spans, targets, buckets)
+
+
 def interpolated_quantile(weights: DataFrame, q: float, name: str, buckets: int = BUCKETS) -> DataFrame:
     """Per tier with prices: the quantile ``q``, on a straight line between the two prices around it."""
     priced, spans = _spans(weights)

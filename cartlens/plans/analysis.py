@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartlens.config import AS_OF
 from cartlens.functions.timecols import ts_literal
-from cartlens.operators import exposure, fairness, funnel, profile, rollup
+from cartlens.operators import disparity, exposure, fairness, funnel, profile, profile_history, rollup
 from cartlens.operators.cohorts import tier_price_weights
 from cartlens.operators.temporal import event_volume
 from cartlens.sources.tables import read_events, read_table, read_user_location
+from cartlens.streaming.sinks import BatchSink
 from cartlens.workspace import new_run_dir
 
 
@@ -111,3 +112,33 @@ def hourly_event_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup.category_revenue(read_events(spark, root))
+
+
+def add_to_profile(rows: DataFrame, store: str, batch_id: int) -> None:
+    """Add newly landed ``rows`` to the profile kept in ``store``; adding a batch again replaces its earlier attempt."""
+    sink = BatchSink(store)
+    sink.write(profile_history.day_parts(rows), batch_id)
+    sink.commit(rows.sparkSession, batch_id)
+
+
+def read_profile(spark: SparkSession, store: str) -> DataFrame:
+    """The history of all batches in ``store``."""
+    return profile_history.profile_history(BatchSink(store).read(spark, profile_history.DAY_PARTS))
+
+
+def column_profile_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Start a profile store with the event log and read its history; :func:`add_to_profile` takes what lands later."""
+    store = f"{new_run_dir(spark, 'column_profile_history', out_dir)}/days"
+    add_to_profile(read_events(spark, root), store, 0)
+    return read_profile(spark, store)
+
+
+def explain_disparity(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'explain_disparity')}/prices"
+    disparity.price_counts(read_events(spark, root), read_user_location(spark, root)).write.parquet(path)
+    return disparity.explain_disparity(spark.read.parquet(path))
+
+
+def find_proxy_features(spark: SparkSession, root: str) -> DataFrame:
+    return disparity.proxy_features(read_table(spark, root, "feature_snapshots"), read_table(spark, root, "recommendations"),
+                                    read_user_location(spark, root))

@@ -14,6 +14,7 @@ _MODULES = {
         "price_exposure_by_tier", "trim_prices_by_quantile", "price_density_histogram",
         "approx_price_quantiles", "price_exposure_ratio", "exposure_kl_divergence",
         "equal_opportunity", "daily_event_volume", "hourly_event_volume", "category_revenue_rollup",
+        "column_profile_history", "explain_disparity", "find_proxy_features",
     ],
     quality: [
         "data_quality_report", "dq_severity_summary", "exact_duplicate_groups",
@@ -26,14 +27,14 @@ _MODULES = {
     ],
     warehouse: [
         "build_fact_event", "build_dim_category", "build_dim_brand", "build_product", "address_history",
-        "build_brand_overrides",
+        "build_brand_overrides", "cart_outcomes",
         "build_user", "build_dim_zip", "build_dim_session", "price_history", "flatten_census_feed",
         "flatten_complaint_feed", "flatten_zip_county_feed", "event_with_demographics", "price_as_of_event",
         "attribute_model_version", "weekly_disparate_impact", "fairness_gate", "fairness_metric_ledger", "recommendation_features",
     ],
     governance: [
         "blocked_features", "strip_geo_features", "consent_as_of", "filter_consented_events", "audit_summary",
-        "erase_users", "check_target_constraints", "check_keys", "check_foreign_keys", "conform_fact_columns",
+        "erase_users", "export_subject_data", "check_target_constraints", "check_keys", "check_foreign_keys", "conform_fact_columns",
     ],
     sampling: [
         "sample_events", "assign_sticky_zip", "perturb_for_rule_tests", "plant_fairness_bias", "append_replays",

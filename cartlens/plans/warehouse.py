@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import attribution, fairness, fairness_metrics, warehouse
+from cartlens.operators import attribution, carts, fairness, fairness_metrics, warehouse
 from cartlens.operators.cleanse import brand_overrides, quarantine
 from cartlens.sources import feeds
 from cartlens.sources.tables import read_events, read_table, read_user_location
@@ -44,6 +44,10 @@ def build_fact_event(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/fact_event").select(*warehouse.FACT_COLUMNS)
 
 
+def cart_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_outcomes(fact_rows(spark, root))
+
+
 def build_dim_category(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.build_dim_category(read_events(spark, root))
 
