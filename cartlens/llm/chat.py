@@ -89,21 +89,48 @@ def field_paths(value, path: str = "") -> set[str]:
     return {path} if path else set()
 
 
-KNOWN = {path for layout in LAYOUTS for path in layout.paths()}
+MESSAGE_TEXTS = {layout.text for layout in LAYOUTS if layout.messages}
 # Every layout under the fingerprints of all sets of fields that it allows.
 BY_FINGERPRINT = {
     fingerprint(layout.paths() - set(absent)): layout
     for layout in reversed(LAYOUTS) for n in range(len(layout.optional) + 1) for absent in combinations(layout.optional, n)}
 
 
+def joined_parts(value):
+    """A parsed record in which message texts given as a list of parts are one text: that of the text parts, in order."""
+    if isinstance(value, list):
+        return [joined_parts(inner) for inner in value]
+    if not isinstance(value, dict):
+        return value
+    return {name: "".join(part if isinstance(part, str) else str((part or {}).get("text") or "") for part in inner)
+            if name in MESSAGE_TEXTS and isinstance(inner, list) and all(isinstance(part, str | dict | None) for part in inner)
+            else joined_parts(inner) for name, inner in value.items()}
+
+
+def layout_of(paths: set[str]) -> Layout | None:
+    """The first layout whose own fields, among ``paths``, have a fingerprint that it allows.
+
+    Fields of other layouts may stand beside them. Lists of messages come first, as they hold whole conversations.
+    """
+    return next((layout for layout in LAYOUTS if BY_FINGERPRINT.get(fingerprint(paths & layout.paths())) is layout), None)
+
+
 def turns_of(record: str | None) -> list[tuple[str, str]] | None:
-    """The canonical turns of a JSON record; none if it is null, damaged or of no declared layout."""
+    """The canonical turns of a JSON record; none if it is null, damaged or of no declared layout.
+
+    An empty list of messages has no turns, unless another layout fits.
+    """
     try:
         parsed = json.loads(record or "null")
     except ValueError:
         return None
-    layout = BY_FINGERPRINT.get(fingerprint(field_paths(parsed) & KNOWN)) if isinstance(parsed, dict) else None
-    return layout.turns(parsed) if layout else None
+    if not isinstance(parsed, dict):
+        return None
+    parsed = joined_parts(parsed)
+    layout = layout_of(field_paths(parsed))
+    if layout:
+        return layout.turns(parsed)
+    return [] if any(parsed.get(layout.messages) == [] for layout in LAYOUTS if layout.messages) else None
 
 
 def canonical_turns(record: Column) -> Column:
@@ -111,7 +138,7 @@ def canonical_turns(record: Column) -> Column:
     @F.arrow_udf(TURNS)
     def of(records: pa.Array) -> pa.Array:
         found = [turns_of(value) for value in records.to_pylist()]
-        return pa.array([turns and [{"role": role, "text": text} for role, text in turns] for turns in found],
+        return pa.array([None if turns is None else [{"role": role, "text": text} for role, text in turns] for turns in found],
                         pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])))
 
     return of(record)

@@ -2,8 +2,8 @@
 
 Every tree splits the vectors of a label along random directions, again and again. Vectors near
 a split go to both sides, so that close pairs part in few trees. Leaves are compared exactly, all trees are
-united, and links and groups are counted over whole classes of equal vectors. A crowd, which is a dense node too
-large for one task, is not split: its vectors are dealt into blocks, and every two blocks are compared.
+united, and links and groups are counted over whole classes of equal vectors. A crowd, which is a dense node or leaf
+with too many links to list, is not split: its vectors are dealt into blocks, and every two blocks are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SPILL = 0.05
 DENSE = 0.3
 # Nodes with more vectors are split by Spark, or compared in blocks, as one task takes no more.
 NODE = 20_000
+# Leaves with more vectors are crowds: their links are counted in blocks, not listed.
+CROWD = 500
 _DEPTH = 48
 _NODE = ["tree", "label", "node"]
 
@@ -83,16 +85,45 @@ def _near(vectors: np.ndarray, inside: np.ndarray, some: np.ndarray, rows: np.nd
     return near & (inside[some] @ inside[rows].T == 0) if inside.shape[1] else near
 
 
-def _compare(key: tuple, node: pa.Table, similarity: float, leaf: int, spill: float) -> pa.Table:
-    """Neighbours of every vector of a node within the leaves of its tree, and the smallest vector it reaches there."""
-    points = node["point"].to_numpy()
-    order = np.argsort(points)
-    points, copies = points[order], node["copies"].to_numpy()[order]
-    vectors = _unit(node["embedding"].combine_chunks())[order]
-    inside = _inside(node["crowds"].combine_chunks())[order]
+def _leaves_of(key: tuple, node: pa.Table, leaf: int, spill: float) -> tuple[pa.Table, np.ndarray, list[np.ndarray]]:
+    """The rows of a node in order of ``point``, their unit vectors, and its leaves, which are the same in every call."""
+    node = node.sort_by("point")
+    vectors = _unit(node["embedding"].combine_chunks())
     rng = np.random.default_rng([int(part.as_py()) & 0xFFFFFFFFFFFFFFFF for part in key])
+    return node, vectors, leaves(vectors, rng, leaf, spill)
+
+
+def _crowded(key: tuple, node: pa.Table, leaf: int, spill: float, crowd: int) -> pa.Table:
+    """The vectors of all leaves of a node that hold more than ``crowd``, with the number of their leaf."""
+    node, _, found = _leaves_of(key, node, leaf, spill)
+    large = [(number, rows) for number, rows in enumerate(found) if len(rows) > crowd]
+    numbers = np.concatenate([np.zeros(0, np.int64), *(np.full(len(rows), number) for number, rows in large)])
+    chosen = node.take(np.concatenate([np.zeros(0, np.int64), *(rows for _, rows in large)]))
+    return chosen.select([*_NODE, "point", "copies", "embedding"]).append_column("leaf", pa.array(numbers, pa.int64()))
+
+
+def dense_leaves(nodes: DataFrame, leaf: int, spill: float, crowd: int) -> DataFrame:
+    """The vectors ``(crowd, point, copies, embedding)`` of all leaves of more than ``crowd``; smaller nodes are not read."""
+    large = nodes.groupBy(_NODE).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > crowd)
+    kind = nodes.schema["embedding"].dataType.simpleString()
+    found = nodes.join(large, _NODE, "left_semi").groupBy(_NODE).applyInArrow(
+        lambda key, table: _crowded(key, table, leaf, spill, crowd),
+        f"tree int, label long, node long, point long, copies long, embedding {kind}, leaf long")
+    return found.select(F.xxhash64(*_NODE, "leaf").alias("crowd"), "point", "copies", "embedding")
+
+
+def _compare(key: tuple, node: pa.Table, similarity: float, leaf: int, spill: float) -> pa.Table:
+    """Neighbours of every vector of a node within the leaves of its tree, and the smallest vector it reaches there.
+
+    Pairs of one crowd are left out, as they are counted there.
+    """
+    node, vectors, found = _leaves_of(key, node, leaf, spill)
+    points, copies = node["point"].to_numpy(), node["copies"].to_numpy()
+    inside = _inside(node["crowds"].combine_chunks())
     pairs = [np.zeros(0, np.int64)]
-    for rows in leaves(vectors, rng, leaf, spill):
+    for rows in found:
+        if inside[rows].all(axis=0).any():
+            continue
         for at in range(0, len(rows), leaf):
             a, b = np.nonzero(_near(vectors, inside, rows[at:at + leaf], rows, similarity))
             pairs.append(rows[at + a] * len(points) + rows[b])
@@ -228,7 +259,7 @@ def split_nodes(nodes: DataFrame, folder: str, limit: int, spill: float) -> tupl
 
 
 def near_duplicates(vectors: DataFrame, folder: str, similarity: float = SIMILARITY, trees: int = TREES,
-                    leaf: int = LEAF, spill: float = SPILL, node: int = NODE) -> DataFrame:
+                    leaf: int = LEAF, spill: float = SPILL, node: int = NODE, crowd: int = CROWD) -> DataFrame:
     """Rows ``(vec_id, n_links, component_id, kept)``, one per row of ``vectors(vec_id, embedding, label)``.
 
     Vectors of the same label and size link if their cosine, in double precision, is at least ``similarity``.
@@ -247,6 +278,9 @@ def near_duplicates(vectors: DataFrame, folder: str, similarity: float = SIMILAR
                            F.size("embedding").cast("long").alias("node"),
                            F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     nodes, crowds = split_nodes(roots, folder, node, spill)
+    dense = stored(dense_leaves(nodes, leaf, spill, crowd), f"{folder}/dense")
+    if not dense.isEmpty():
+        crowds = dense if crowds is None else crowds.unionByName(dense)
     if crowds is None:
         nodes = nodes.withColumn("crowds", F.array().cast("array<long>"))
     else:
