@@ -10,6 +10,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -145,15 +146,11 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
     for first in left:
         name = f"{uuid.uuid4().hex}.warc.zst"
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
-            archive(_chained(first, left), out.write)
+            # A chain leaves the rest of the rows open for the next archive when this one is full.
+            archive(chain([first], left), out.write)
         yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
 
 
-def _chained(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", least_bytes: int = 0) -> list[str]:
     """Write ``pages(<id_column>, url, html)`` as archives in ``folder``/archives; returns their paths.
 

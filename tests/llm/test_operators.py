@@ -132,6 +132,19 @@ def test_token_counts_equal_the_library(spark, documents):
         assert row.n == len(library.encode(row.text or "")), row.text
 
 
+def test_rows_beyond_a_full_archive_go_to_the_next_one(monkeypatch, tmp_path):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 4000)
+    monkeypatch.setattr(warc, "SAMPLE_BYTES", 1000)
+    texts = _texts(200, seed=9)
+    digests = [hashlib.sha1(text.encode()).hexdigest() for text in texts]
+    columns = [[str(i) for i in range(200)], ["http://x.example"] * 200, texts, digests, [None] * 200]
+    rows = pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["id", "url", "payload", "digest", "refers_to"])
+    names = [name for batch in warc._write(iter([rows[:90], rows[90:]]), str(tmp_path)) for name in batch.column("name").to_pylist()]
+    assert len(names) > 2
+    found = [warc.parse(data) for name in names for data in warc.records_of(memoryview((tmp_path / name).read_bytes()))]
+    assert [(row[0], row[-1].decode()) for row in found] == list(zip(columns[0], texts))
+
+
 def test_archives_round_trip_and_store_copies_once(spark, folder):
     pages = [(i, f"http://x.example/{i}", html) for i, html in enumerate(_texts(300) + ["same"] * 5 + [None, ""])]
     paths = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
