@@ -12,6 +12,15 @@ def stored(df: DataFrame, path: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merged(df: DataFrame) -> DataFrame:
+    """``df`` for joins that shuffle both sides.
+
+    Spark judges a table by its compressed files, not by the rows made from them, and would collect millions of
+    rows on the driver to broadcast them.
+    """
+    return df.hint("merge")
+
+
 def _signature(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
@@ -33,9 +42,9 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         both = kept.unionByName(kept.select(F.col("root").alias("node"), F.col("node").alias("root")))
         nearest = both.groupBy("node").agg(F.min("root").alias("low")).select(
             F.col("node").alias("root"), F.least("node", "low").alias("low"))
-        large = kept.join(nearest, "root").select("node", F.col("low").alias("root")).distinct()
+        large = kept.join(merged(nearest), "root").select("node", F.col("low").alias("root")).distinct()
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(lowest, "node").select(
+        small = large.join(merged(lowest), "node").select(
             F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("low").alias("root")).distinct()
         kept = stored(small, f"{folder}/links-{turn}")

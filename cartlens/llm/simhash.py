@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.components import connected_components, stored
+from cartlens.llm.components import connected_components, merged, stored
 
 BITS = 64
 SEED = 42
@@ -99,7 +99,7 @@ def _links_by_neighbours(crowd: DataFrame, masks: list[int], radius: int) -> Dat
     around = crowd.join(F.broadcast(spark.createDataFrame(steps, "table int, step long, distance int")), "table") \
         .select("fingerprint", "distance", F.col("fingerprint").bitwiseXOR(F.col("step")).alias("between"))
     lowest = around.where(F.col("distance") <= near).groupBy("between").agg(F.min("fingerprint").alias("b"))
-    return around.join(lowest, "between").select(F.col("fingerprint").alias("a"), "b").where("a <> b").distinct()
+    return around.join(merged(lowest), "between").select(F.col("fingerprint").alias("a"), "b").where("a <> b").distinct()
 
 
 def fingerprint_links(prints: DataFrame, radius: int = 3, compared_at_once: int = COMPARED_AT_ONCE) -> DataFrame:
@@ -109,7 +109,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, compared_at_once: int
                        for i, m in enumerate(masks)])
     masked = prints.select("fingerprint", F.explode(tables).alias("m")).select("fingerprint", "m.table", "m.key")
     sizes = masked.groupBy("table", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = masked.join(sizes, ["table", "key"])
+    shared = masked.join(merged(sizes), ["table", "key"])
     groups = shared.where(F.col("size") <= compared_at_once).groupBy("table", "key").agg(
         F.collect_list("fingerprint").alias("members")).select("members")
     small = groups.mapInArrow(lambda batches: _links_within(batches, radius), "a long, b long")
@@ -129,8 +129,8 @@ def near_duplicates(docs: DataFrame, folder: str, id_column: str = "doc_id", shi
                     f"{folder}/fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("lowest"))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance), folder)
-    classes = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
+    classes = distinct.join(merged(roots.withColumnRenamed("node", "fingerprint")), "fingerprint", "left") \
         .withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = classes.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    members = classes.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    members = classes.join(merged(lowest), "root").select("fingerprint", "component_id")
+    return prints.join(merged(members), "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")

@@ -44,6 +44,14 @@ def folder(spark):
     return new_run_dir(spark, "tests")
 
 
+def test_simhash_broadcasts_no_rows_that_grow_with_the_documents(spark, folder, capsys):
+    simhash.fingerprint_links(spark.range(100).select(F.col("id").alias("fingerprint"))).explain()
+    simhash.near_duplicates(spark.range(100).select(F.col("id").alias("doc_id"), F.sha1(F.col("id").cast("string")).alias("text")), folder).explain()
+    joins = re.findall(r"BroadcastHashJoin (.*?), (?:Inner|Left)", capsys.readouterr().out)
+    # Only the fixed table of bit changes of each mask is broadcast.
+    assert joins and all(re.fullmatch(r"\[table#\d+\], \[table#\d+\]", keys) for keys in joins)
+
+
 def test_simhash_groups_equal_all_pairs(documents, folder):
     rows = simhash.near_duplicates(documents, folder).collect()
     prints = np.array([row.fingerprint for row in rows]).view(np.uint64)
