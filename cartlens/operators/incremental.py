@@ -37,7 +37,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, catalogue: DataFrame, fact
         return {"batch_id": batch_id, "skipped": True, "n_new": 0}
     last_id = 0 if commits is None else (commits.agg(F.max("max_event_id")).first()[0] or 0)
     survivors = fact_survivors(accepted_hashed(batch, catalogue, as_of))
-    fresh = new_hashes(spark, survivors, sink, FACT_TABLE_SCHEMA, batch_id)
+    fresh = new_hashes(spark, survivors, sink, FACT_TABLE_SCHEMA, batch_id, batch)
     sink.write(number_facts(fresh, start=last_id + 1), batch_id, partition_by="event_date")
     written = spark.read.parquet(f"{sink.path}/batch_id={batch_id}")
     n_new = written.count()

@@ -93,7 +93,7 @@ def stream_deduplicate(spark: SparkSession, landing: str, out: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         aside.write(b.where(~in_time(as_of)).select(*EVENT_COLUMNS), batch_id)
-        fresh = new_hashes(spark, first_arrivals(b.where(in_time(as_of))), events, DEDUP_SCHEMA, batch_id)
+        fresh = new_hashes(spark, first_arrivals(b.where(in_time(as_of))), events, DEDUP_SCHEMA, batch_id, b)
         events.write(fresh.select(*[f.name for f in DEDUP_SCHEMA.fields]), batch_id, partition_by="event_date")
         aside.commit(spark, batch_id)
         events.commit(spark, batch_id)
@@ -126,14 +126,15 @@ def stream_ingest(spark: SparkSession, landing: str, catalogue: DataFrame, out:
         rej = tagged.where(F.col("status") == "rejected").select(*EVENT_COLUMNS, "reasons")
         rejected.write(rej, batch_id)
         acc = tagged.where(F.col("status") == "accepted")
-        fresh = new_hashes(spark, first_arrivals(acc), fact, FACT_SCHEMA, batch_id)
+        fresh = new_hashes(spark, first_arrivals(acc), fact, FACT_SCHEMA, batch_id, b)
         rows = fresh.select("event_hash", "event_time", F.col("event_type").alias("event_type_code"), "user_id",
                             F.lower(F.trim("user_session")).alias("session_uuid"), "product_id",
                             F.col("price").cast("decimal(12,2)").alias("price_at_event"), "event_date")
         fact.write(rows, batch_id, partition_by="event_date")
         n_new = spark.read.parquet(f"{fact.path}/batch_id={batch_id}").count()
-        fact.commit(spark, batch_id, n_accepted=acc.count(), n_new=n_new)
-        rejected.commit(spark, batch_id, n_rejected=rej.count())
+        n_rejected = spark.read.parquet(f"{rejected.path}/batch_id={batch_id}").count()
+        fact.commit(spark, batch_id, n_accepted=b.count() - n_rejected, n_new=n_new)
+        rejected.commit(spark, batch_id, n_rejected=n_rejected)
         b.unpersist()
 
     _run(event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)

@@ -55,9 +55,12 @@ class BatchSink:
         return rows.join(commits.select(F.col("batch_id_value").alias("batch_id")), "batch_id", "left_semi")
 
 
-def new_hashes(spark: SparkSession, rows: DataFrame, sink: BatchSink, schema: StructType, batch_id: int) -> DataFrame:
-    """Rows whose hash no other committed batch holds; only the event dates present are read."""
+def new_hashes(spark: SparkSession, rows: DataFrame, sink: BatchSink, schema: StructType, batch_id: int, batch: DataFrame) -> DataFrame:
+    """Rows whose hash no other committed batch holds; only the event dates of ``batch`` are read.
+
+    ``rows`` come from ``batch``, whose dates are known without grouping its events first.
+    """
     dated = rows.withColumn("event_date", utc_date("event_time"))
-    dates = [r[0] for r in dated.select("event_date").distinct().collect()]
+    dates = [r[0] for r in batch.where("event_time is not null").select(utc_date("event_time")).distinct().collect()]
     stored = sink.read(spark, schema, exclude=batch_id).where(F.col("event_date").isin(dates)).select("event_hash")
     return dated.join(stored, "event_hash", "left_anti")

@@ -10,6 +10,7 @@ from cartlens.config import AS_OF
 from cartlens.operators.warehouse import build_dim_session
 from cartlens.streaming import jobs
 from cartlens.streaming.bursts import join_days, merge_bursts
+from cartlens.streaming.sinks import BatchSink, new_hashes
 from tests.builders import T0, event, events
 
 KEYS = ["user_id"]
@@ -93,3 +94,10 @@ def test_bursts_join_across_midnight(spark, parts):
     times = [r.event_time for r in rows.where("user_id = 1").collect()]
     assert sorted((r.user_id, r.burst_start, r.burst_end, r.n_events) for r in got.collect()) == \
         [(user, *burst) for user in (1, 2) for burst in _bursts(times)]
+
+
+def test_new_hashes_lists_dates_without_computing_the_grouped_rows(spark, tmp_path):
+    batch = spark.sql("select timestamp'2024-03-01 10:00:00' as event_time, 'a' as event_hash")
+    costly = batch.where(F.raise_error(F.lit("the rows were computed")).isNull())
+    new_hashes(spark, costly, BatchSink(str(tmp_path / "fact")), jobs.FACT_SCHEMA, 0, batch)
+    assert new_hashes(spark, batch, BatchSink(str(tmp_path / "fact")), jobs.FACT_SCHEMA, 0, batch).count() == 1
