@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import jobs, languages, phrase_index, simhash, toxicity
-from cartlens.llm.components import stored
+from cartlens.llm.components import merged, stored
 from cartlens.workspace import new_run_dir
 
 _PLACE = "_place_in_table"
@@ -57,7 +57,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     folder = new_run_dir(spark, "simhash")
     placed = _placed(docs, folder)
     groups = simhash.near_duplicates(placed, folder, _PLACE, shingle_words=3, max_distance=3)
-    return placed.join(groups.where(F.col(_PLACE) == F.col("component_id")).select(_PLACE), _PLACE, "left_semi").drop(_PLACE)
+    first = groups.where(F.col(_PLACE) == F.col("component_id")).select(_PLACE)
+    return placed.join(merged(first), _PLACE, "left_semi").drop(_PLACE)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     placed = _placed(docs, new_run_dir(spark, "placed"))
     index = phrase_index.stored_index(placed, new_run_dir(spark, "phrases"), _PLACE)
     found = phrase_index.contamination(index, spark.read.parquet(f"{root}/benchmark.parquet")).where("contaminated")
-    return placed.join(found.select(F.col("doc_id").alias(_PLACE)), _PLACE, "left_anti").drop(_PLACE)
+    return placed.join(merged(found.select(F.col("doc_id").alias(_PLACE))), _PLACE, "left_anti").drop(_PLACE)
 
 
 STAGES = [(name, _by_few_texts(stage)) for name, stage in (

@@ -52,6 +52,15 @@ def test_simhash_broadcasts_no_rows_that_grow_with_the_documents(spark, folder,
     assert joins and all(re.fullmatch(r"\[table#\d+\], \[table#\d+\]", keys) for keys in joins)
 
 
+def test_stages_collect_no_documents_on_the_driver(spark, documents, tmp_path, capsys):
+    root = str(tmp_path)
+    documents.limit(5).select(F.col("doc_id").alias("item_id"), "text").write.parquet(f"{root}/benchmark.parquet")
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmarks):
+        stage(spark, documents, root).explain()
+        # The last join, the first in the plan, meets one row per document on both sides.
+        assert re.search(r"(\w+Join) ", capsys.readouterr().out)[1] == "SortMergeJoin"
+
+
 def test_simhash_groups_equal_all_pairs(documents, folder):
     rows = simhash.near_duplicates(documents, folder).collect()
     prints = np.array([row.fingerprint for row in rows]).view(np.uint64)
