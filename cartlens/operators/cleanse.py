@@ -45,9 +45,14 @@ def free_products(catalogue: DataFrame) -> DataFrame:
 
 
 def with_free_flag(events: DataFrame, catalogue: DataFrame, name: str = "_is_free") -> DataFrame:
+    """Every row once, with whether it has a zero price that the catalogue lists for its product.
+
+    Only rows with a zero price meet the catalogue, so the others are not shuffled.
+    """
+    is_zero = F.coalesce(F.col("price") == 0, F.lit(False))
     free = free_products(catalogue).withColumn(name, F.lit(True))
-    return (events.join(free, "product_id", "left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+    zero = events.where(is_zero).join(free, "product_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    return events.where(~is_zero).withColumn(name, F.lit(False)).unionByName(zero)
 
 
 def tag_quarantine(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF,

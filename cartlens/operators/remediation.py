@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.config import AS_OF
 from cartlens.functions.events import event_hash, normalized_session
+from cartlens.functions.timecols import utc_unix_day
 from cartlens.operators.cleanse import SURVIVOR_ORDER, seen_brands, product_brands, quarantine
-from cartlens.operators.temporal import latest_by, time_since_previous
+from cartlens.operators.temporal import latest_by
 from cartlens.schemas import EVENT_COLUMNS
 
 BURST_GAP_SECONDS = 2.0
@@ -31,35 +32,37 @@ def rejected_rows(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_
     return rejected.select(*EVENT_COLUMNS, event_hash().alias("event_hash"), F.lit("rejected").alias("reason"), F.col("reasons").alias("details"))
 
 
-def accepted_groups(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
-    """Accepted events with their hash; rows equal in every column are one row with ``n_copies``."""
-    accepted = quarantine(events, catalogue, as_of).where("status = 'accepted'").withColumn("event_hash", event_hash())
-    return accepted.groupBy("event_hash", *EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+def accepted_groups(events: DataFrame, catalogue: DataFrame, as_of: datetime = AS_OF, seconds: float = BURST_GAP_SECONDS) -> DataFrame:
+    """Accepted events, rows equal in every column as one with ``n_copies``, and which of them stay.
 
-
-def survivors(groups: DataFrame, seconds: float = BURST_GAP_SECONDS) -> DataFrame:
-    """One row per hash, and whether it is ``first`` in its burst of one user, product and type.
-
-    Of events at the same time the one with the smallest hash comes first.
+    One row per idempotency hash is ``chosen``. A chosen row is ``first`` unless another one of its user, product and
+    type comes less than ``seconds`` before it; of those at the same time the one with the smallest hash comes first.
+    All rows that these steps compare have one product, type and UTC day, so they are shuffled once. Events shortly
+    before midnight are also compared with those of the next day.
     """
+    accepted = quarantine(events, catalogue, as_of).where("status = 'accepted'").select(*EVENT_COLUMNS)
+    micros, gap = F.unix_micros("event_time"), int(seconds * 1_000_000)
+    days = F.sequence(utc_unix_day("event_time"), utc_unix_day(F.timestamp_micros(micros + gap)))
+    dealt = accepted.withColumn("_day", F.explode(days)).repartition("product_id", "event_type", "_day")
+    groups = dealt.groupBy(*EVENT_COLUMNS, "_day").agg(F.count(F.lit(1)).alias("n_copies")).withColumn("_hash", event_hash())
     rest = [c for c in EVENT_COLUMNS if c not in SURVIVOR_ORDER]
-    one = groups.groupBy("event_hash").agg(F.min(F.struct(*SURVIVOR_ORDER, *rest)).alias("_row")).select("event_hash", "_row.*")
-    gaps = time_since_previous(one, name="_gap", ties=("event_hash",))
-    return gaps.select("event_hash", *EVENT_COLUMNS, F.coalesce(F.col("_gap") >= seconds, F.lit(True)).alias("first"))
+    in_hash = Window.partitionBy("product_id", "event_type", "_day", "_hash").orderBy(*SURVIVOR_ORDER, *rest)
+    in_burst = Window.partitionBy("user_id", "product_id", "event_type", "_day", "chosen").orderBy("event_time", "_hash")
+    marked = groups.withColumn("chosen", F.row_number().over(in_hash) == 1).withColumn(
+        "first", F.coalesce(micros - F.lag(micros).over(in_burst) >= gap, F.lit(True)))
+    return marked.where(F.col("_day") == utc_unix_day("event_time")).select(*EVENT_COLUMNS, "n_copies", "chosen", "first")
 
 
-def repeated_rows(groups: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every accepted row but the survivor of its hash, copies one by one.
+def survivors(groups: DataFrame) -> DataFrame:
+    """One row per hash, and whether it is ``first`` in its burst of one user, product and type."""
+    return groups.where("chosen").select(event_hash().alias("event_hash"), *EVENT_COLUMNS, "first")
 
-    Only hashes with several rows are compared with their survivor.
-    """
-    same = F.lit(True)
-    for name in EVENT_COLUMNS:
-        same = same & F.col(name).eqNullSafe(F.col(f"_chosen.{name}"))
-    kept = chosen.select("event_hash", F.struct(*EVENT_COLUMNS).alias("_chosen"))
-    left = groups.join(kept, "event_hash").withColumn("_left", F.col("n_copies") - same.cast("int")).where("_left > 0")
+
+def repeated_rows(groups: DataFrame) -> DataFrame:
+    """Every accepted row but the survivor of its hash, copies one by one."""
+    left = groups.withColumn("_left", F.col("n_copies") - F.col("chosen").cast("int")).where("_left > 0")
     return left.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_left"))).select(
-        *EVENT_COLUMNS, "event_hash", F.lit("repeated").alias("reason"), F.array().cast("array<string>").alias("details"))
+        *EVENT_COLUMNS, event_hash().alias("event_hash"), F.lit("repeated").alias("reason"), F.array().cast("array<string>").alias("details"))
 
 
 def debounced_rows(chosen: DataFrame) -> DataFrame:
@@ -75,11 +78,12 @@ def usual_codes(catalogue: DataFrame) -> DataFrame:
     return counts.groupBy("category_id").agg(F.min(F.struct(-F.col("_n"), "category_code"))["category_code"].alias("_usual_code"))
 
 
-def with_masters(clean: DataFrame, events: DataFrame, catalogue: DataFrame, location: DataFrame) -> DataFrame:
+def with_masters(clean: DataFrame, events: DataFrame, catalogue: DataFrame, location: DataFrame, codes: DataFrame) -> DataFrame:
     """Take brand and category from the masters, normalise the session and flag events whose user has no location.
 
     A product outside the catalogue keeps its event's category ID. Codes come from the product's latest listing, else
-    from its category ID, else they are ``unmapped``. ``events`` is the whole log, which knows brands the catalogue lacks.
+    from its category ID by ``codes``, stored :func:`usual_codes`, else they are ``unmapped``. ``events`` is the whole
+    log, which knows brands the catalogue lacks.
     """
     listing = latest_by(catalogue, ["product_id"], ["listed_at", "category_id", "category_code"]).select(
         "product_id", F.col("category_id").alias("_listed_id"), F.col("category_code").alias("_listed_code"), F.lit(True).alias("_listed"))
@@ -87,11 +91,12 @@ def with_masters(clean: DataFrame, events: DataFrame, catalogue: DataFrame, loca
     # One row per product, so that a busy product meets the event log in one join.
     products = listing.join(brands, "product_id", "full")
     users = location.where("user_id is not null").select("user_id").distinct().withColumn("_located", F.lit(True))
-    joined = clean.join(products, "product_id", "left").withColumn(
-        "category_id", F.when(F.col("_listed"), F.col("_listed_id")).otherwise(F.col("category_id")))
-    joined = joined.join(usual_codes(catalogue), "category_id", "left").join(users, "user_id", "left")
-    return joined.withColumns({
-        "category_code": F.coalesce("_listed_code", "_usual_code", F.lit("unmapped")), "brand": F.col("_brand"),
+    # What the masters replace and what follows from other columns isn't carried through the joins.
+    joined = clean.select(*[c for c in EVENT_COLUMNS if c not in ("brand", "category_code")]).join(users, "user_id", "left") \
+        .join(products, "product_id", "left").withColumn(
+            "category_id", F.when(F.col("_listed"), F.col("_listed_id")).otherwise(F.col("category_id")))
+    return joined.join(codes, "category_id", "left").withColumns({
+        "event_hash": event_hash(), "category_code": F.coalesce("_listed_code", "_usual_code", F.lit("unmapped")), "brand": F.col("_brand"),
         "user_session": normalized_session(), "has_location": F.col("_located").isNotNull()}).select(*CLEAN_COLUMNS)
 
 

@@ -17,13 +17,15 @@ def remedied_log(spark: SparkSession, root: str, out_dir: str | None = None) ->
     events, catalogue = read_events(spark, root), read_table(spark, root, "product_catalogue")
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}", compression="zstd")
         return spark.read.schema(df.schema).parquet(f"{out}/{name}")
 
     groups = written(remediation.accepted_groups(events, catalogue), "_accepted")
-    chosen = written(remediation.survivors(groups), "_survivors")
-    clean = written(remediation.with_masters(chosen.where("first").drop("first"), events, catalogue, read_user_location(spark, root)), "clean_events")
-    aside = remediation.rejected_rows(events, catalogue).unionByName(remediation.repeated_rows(groups, chosen)) \
+    chosen = remediation.survivors(groups)
+    # Stored, the codes are known to be few and need no shuffle of the events.
+    codes = written(remediation.usual_codes(catalogue), "_usual_codes")
+    clean = written(remediation.with_masters(chosen.where("first"), events, catalogue, read_user_location(spark, root), codes), "clean_events")
+    aside = remediation.rejected_rows(events, catalogue).unionByName(remediation.repeated_rows(groups)) \
         .unionByName(remediation.debounced_rows(chosen))
     aside.write.partitionBy("reason").parquet(f"{out}/set_aside")
     aside = spark.read.schema(aside.schema).parquet(f"{out}/set_aside").select(*remediation.ASIDE_COLUMNS)

@@ -1,9 +1,11 @@
 """The remedied event log and the provenance load on hand-made rows; all events and feature values are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cartlens.config import AS_OF
-from cartlens.operators import provenance, remediation
+from cartlens.operators import cleanse, provenance, quality as rules, remediation, warehouse
 from cartlens.plans import quality, remediation as jobs
 from cartlens.schemas import ECOMMERCE_EVENTS, FEATURE_SNAPSHOTS, PRODUCT_CATALOGUE, RECOMMENDATIONS, USER_LOCATION
 from tests.builders import SESSION, T0, at, event, events
@@ -44,6 +46,41 @@ def test_ties_within_a_burst_keep_the_smallest_hash(spark):
     assert [r.first for r in chosen] == [True, False, False]
 
 
+def test_accepted_events_are_shuffled_once_and_bursts_go_on_past_midnight(spark, capsys):
+    log = events(spark, [event(86_399), event(86_399), event(86_400.5), event(86_402.5), event(86_399, user=2), event(86_401.5, user=2)])
+    chosen = remediation.survivors(remediation.accepted_groups(log, spark.createDataFrame([], PRODUCT_CATALOGUE)))
+    chosen.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*event_type", capsys.readouterr().out)) == 1
+    # The two users' events at the same time have one hash, so the first user's stays.
+    assert [(r.user_id, r.first) for r in chosen.orderBy("event_time").collect()] == [(1, True), (1, False), (2, True), (1, True)]
+
+
+def test_only_zero_prices_meet_the_catalogue(spark, capsys):
+    rows = events(spark, [event(0), event(1, price=0.0), event(2, price=0.0, product=2), event(3, price=None)])
+    tagged = cleanse.quarantine(rows, spark.createDataFrame([(2, "s", 1, None, None, 0.0, T0)], PRODUCT_CATALOGUE))
+    tagged.explain("extended")
+    plan = capsys.readouterr().out.partition("Optimized Logical Plan")[2].partition("Physical Plan")[0]
+    assert re.search(r"Union[\s\S]*Join LeftOuter[^\n]*\n[^\n]*(\n[^\n]*)?price#\d+ = 0.0", plan)
+    assert [r.reasons for r in tagged.orderBy("event_time").collect()] == [[], ["unlisted_zero_price"], [], ["missing_field"]]
+
+
+def test_facts_are_ordered_by_hash_without_shuffling_it(spark, capsys):
+    log = events(spark, [event(0, product=i) for i in range(9)] + [event(1)])
+    facts = warehouse.number_facts(warehouse.fact_survivors(warehouse.accepted_hashed(log, spark.createDataFrame([], PRODUCT_CATALOGUE))))
+    facts.explain()
+    assert "event_hash" not in re.search(r"rangepartitioning\((.*)\)", capsys.readouterr().out)[1]
+    rows = facts.orderBy("event_id").collect()
+    assert len(rows) == 10 and rows == sorted(rows, key=lambda r: (r.event_time, r.event_hash))
+
+
+def test_duplicates_are_counted_by_short_keys(spark, capsys):
+    log = events(spark, [event(0, code=None, brand="x"), event(0, code="x", brand=None), event(0, code="x", brand=None)])
+    counts = rules.duplicate_count(log)
+    counts.explain()
+    assert "hashpartitioning(event_time" not in capsys.readouterr().out
+    assert [tuple(r) for r in counts.collect()] == [(4, 1, 3)]
+
+
 def test_empty_log_is_remedied_to_nothing(spark, tmp_path):
     root = _landed(spark, tmp_path, ecommerce_events=[], product_catalogue=[], user_location=[])
     report = jobs.remediation_report(spark, root, str(tmp_path / "out")).collect()
