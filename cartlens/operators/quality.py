@@ -91,7 +91,10 @@ def exact_duplicate_groups(events: DataFrame) -> DataFrame:
 
 
 def duplicate_count(events: DataFrame) -> DataFrame:
-    groups = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    """Further copies of rows that are equal in every column, told apart by 128 bits of hashes."""
+    # A null leaves a hash as it is, so which columns are null is hashed too.
+    content = [*EVENT_COLUMNS, *[F.col(c).isNull() for c in EVENT_COLUMNS]]
+    groups = events.groupBy(F.xxhash64(F.lit(0), *content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b")).agg(F.count(F.lit(1)).alias("c"))
     agg = groups.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("dups"),
                      F.coalesce(F.sum("c"), F.lit(0)).alias("n_all"))
     return agg.select(F.inline(_rows((4, F.col("dups"), F.col("n_all")))))
