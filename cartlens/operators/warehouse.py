@@ -135,10 +135,12 @@ def fact_survivors(accepted: DataFrame) -> DataFrame:
 def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
     """Facts with their date and IDs that increase with (event_time, event_hash).
 
-    They come in the order in which a table partitioned by date is written.
+    They come in the order in which a table partitioned by date is written. The hash follows from other columns, so it
+    isn't shuffled; facts of the same time are in one range, where it is made again.
     """
-    dated = facts.withColumn("event_date", utc_date("event_time"))
-    return increasing_ids(dated, ["event_date", "event_time", "event_hash"], "event_id", start).select(*FACT_COLUMNS, "event_date")
+    dated = facts.drop("event_hash").withColumn("event_date", utc_date("event_time"))
+    hashed = {"event_hash": event_hash(session_col="session_uuid", type_col="event_type_code")}
+    return increasing_ids(dated, ["event_date", "event_time"], "event_id", start, hashed).select(*FACT_COLUMNS, "event_date")
 
 
 def price_observations(events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

@@ -19,7 +19,8 @@ class BatchSink:
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-        w = df.write.mode("overwrite")
+        # Hashes and sessions are random hex digits, which the default codec leaves as they are.
+        w = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(f"{self.path}/batch_id={batch_id}")

@@ -86,11 +86,12 @@ def dense_sequence(df: DataFrame, order_by: list[str], name: str, start: int = 1
         .drop("_seq_part", "_seq_mono")
 
 
-def increasing_ids(df: DataFrame, order_by: list[str], name: str, start: int = 1) -> DataFrame:
-    """Give rows unique IDs from ``start`` that increase with the total order ``order_by``; there are gaps between ranges.
+def increasing_ids(df: DataFrame, order_by: list[str], name: str, start: int = 1, ties: dict[str, Column] | None = None) -> DataFrame:
+    """Give rows unique IDs from ``start`` that increase with the order ``order_by``; there are gaps between ranges.
 
     The number of a row's range and its position there make the ID, so the rows are neither kept nor counted first.
+    Columns ``ties`` are added to the rows of a range and order those that are equal in ``order_by``.
     """
     ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
-    return ordered.withColumn(name, F.monotonically_increasing_id() + start)
+    ranged = df.repartitionByRange(ranges, *order_by).withColumns(ties or {})
+    return ranged.sortWithinPartitions(*order_by, *(ties or {})).withColumn(name, F.monotonically_increasing_id() + start)
