@@ -112,9 +112,9 @@ def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = N
     folder = new_run_dir(spark, "alignment")
     texts = alignment.align(_read(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir),
                             _vocabulary("piece_bpe_32k.model", tokenizer_dir), folder)
-    digests = texts.select("doc_id", "place", "n_a", "n_b", "n_groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
-    links = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum")]
-    return digests.join(alignment.usualness(texts, folder), "place", "left").select("doc_id", "n_a", "n_b", "n_groups", *links, "groups_sha256")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.usualness(texts, folder, "doc_id", "n_a", "n_b", "n_groups", digest).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:

@@ -8,18 +8,16 @@ tasks map into memory: they touch only the pages that their texts need.
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.sharedfiles import opened
+from cartlens.llm.sharedfiles import mapped, opened
 from cartlens.llm.textbuffers import SPACED, mix, slices, words
 
 ORDER = 3
@@ -190,16 +188,7 @@ class Model:
 
     def _arrays(self, name: str, size: int, different: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if name not in self._mapped:
-            files, root = opened(self.folder)
-            if isinstance(files, fs.LocalFileSystem):
-                data = np.memmap(f"{root}/{name}", np.uint8, "r")
-            else:
-                # A copy without a name, which goes when the process ends.
-                with tempfile.TemporaryFile() as copy, files.open_input_stream(f"{root}/{name}", compression=None) as source:
-                    while chunk := source.read(1 << 22):
-                        copy.write(chunk)
-                    copy.flush()
-                    data = np.memmap(copy, np.uint8, "r")
+            data = mapped(self.folder, name)
             kind = np.dtype(_places(different))
             end = (8 + kind.itemsize) * size
             self._mapped[name] = (data[:8 * size].view(np.uint64), data[8 * size:end].view(kind),
