@@ -209,6 +209,25 @@ def test_language_model_looks_two_words_back(spark, folder):
     assert right > wrong + 0.5
 
 
+def test_language_model_is_small_and_the_same_however_it_is_spread(spark, folder):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 400) % 5000) for _ in range(100)]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").repartition(3)
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (1, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            model = ngrams.train(docs, f"{folder}/{parts}")
+            scores.append(sorted(tuple(row.s) for row in docs.select(ngrams.score(spark, F.col("text"), model).alias("s")).collect()))
+            stored = sum(file.stat().st_size for file in Path(f"{folder}/{parts}".removeprefix("file:")).iterdir())
+            assert stored < 9 * sum(table.size() for table in model.tables.values())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # Some words are frequent enough to be spread over the 40 parts.
+    assert len(model.spread)
+    assert np.array(scores[0]) == pytest.approx(np.array(scores[1]))
+
+
 def test_stages_keep_the_same_rows_when_files_are_split_anew(spark, folder):
     texts = [text for text in _texts(8, 11) for _ in range(2)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(8, "doc_id").write.parquet(f"{folder}/docs")
